@@ -3,7 +3,7 @@
 Reports round-trip without loss: whitespace inside values is kept (Spark's CSV
 writer trims it by default, which would merge raw city spellings), timestamps are
 written to the microsecond, doubles in Java's round-trip form, null as an empty
-field and an empty string as ``""``.
+field and an empty string as ``""``, and each reads back as it was written.
 """
 
 from __future__ import annotations
@@ -25,6 +25,15 @@ CSV_OPTIONS = {
     "escape": '"',
 }
 
+# Reading: an unquoted empty field is null and a quoted empty field ("") is an
+# empty string.  Spark's reader treats both as null when its null marker is the
+# empty text, so the marker is set to a control character no report contains.
+READ_OPTIONS = {
+    "nullValue": "\u0001",
+    "multiLine": "true",
+    "mode": "FAILFAST",
+}
+
 # Declared columns of every saved report, for reading them back typed.
 REPORT_SCHEMAS: dict[str, str] = {
     "orders_by_state": "state string, order_count bigint",
@@ -123,5 +132,5 @@ def read_report(spark: SparkSession, path: str,
         schema = REPORT_SCHEMAS[name]
     if not report_exists(spark, path):
         raise MissingReportError(f"saved report not found (or incomplete): {path}")
-    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
-            .option("mode", "FAILFAST").csv(path))
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).options(**READ_OPTIONS)
+            .csv(path))

@@ -51,6 +51,19 @@ ROW_KEYS: dict[str, tuple[str, ...]] = {
     "reviews": ("order_id", "review_id"),
 }
 
+# Columns the analytics use from each fact table.  Copies are removed with a
+# DISTINCT over these columns only: copies are identical rows, so this equals
+# keeping one row per key, while it leaves wide unused columns (review texts)
+# unread, runs as a hash aggregation and lets filters on any of these columns
+# pass below it to the scan.
+USED_COLUMNS: dict[str, tuple[str, ...]] = {
+    "shop_orders": ("order_id", "customer_id", "order_status", "purchased_at", "logistics_at",
+                    "delivered_at", "estimated_at"),
+    "order_lines": ("order_id", "line_no", "product_id", "seller_id", "price", "freight"),
+    "payments": ("order_id", "payment_sequential", "payment_type", "installments", "amount"),
+    "reviews": ("review_id", "order_id", "score"),
+}
+
 # Tables whose rows are unique by construction (lookups and registers).
 UNIQUE_TABLES: tuple[str, ...] = ("state_codes", "category_names", "shoppers", "merchants",
                                   "products")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.sources.schemas import ROW_KEYS, SCHEMAS
+from marketlens.sources.schemas import SCHEMAS, USED_COLUMNS
 
 
 def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -57,15 +57,17 @@ def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parq
 
 
 def drop_copies(df: DataFrame, name: str) -> DataFrame:
-    """Keep one row of each group of copies of a fact table (rows equal on the
-    table's row key are identical re-exports).  Other tables are returned as is."""
-    keys = ROW_KEYS.get(name)
-    return df.dropDuplicates(list(keys)) if keys else df
+    """Keep one row of each group of copies of a fact table, over the columns the
+    analytics use (see ``USED_COLUMNS``).  Other tables are returned as is."""
+    cols = USED_COLUMNS.get(name)
+    return df.select(*cols).distinct() if cols else df
 
 
 class Sources:
     """The ten source tables of one folder, typed and free of copied rows.
 
+    Fact tables expose the columns the analytics use; ``raw`` gives every column.
+
     ``deduplicated=True`` states that the folder already holds clean typed tables
     (as written by ``load_sources``), so copies are not searched for again.
     """
@@ -86,7 +88,10 @@ class Sources:
 
     def _clean(self, name: str) -> DataFrame:
         df = self.raw(name)
-        return df if self.deduplicated else drop_copies(df, name)
+        if self.deduplicated:
+            cols = USED_COLUMNS.get(name)
+            return df.select(*cols) if cols else df
+        return drop_copies(df, name)
 
     @cached_property
     def states(self) -> DataFrame:
