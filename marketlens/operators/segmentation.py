@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import ratio
+from marketlens.session import checkpoint_root
 
 PROFILE_FEATURES = ("item_count", "avg_price", "avg_freight", "seller_count")
 PROFILE_COLUMNS = ("category",) + PROFILE_FEATURES
@@ -66,14 +67,18 @@ def cluster(df: DataFrame, key: str, features: tuple[str, ...] | list[str], k: i
     """k-means on ``features`` (already scaled), adding an int ``cluster`` label.
 
     The input is hash-partitioned on ``key`` into a fixed number of partitions and
-    sorted within them, so the seeded initialisation sees the same layout on every
-    run.  Labels are renumbered from 0 in the order of each cluster's smallest key,
-    so they do not depend on the order centres were found in; empty clusters get
-    no label, so there are at most ``k`` labels and fewer when there are fewer
-    distinct points.
+    sorted within them (a checkpoint keeps that layout), so the seeded
+    initialisation sees the same layout on every run.  Labels are renumbered from
+    0 in the order of each cluster's smallest key, so they do not depend on the
+    order centres were found in; empty clusters get no label, so there are at most
+    ``k`` labels and fewer when there are fewer distinct points.
     """
-    vectors = assemble_features(df, features, "_features")
-    vectors = vectors.repartition(partitions, key).sortWithinPartitions(key)
+    checkpoint_root(df.sparkSession)
+    # One row per key, fitted over several passes, then labelled and numbered:
+    # checkpointing it once keeps the upstream plan from running for each pass.
+    vectors = (assemble_features(df, features, "_features")
+               .repartition(partitions, key).sortWithinPartitions(key)
+               .checkpoint(eager=True))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features",
                    predictionCol="_centre").fit(vectors)
     labelled = model.transform(vectors).drop("_features")
@@ -89,7 +94,9 @@ def cluster_profiles(profile: DataFrame, k: int = 14, seed: int = 1,
                      range_from: dict[str, str] | None = None) -> DataFrame:
     """Segment category profiles by k-means on range-scaled features: the profile
     columns and ``cluster``."""
-    scaled = range_scale(profile, features, range_from)
+    checkpoint_root(profile.sparkSession)
+    # The ranges and the points both read the profile: compute it once.
+    scaled = range_scale(profile.checkpoint(eager=True), features, range_from)
     labelled = cluster(scaled, "category", [f"{c}_scaled" for c in features], k, seed)
     return labelled.select(*PROFILE_COLUMNS, "cluster")
 
