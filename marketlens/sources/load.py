@@ -11,6 +11,27 @@ from marketlens.sources.tables import read_table
 LOAD_RESULT_SCHEMA = "table_name string, rows_read bigint, rows_written bigint"
 
 
+def missing_sources(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> list[str]:
+    """Names of source tables absent from ``source_dir`` (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    missing = []
+    for name in TABLE_NAMES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}.{fmt}")
+        if not path.getFileSystem(conf).exists(path):
+            missing.append(name)
+    return missing
+
+
+def validate_sources(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> None:
+    """Fail before any work when a source table is missing."""
+    missing = missing_sources(spark, source_dir, fmt)
+    if missing:
+        raise FileNotFoundError(
+            f"source tables missing from {source_dir}: {', '.join(missing)} "
+            f"(expected <table>.{fmt} for each of {', '.join(TABLE_NAMES)})")
+
+
 def typed_table_path(output_dir: str, name: str) -> str:
     """Where ``load_sources`` writes a table (readable by ``Sources(..., 'parquet')``)."""
     return f"{output_dir.rstrip('/')}/{name}.parquet"
@@ -23,9 +44,11 @@ def load_sources(spark: SparkSession, source_dir: str, output_dir: str,
     map points stay: repeats there are real) and write one typed Parquet table per
     source under ``output_dir``.
 
-    Returns one row per table: rows read and rows written, both observed during
-    the single write pass of that table.
+    All ten tables must exist; a missing one fails the job before anything is
+    written.  Returns one row per table: rows read and rows written, both observed
+    during the single write pass of that table.
     """
+    validate_sources(spark, source_dir, fmt)
     results = []
     for name in TABLE_NAMES:
         read_count, written_count = Observation(), Observation()

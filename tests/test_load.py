@@ -61,3 +61,12 @@ def test_load_job_on_parquet(spark, scratch):
     rows = {r.table_name: r for r in reports.load_sources(spark, src, scratch).collect()}
     assert set(rows) == set(TABLE_NAMES)
     assert rows["reviews"].rows_read == 6 and rows["reviews"].rows_written == 5
+
+
+def test_missing_source_fails_before_writing(spark, scratch):
+    import pytest
+    src = write_fixture(spark, os.path.join(scratch, "partial"))
+    out = os.path.join(scratch, "typed")
+    with pytest.raises(FileNotFoundError, match="reviews"):
+        load_sources(spark, src, out, fmt="csv")
+    assert not os.path.exists(out)
