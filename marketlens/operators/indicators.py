@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions import days_between, ratio
+
 CARD = "credit_card"
 
 
@@ -41,12 +43,18 @@ def cities_above_mean(city_counts: DataFrame) -> DataFrame:
     return above_mean(city_counts, "order_count")
 
 
-def orders_in_cities(located: DataFrame, cities: DataFrame, keep: bool = True) -> DataFrame:
-    """Located orders whose city is (``keep``) or is not (``not keep``) one of
-    ``cities``, compared exactly.  Orders without a city are in neither set."""
-    with_city = located.where(F.col("city").isNotNull())
+def filter_by_cities(df: DataFrame, cities: DataFrame, keep: bool = True) -> DataFrame:
+    """Rows of any table whose ``city`` is (``keep``) or is not (``not keep``) one of
+    ``cities``, compared exactly; rows without a city are in neither set.  A semi or
+    anti join: no column is added and no row repeated."""
+    with_city = df.where(F.col("city").isNotNull())
     how = "left_semi" if keep else "left_anti"
-    return (with_city.join(cities.select("city").where(F.col("city").isNotNull()), "city", how)
+    return with_city.join(cities.select("city").where(F.col("city").isNotNull()), "city", how)
+
+
+def orders_in_cities(located: DataFrame, cities: DataFrame, keep: bool = True) -> DataFrame:
+    """Located orders in (or outside) ``cities``: id, status, purchase time and place."""
+    return (filter_by_cities(located, cities, keep)
             .select("order_id", "order_status", "purchased_at", "city", "state"))
 
 
@@ -199,3 +207,38 @@ def quantiles_by(df: DataFrame, key: str, measure: str, names: tuple[str, str],
     q = F.percentile_approx(measure, [0.5, 0.9], accuracy)
     return (df.where(F.col(measure).isNotNull()).groupBy(key).agg(q.alias("_q"))
             .select(key, F.col("_q")[0].alias(names[0]), F.col("_q")[1].alias(names[1])))
+
+
+# -- further indicators --------------------------------------------------------------------
+
+def category_sales_by_state(items: DataFrame) -> DataFrame:
+    """Line count, mean price and mean freight per (customer state, category)."""
+    return items.groupBy("state", "category").agg(F.count(F.lit(1)).alias("item_count"),
+                                                  F.avg("price").alias("avg_price"),
+                                                  F.avg("freight").alias("avg_freight"))
+
+
+def review_answer_days_by_state(timed_reviews: DataFrame, located: DataFrame) -> DataFrame:
+    """Mean days from a review's creation to its answer, per customer state, over
+    reviews of located orders answered no earlier than created."""
+    days = days_between("created_at", "answered_at")
+    return (timed_reviews.select("review_id", "order_id", days.alias("answer_days"))
+            .where(F.col("answer_days") >= 0)
+            .join(located.select("order_id", "state"), "order_id")
+            .groupBy("state").agg(F.count(F.lit(1)).alias("answered_reviews"),
+                                  F.avg("answer_days").alias("avg_answer_days")))
+
+
+def repeat_buyers_by_state(located: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """People (``customer_unique_id``) buying from each customer state, those with two
+    or more located orders there, and their share.  Orders are counted per person
+    first, so a person with many accounts or orders is one row before the state
+    aggregation."""
+    per_person = (located.select("order_id", "customer_id", "state")
+                  .join(shoppers.select("customer_id", "customer_unique_id"), "customer_id")
+                  .groupBy("state", "customer_unique_id")
+                  .agg(F.count("order_id").alias("orders")))
+    return (per_person.groupBy("state")
+            .agg(F.count(F.lit(1)).alias("buyer_count"),
+                 F.count_if(F.col("orders") >= 2).alias("repeat_buyer_count"))
+            .withColumn("repeat_share", ratio("repeat_buyer_count", "buyer_count")))

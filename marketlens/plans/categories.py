@@ -39,6 +39,18 @@ def categories_above_mean(spark: SparkSession, source_dir: str,
     return ind.categories_above_mean(sales).orderBy(F.desc("item_count"), "category")
 
 
+def category_sales_by_state(spark: SparkSession, source_dir: str,
+                            fmt: str = "parquet") -> DataFrame:
+    """Line count, mean price and mean freight per customer state and category."""
+    return (ind.category_sales_by_state(Prepared.of(spark, source_dir, fmt).items_with_sellers)
+            .orderBy("state", F.desc("item_count"), "category"))
+
+
+CATEGORY_SALES_BY_STATE_SQL = PREPARED_VIEWS_SQL + """
+SELECT state, category, count(*) AS item_count, avg(price) AS avg_price,
+       avg(freight) AS avg_freight
+FROM items_with_sellers GROUP BY state, category ORDER BY state, item_count DESC, category"""
+
 CATEGORY_SALES_SQL = PREPARED_VIEWS_SQL + """
 SELECT category, count(*) AS item_count, avg(price) AS avg_price, avg(freight) AS avg_freight
 FROM items_with_sellers GROUP BY category ORDER BY item_count DESC, category"""

@@ -86,6 +86,22 @@ def order_value_quantiles_by_state(spark: SparkSession, source_dir: str,
                             "order_total", ("median_order_total", "p90_order_total"))
 
 
+def repeat_buyers_by_state(spark: SparkSession, source_dir: str,
+                           fmt: str = "parquet") -> DataFrame:
+    """People buying per customer state and the share with two or more orders."""
+    p = Prepared.of(spark, source_dir, fmt)
+    return ind.repeat_buyers_by_state(p.orders_located, p.src.shoppers)
+
+
+REPEAT_BUYERS_BY_STATE_SQL = PREPARED_VIEWS_SQL + """,
+per_person AS (
+    SELECT ol.state, s.customer_unique_id, count(ol.order_id) AS orders
+    FROM orders_located ol JOIN shoppers s ON ol.customer_id = s.customer_id
+    GROUP BY ol.state, s.customer_unique_id)
+SELECT state, count(*) AS buyer_count, count(*) FILTER (WHERE orders >= 2) AS repeat_buyer_count,
+       CAST(count(*) FILTER (WHERE orders >= 2) AS DOUBLE) / count(*) AS repeat_share
+FROM per_person GROUP BY state"""
+
 ORDERS_BY_STATE_SQL = PREPARED_VIEWS_SQL + """
 SELECT state, count(order_id) AS order_count FROM orders_located
 GROUP BY state ORDER BY order_count DESC, state"""

@@ -34,6 +34,22 @@ def review_score_by_category(spark: SparkSession, source_dir: str,
     return ind.review_score_by_category(p.items_categorized, p.src.reviews)
 
 
+def review_answer_days_by_state(spark: SparkSession, source_dir: str,
+                                fmt: str = "parquet") -> DataFrame:
+    """Mean days from review creation to answer per customer state."""
+    p = Prepared.of(spark, source_dir, fmt)
+    timed = p.src.with_columns("reviews", ("created_at", "answered_at"))
+    return ind.review_answer_days_by_state(timed, p.orders_located)
+
+
+REVIEW_ANSWER_DAYS_BY_STATE_SQL = PREPARED_VIEWS_SQL + """
+SELECT ol.state, count(*) AS answered_reviews,
+       avg(CAST(epoch_us(r.answered_at) - epoch_us(r.created_at) AS DOUBLE) / 86400000000)
+           AS avg_answer_days
+FROM reviews_clean r JOIN orders_located ol ON r.order_id = ol.order_id
+WHERE r.answered_at >= r.created_at
+GROUP BY ol.state"""
+
 REVIEW_SCORE_OVERALL_SQL = PREPARED_VIEWS_SQL + """
 SELECT avg(score) AS avg_score FROM order_reviews"""
 

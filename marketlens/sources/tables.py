@@ -86,6 +86,12 @@ class Sources:
     def table(self, name: str) -> DataFrame:
         return getattr(self, _ATTRS[name])
 
+    def with_columns(self, name: str, extra: tuple[str, ...]) -> DataFrame:
+        """A fact table free of copies, with ``extra`` columns beyond the usual ones."""
+        cols = list(dict.fromkeys([*USED_COLUMNS[name], *extra]))
+        df = self.raw(name).select(*cols)
+        return df if self.deduplicated else df.distinct()
+
     def _clean(self, name: str) -> DataFrame:
         df = self.raw(name)
         if self.deduplicated:
