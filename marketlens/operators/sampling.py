@@ -5,10 +5,11 @@ the sample is the ``n`` rows of smallest rank: the same seed and rows give the s
 sample whatever the partitioning, and different seeds give independent draws.
 
 Sorting the whole table for ``n`` rows would send ``n`` rows from every partition
-to one task.  Instead one aggregation pass counts, for every power-of-two rank
-threshold, how many rows fall below it; the smallest threshold that keeps at least
-``n`` rows is exact (the ``n`` smallest ranks all lie below it) and keeps fewer than
-about ``2n`` rows.  Only those candidates are checkpointed and ordered.
+to one task.  Instead the input is checkpointed once with its ranks, and one
+aggregation pass over it counts, for every power-of-two rank threshold, how many
+rows fall below it; the smallest threshold that keeps at least ``n`` rows is exact
+(the ``n`` smallest ranks all lie below it) and keeps fewer than about ``2n`` rows.
+Only those candidates are ordered.
 """
 
 from __future__ import annotations
@@ -31,12 +32,16 @@ def draw_samples(df: DataFrame, n: int, key: list[str] | tuple[str, ...],
                  seeds: list[int] | tuple[int, ...]) -> list[DataFrame]:
     """One sample of ``min(n, rows)`` rows of ``df`` per seed, drawn independently
     (samples of different seeds may overlap).  ``key`` must identify a row.
-    Each sample carries ``_rank``, its order key; ``df`` is scanned twice."""
+    Each sample carries ``_rank``, its order key; ``df`` is computed once."""
     if n <= 0:
         raise ValueError("sample size must be positive")
     key = list(key)
     ranks = [f"_rank{i}" for i in range(len(seeds))]
-    ranked = df.withColumns({r: uniform_hash(s, *key) for r, s in zip(ranks, seeds)})
+    checkpoint_root(df.sparkSession)
+    # The eligible rows are computed once and stored with their ranks; the counting
+    # pass and the draws then read the stored rows instead of re-running the plan.
+    ranked = (df.withColumns({r: uniform_hash(s, *key) for r, s in zip(ranks, seeds)})
+              .checkpoint(eager=True))
 
     thresholds = _thresholds()
     counts = [F.count_if(F.col(r) < F.lit(t)).alias(f"{r}_{j}")
@@ -52,8 +57,7 @@ def draw_samples(df: DataFrame, n: int, key: list[str] | tuple[str, ...],
     for r, t in zip(ranks, chosen):
         cond = F.col(r) < F.lit(t)
         keep = cond if keep is None else keep | cond
-    checkpoint_root(df.sparkSession)
-    candidates = ranked.where(keep).checkpoint(eager=True)
+    candidates = ranked.where(keep)
 
     samples = []
     for r, t in zip(ranks, chosen):
