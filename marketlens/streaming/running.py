@@ -33,9 +33,11 @@ from marketlens.sources.tables import Sources, typed
 
 
 def stream_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None,
+                 keys: tuple[str, ...] | None = None) -> DataFrame:
     """A source table read as a stream (``<source_dir>/<name>.<fmt>``, a file or a
-    folder of files), typed, with copies removed across the whole stream."""
+    folder of files), typed, keeping the first row seen of each key (the table's
+    row key unless ``keys`` is given) across the whole stream."""
     # A glob matching exactly ``<name>.<fmt>``: the file source then accepts a single
     # file as well as a folder of files.
     path = f"{source_dir.rstrip('/')}/{name}[.]{fmt}"
@@ -46,12 +48,18 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "pa
         raw = reader.option("header", True).csv(path)
     else:
         raw = reader.format(fmt).load(path)
-    return typed(raw, SCHEMAS[name]).dropDuplicates(list(ROW_KEYS[name]))
+    return typed(raw, SCHEMAS[name]).dropDuplicates(list(keys or ROW_KEYS[name]))
+
+
+# Version of the streaming plans' state layout.  A checkpoint can only be resumed by
+# the plan that wrote it, so a change to a stateful plan takes a new version and
+# starts fresh checkpoints instead of failing on old ones.
+STATE_LAYOUT = "v2"
 
 
 def stream_paths(spark: SparkSession, query: str, source_dir: str) -> tuple[str, str]:
     """(checkpoint, output) folders of one streaming query over one source folder."""
-    base = shared_path(spark, "streams", query, source_tag(source_dir))
+    base = shared_path(spark, "streams", STATE_LAYOUT, query, source_tag(source_dir))
     return f"{base}/checkpoint", f"{base}/output"
 
 
@@ -131,8 +139,8 @@ def order_value_by_state_stream(spark: SparkSession, source_dir: str, fmt: str =
     static = Sources(spark, source_dir, fmt)
     located = v.orders_located(static.orders, static.shoppers, static.states)
     lines = stream_table(spark, source_dir, "order_lines", fmt, max_files_per_trigger)
-    first_lines = (stream_table(spark, source_dir, "order_lines", fmt, max_files_per_trigger)
-                   .select("order_id").dropDuplicates(["order_id"]))
+    first_lines = stream_table(spark, source_dir, "order_lines", fmt, max_files_per_trigger,
+                               keys=("order_id",))
     result = order_value_by_state_running(lines, first_lines, located)
     return run_snapshot(result, *stream_paths(spark, "order_value_by_state_stream", source_dir))
 
