@@ -87,7 +87,7 @@ def city_centroids(geo_points: DataFrame, states: DataFrame) -> DataFrame:
     match no state (for example lower case) drop out."""
     means = geo_points.groupBy("city", "state_code").agg(
         F.avg("lat").alias("latitude"), F.avg("lng").alias("longitude"))
-    names = F.broadcast(states.select("state_code", F.col("state_name").alias("state")))
+    names = states.select("state_code", F.col("state_name").alias("state"))
     return means.join(names, "state_code").select("city", "state", "latitude", "longitude")
 
 

@@ -82,7 +82,8 @@ def cluster(df: DataFrame, key: str, features: tuple[str, ...] | list[str], k: i
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features",
                    predictionCol="_centre").fit(vectors)
     labelled = model.transform(vectors).drop("_features")
-    # One row per non-empty cluster (at most k rows), numbered by its first key.
+    # One row per non-empty cluster - at most k rows, so broadcasting it is bounded -
+    # numbered by its first key.
     firsts = labelled.groupBy("_centre").agg(F.min(key).alias("_first"))
     numbering = firsts.select(
         "_centre", (F.row_number().over(Window.orderBy("_first")) - 1).cast("int").alias("cluster"))

@@ -2,10 +2,10 @@
 state, and the per-order and per-line tables the indicators are computed from.
 
 All inputs are typed source tables without copied rows (see ``marketlens.sources``).
-The two lookups (27 states, 71 categories) have a fixed size and are broadcast;
-every other join is left to adaptive execution, which broadcasts a side only when
-its measured size is small and otherwise shuffles both sides on the key, splitting
-skewed keys.
+No join carries a broadcast hint: the planner broadcasts a side only when its
+estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` - the two lookups
+(27 states, 71 categories) always are - and adaptive execution re-checks sizes at
+run time, otherwise shuffling both sides on the key and splitting skewed keys.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ CATEGORISED_COLUMNS = LINE_COLUMNS + DIMENSION_COLUMNS + ["category"]
 
 
 def state_names(states: DataFrame) -> DataFrame:
-    """state_code -> state (full name); a fixed 27-row lookup, broadcast."""
-    return F.broadcast(states.select("state_code", F.col("state_name").alias("state")))
+    """state_code -> state (full name), from the state lookup."""
+    return states.select("state_code", F.col("state_name").alias("state"))
 
 
 def orders_located(orders: DataFrame, shoppers: DataFrame, states: DataFrame) -> DataFrame:
@@ -53,8 +53,7 @@ def items_categorized(items: DataFrame, products: DataFrame, categories: DataFra
     """Located lines with the product's size and weight and its English category.
     Products that are unknown, uncategorised or untranslated drop out."""
     product_info = products.select("product_id", "category_local", *DIMENSION_COLUMNS)
-    names = F.broadcast(categories.select(
-        "category_local", F.col("category_english").alias("category")))
+    names = categories.select("category_local", F.col("category_english").alias("category"))
     return (items.join(product_info, "product_id")
             .join(names, "category_local")
             .select(*CATEGORISED_COLUMNS))
