@@ -65,12 +65,14 @@ class ReportRun:
         return read_report(self.spark, self.path(name))
 
     def materialize(self, p: Prepared, names: tuple[str, ...]) -> Prepared:
-        """Write the named views of ``p`` as Parquet tables and return prepared views
-        that read them back."""
+        """Write the named views of ``p`` as Parquet tables, in order, and return
+        prepared views that read them back.  Each view is built from the views
+        already written (``items_located`` reads the stored located orders), so no
+        view is computed twice."""
         stored = Prepared(p.src)
         for name in names:
             path = f"{self.output_dir}/tables/{name}"
-            getattr(p, name).write.mode("overwrite").parquet(path)
+            getattr(stored, name).write.mode("overwrite").parquet(path)
             stored.__dict__[name] = self.spark.read.parquet(path)
         return stored
 
