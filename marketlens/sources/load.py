@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.sources.reports import path_exists
 from marketlens.sources.schemas import KEEP_REPEATS, TABLE_NAMES
 from marketlens.sources.tables import read_table
 
@@ -13,14 +14,8 @@ LOAD_RESULT_SCHEMA = "table_name string, rows_read bigint, rows_written bigint"
 
 def missing_sources(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> list[str]:
     """Names of source tables absent from ``source_dir`` (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    missing = []
-    for name in TABLE_NAMES:
-        path = jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}.{fmt}")
-        if not path.getFileSystem(conf).exists(path):
-            missing.append(name)
-    return missing
+    return [name for name in TABLE_NAMES
+            if not path_exists(spark, f"{source_dir.rstrip('/')}/{name}.{fmt}")]
 
 
 def validate_sources(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> None:

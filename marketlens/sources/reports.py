@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,12 +111,21 @@ def write_report(df: DataFrame, path: str, single_file: bool = False) -> int:
     return int(observation.get["rows"])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system.  Defining a text reader lists
+    the path on the driver and fails at once when it is absent; no job runs."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return False
+        raise
+    return True
+
+
 def report_exists(spark: SparkSession, path: str) -> bool:
     """Whether a completed report (with its ``_SUCCESS`` marker) is at ``path``."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")))
+    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
 def read_report(spark: SparkSession, path: str,
