@@ -70,3 +70,17 @@ def test_missing_source_fails_before_writing(spark, scratch):
     with pytest.raises(FileNotFoundError, match="reviews"):
         load_sources(spark, src, out, fmt="csv")
     assert not os.path.exists(out)
+
+
+def test_queries_read_csv_sources_like_parquet(spark, scratch):
+    from marketlens.plans import delivery, geography, scorecards
+    from tests.conftest import rows_close
+    csv_dir = os.path.join(scratch, "csv_src")
+    os.makedirs(csv_dir)
+    write_csv_sources(csv_dir)
+    pq_dir = os.path.join(scratch, "pq_src")
+    load_sources(spark, csv_dir, pq_dir, fmt="csv")
+    for query in (geography.orders_by_state, geography.order_value_by_state,
+                  delivery.lead_times_by_state, scorecards.state_scorecard):
+        assert rows_close(query(spark, csv_dir, "csv").collect(),
+                          query(spark, pq_dir).collect())
