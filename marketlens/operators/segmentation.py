@@ -25,7 +25,8 @@ def feature_ranges(df: DataFrame, cols: tuple[str, ...] | list[str] = PROFILE_FE
     """Minimum, maximum and range of each feature, in one pass: one row per feature."""
     aggs = []
     for c in cols:
-        aggs += [F.min(c).cast("double").alias(f"min_{c}"), F.max(c).cast("double").alias(f"max_{c}")]
+        aggs += [F.min(c).cast("double").alias(f"min_{c}"),
+                 F.max(c).cast("double").alias(f"max_{c}")]
     entries = [F.struct(F.lit(c).alias("feature"), F.col(f"min_{c}").alias("min_value"),
                         F.col(f"max_{c}").alias("max_value")) for c in cols]
     return (df.agg(*aggs).select(F.inline(F.array(*entries)))

@@ -60,36 +60,93 @@ def run(p: Prepared, study: reg.Study) -> reg.StudyResult:
     return reg.run_study(study_input(p, study), study)
 
 
-def _predictions(study: reg.Study):
-    def query(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
-        return run(Prepared.of(spark, source_dir, fmt), study).predictions
-    return query
-
-
-def _metrics(study: reg.Study):
-    def query(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
-        return run(Prepared.of(spark, source_dir, fmt), study).metrics
-    return query
-
-
-def _fit(study: reg.Study):
-    def query(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
-        return reg.fit_all(study_input(Prepared.of(spark, source_dir, fmt), study), study)
-    return query
-
-
-freight_from_price_predictions = _predictions(FREIGHT_FROM_PRICE)
-freight_from_price_metrics = _metrics(FREIGHT_FROM_PRICE)
-freight_from_price_fit = _fit(FREIGHT_FROM_PRICE)
-freight_from_product_predictions = _predictions(FREIGHT_FROM_PRODUCT)
-freight_from_product_metrics = _metrics(FREIGHT_FROM_PRODUCT)
-freight_from_product_fit = _fit(FREIGHT_FROM_PRODUCT)
-installments_from_amount_predictions = _predictions(INSTALLMENTS_FROM_AMOUNT)
-installments_from_amount_metrics = _metrics(INSTALLMENTS_FROM_AMOUNT)
-installments_from_amount_fit = _fit(INSTALLMENTS_FROM_AMOUNT)
-score_from_lateness_predictions = _predictions(SCORE_FROM_LATENESS)
-score_from_lateness_metrics = _metrics(SCORE_FROM_LATENESS)
-score_from_lateness_fit = _fit(SCORE_FROM_LATENESS)
+def fit_of(p: Prepared, study: reg.Study) -> DataFrame:
+    """Least-squares fit of a study over all of its eligible rows."""
+    return reg.fit_all(study_input(p, study), study)
+
+
+def freight_from_price_predictions(spark: SparkSession, source_dir: str,
+                                   fmt: str = "parquet") -> DataFrame:
+    """Test-sample predictions of an order's freight total from its goods total (10,000-row
+    samples)."""
+    return run(Prepared.of(spark, source_dir, fmt), FREIGHT_FROM_PRICE).predictions
+
+
+def freight_from_price_metrics(spark: SparkSession, source_dir: str,
+                               fmt: str = "parquet") -> DataFrame:
+    """Train R squared and test RMSE of the model of an order's freight total from its
+    goods total."""
+    return run(Prepared.of(spark, source_dir, fmt), FREIGHT_FROM_PRICE).metrics
+
+
+def freight_from_price_fit(spark: SparkSession, source_dir: str,
+                           fmt: str = "parquet") -> DataFrame:
+    """Least-squares fit of an order's freight total from its goods total over every
+    eligible row."""
+    return fit_of(Prepared.of(spark, source_dir, fmt), FREIGHT_FROM_PRICE)
+
+
+def freight_from_product_predictions(spark: SparkSession, source_dir: str,
+                                     fmt: str = "parquet") -> DataFrame:
+    """Test-sample predictions of a line's freight from product weight, sizes and price
+    (10,000-row samples)."""
+    return run(Prepared.of(spark, source_dir, fmt), FREIGHT_FROM_PRODUCT).predictions
+
+
+def freight_from_product_metrics(spark: SparkSession, source_dir: str,
+                                 fmt: str = "parquet") -> DataFrame:
+    """Train R squared and test RMSE of the model of a line's freight from product weight,
+    sizes and price."""
+    return run(Prepared.of(spark, source_dir, fmt), FREIGHT_FROM_PRODUCT).metrics
+
+
+def freight_from_product_fit(spark: SparkSession, source_dir: str,
+                             fmt: str = "parquet") -> DataFrame:
+    """Least-squares fit of a line's freight from product weight, sizes and price over
+    every eligible row."""
+    return fit_of(Prepared.of(spark, source_dir, fmt), FREIGHT_FROM_PRODUCT)
+
+
+def installments_from_amount_predictions(spark: SparkSession, source_dir: str,
+                                         fmt: str = "parquet") -> DataFrame:
+    """Test-sample predictions of credit-card installments from the payment amount
+    (25,000-row samples)."""
+    return run(Prepared.of(spark, source_dir, fmt), INSTALLMENTS_FROM_AMOUNT).predictions
+
+
+def installments_from_amount_metrics(spark: SparkSession, source_dir: str,
+                                     fmt: str = "parquet") -> DataFrame:
+    """Train R squared and test RMSE of the model of credit-card installments from the
+    payment amount."""
+    return run(Prepared.of(spark, source_dir, fmt), INSTALLMENTS_FROM_AMOUNT).metrics
+
+
+def installments_from_amount_fit(spark: SparkSession, source_dir: str,
+                                 fmt: str = "parquet") -> DataFrame:
+    """Least-squares fit of credit-card installments from the payment amount over every
+    eligible row."""
+    return fit_of(Prepared.of(spark, source_dir, fmt), INSTALLMENTS_FROM_AMOUNT)
+
+
+def score_from_lateness_predictions(spark: SparkSession, source_dir: str,
+                                    fmt: str = "parquet") -> DataFrame:
+    """Test-sample predictions of a review score from the days the delivery was late
+    (5,000-row samples)."""
+    return run(Prepared.of(spark, source_dir, fmt), SCORE_FROM_LATENESS).predictions
+
+
+def score_from_lateness_metrics(spark: SparkSession, source_dir: str,
+                                fmt: str = "parquet") -> DataFrame:
+    """Train R squared and test RMSE of the model of a review score from the days the
+    delivery was late."""
+    return run(Prepared.of(spark, source_dir, fmt), SCORE_FROM_LATENESS).metrics
+
+
+def score_from_lateness_fit(spark: SparkSession, source_dir: str,
+                            fmt: str = "parquet") -> DataFrame:
+    """Least-squares fit of a review score from the days the delivery was late over every
+    eligible row."""
+    return fit_of(Prepared.of(spark, source_dir, fmt), SCORE_FROM_LATENESS)
 
 
 def sample_rows(spark: SparkSession, source_dir: str, fmt: str = "parquet",

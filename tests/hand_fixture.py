@@ -52,9 +52,12 @@ ROWS = {
         ("o3", 1, "boleto", 1, 120.0), ("o6", 1, "credit_card", 9, 999.0),
     ],
     "reviews": [
-        ("r1", "o1", 5, None, "fine", day(6), day(7)), ("r1", "o1", 5, None, "fine", day(6), day(7)),
-        ("r2", "o2", 2, None, None, day(13), day(14)), ("r3", "o3", 1, None, None, day(12), day(12)),
-        ("r4", "o3", 3, "ok", None, day(12), day(13)), ("r9", "o6", 1, None, None, day(21), day(21)),
+        ("r1", "o1", 5, None, "fine", day(6), day(7)),
+        ("r1", "o1", 5, None, "fine", day(6), day(7)),
+        ("r2", "o2", 2, None, None, day(13), day(14)),
+        ("r3", "o3", 1, None, None, day(12), day(12)),
+        ("r4", "o3", 3, "ok", None, day(12), day(13)),
+        ("r9", "o6", 1, None, None, day(21), day(21)),
     ],
     "geo_points": [
         ("01001", -10.0, -40.0, "rio", "AA"), ("01002", -12.0, -42.0, "rio", "AA"),
