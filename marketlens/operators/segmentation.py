@@ -38,8 +38,7 @@ def range_scale(df: DataFrame, cols: tuple[str, ...] | list[str] = PROFILE_FEATU
     """Add ``<col>_scaled`` = col / (max - min) over all rows, minimum not subtracted.
 
     A zero range scales to 0.0.  ``range_from`` maps a feature to another feature
-    whose range divides it instead, for reproducing a scaling that used the wrong
-    divisor.  The ranges are one scalar subquery (a struct of all ranges), so the
+    whose range divides it instead, to match results scaled that way.  The ranges are one scalar subquery (a struct of all ranges), so the
     table is aggregated once and nothing is collected to the driver.
     """
     range_from = range_from or {}
