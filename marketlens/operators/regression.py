@@ -102,13 +102,15 @@ class StudyResult:
 
 
 def run_study(eligible: DataFrame, study: Study, train_seed: int = TRAIN_SEED,
-              test_seed: int = TEST_SEED) -> StudyResult:
-    """Fit on one seeded sample and score an independent one.
+              test_seed: int = TEST_SEED, disjoint: bool = False) -> StudyResult:
+    """Fit on one seeded sample and score an independent one (``disjoint=True``:
+    a test sample sharing no row with the training sample).
 
     Predictions have the study's columns, the named prediction and ``id``, the
     position of the row in the test sample's seeded order.
     """
-    train, test = draw_samples(eligible, study.sample_size, study.key, [train_seed, test_seed])
+    train, test = draw_samples(eligible, study.sample_size, study.key, [train_seed, test_seed],
+                               disjoint=disjoint)
     model = fit_linear(train, study.features, study.label)
     scored = predict_linear(model, test, study.features, study.prediction)
     predictions = (with_row_id(scored, ["_rank", *study.key])

@@ -29,10 +29,18 @@ def _thresholds() -> list[int]:
 
 
 def draw_samples(df: DataFrame, n: int, key: list[str] | tuple[str, ...],
-                 seeds: list[int] | tuple[int, ...]) -> list[DataFrame]:
+                 seeds: list[int] | tuple[int, ...], disjoint: bool = False) -> list[DataFrame]:
     """One sample of ``min(n, rows)`` rows of ``df`` per seed, drawn independently
     (samples of different seeds may overlap).  ``key`` must identify a row.
-    Each sample carries ``_rank``, its order key; ``df`` is computed once."""
+    Each sample carries ``_rank``, its order key; ``df`` is computed once.
+
+    ``disjoint=True`` (two seeds) makes the second sample avoid the first: it is the
+    ``n`` smallest second ranks among the rows left after the first sample.  Its
+    threshold keeps at least ``2n`` rows, so at least ``n`` of them are outside the
+    first sample, which has at most ``n`` rows and is excluded with an anti join.
+    """
+    if disjoint and len(seeds) != 2:
+        raise ValueError("a disjoint draw takes exactly two seeds")
     if n <= 0:
         raise ValueError("sample size must be positive")
     key = list(key)
@@ -49,8 +57,9 @@ def draw_samples(df: DataFrame, n: int, key: list[str] | tuple[str, ...],
     row = ranked.agg(*counts).first()  # one row of bounded size
 
     chosen = []
-    for r in ranks:
-        ok = [j for j, _ in enumerate(thresholds) if row[f"{r}_{j}"] >= n]
+    for i, r in enumerate(ranks):
+        need = 2 * n if disjoint and i == 1 else n
+        ok = [j for j, _ in enumerate(thresholds) if row[f"{r}_{j}"] >= need]
         chosen.append(thresholds[max(ok)] if ok else thresholds[0])
 
     keep = None
@@ -60,8 +69,12 @@ def draw_samples(df: DataFrame, n: int, key: list[str] | tuple[str, ...],
     candidates = ranked.where(keep)
 
     samples = []
-    for r, t in zip(ranks, chosen):
-        pick = (candidates.where(F.col(r) < F.lit(t)).orderBy(r, *key).limit(n)
+    for i, (r, t) in enumerate(zip(ranks, chosen)):
+        pool = candidates.where(F.col(r) < F.lit(t))
+        if disjoint and i == 1:
+            # The first sample has at most n rows: a bounded side to broadcast.
+            pool = pool.join(F.broadcast(samples[0].select(*key)), key, "left_anti")
+        pick = (pool.orderBy(r, *key).limit(n)
                 .withColumnRenamed(r, "_rank").drop(*[x for x in ranks if x != r]))
         samples.append(pick)
     return samples

@@ -42,3 +42,20 @@ def test_two_draws_are_independent(spark):
     assert train.count() == test.count() == 500
     overlap = len(set(keys_of(train)) & set(keys_of(test)))
     assert 60 < overlap < 190      # about 500 * 500 / 2000 = 125 expected
+
+
+def test_disjoint_draw_is_exact_hold_out(spark):
+    base = spark.range(0, 2000).select(F.col("id").cast("string").alias("k"))
+    train, test = draw_samples(base, 500, ["k"], [1, 2], disjoint=True)
+    train_keys, test_keys = set(keys_of(train)), set(keys_of(test))
+    assert len(train_keys) == len(test_keys) == 500 and not train_keys & test_keys
+    # Brute force: the 500 smallest second ranks among rows outside the first sample.
+    rest = (base.withColumn("r", uniform_hash(2, "k"))
+            .where(~F.col("k").isin(list(train_keys))).orderBy("r", "k").limit(500))
+    assert test_keys == set(keys_of(rest))
+
+
+def test_disjoint_draw_of_a_small_table(spark):
+    base = spark.range(0, 30).select(F.col("id").cast("string").alias("k"))
+    train, test = draw_samples(base, 20, ["k"], [1, 2], disjoint=True)
+    assert train.count() == 20 and test.count() == 10
