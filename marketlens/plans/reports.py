@@ -7,7 +7,9 @@ under ``<output_dir>/tables/`` and read back, so each is computed once per job a
 later stages start from stored data instead of a long lineage.
 
 ``output_dir`` defaults to a folder per source under the shared checkpoint folder
-(``spark.checkpoint.dir``), so a rerun replaces the reports of the previous run.
+(``spark.checkpoint.dir``), so a rerun replaces the reports of the previous run; the
+single-area jobs share it (the scorecard job reads what they saved), and
+``run_all_reports`` defaults to its own ``all`` folder below it.
 """
 
 from __future__ import annotations
@@ -48,11 +50,16 @@ def default_output_dir(spark: SparkSession, source_dir: str) -> str:
 
 
 class ReportRun:
-    """Writes reports of one run under ``output_dir`` and records their row counts."""
+    """Writes reports of one job under ``output_dir`` and records their row counts.
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    Views the job stores go to ``<output_dir>/tables/<job>/``, so jobs sharing an
+    output folder never overwrite each other's stored views.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, job: str = "reports"):
         self.spark = spark
         self.output_dir = output_dir.rstrip("/")
+        self.job = job
         self.written: list[tuple[str, int]] = []
 
     def path(self, name: str) -> str:
@@ -71,7 +78,7 @@ class ReportRun:
         view is computed twice."""
         stored = Prepared(p.src)
         for name in names:
-            path = f"{self.output_dir}/tables/{name}"
+            path = f"{self.output_dir}/tables/{self.job}/{name}"
             getattr(stored, name).write.mode("overwrite").parquet(path)
             stored.__dict__[name] = self.spark.read.parquet(path)
         return stored
@@ -161,7 +168,8 @@ def write_scorecard_reports(run: ReportRun) -> None:
 
 def _job(spark: SparkSession, source_dir: str, output_dir: str | None, fmt: str,
          views: tuple[str, ...], writer) -> DataFrame:
-    run = ReportRun(spark, output_dir or default_output_dir(spark, source_dir))
+    job = writer.__name__.removeprefix("write_")
+    run = ReportRun(spark, output_dir or default_output_dir(spark, source_dir), job)
     p = run.materialize(Prepared.of(spark, source_dir, fmt), views)
     writer(run, p)
     return run.result()
@@ -213,7 +221,8 @@ def scorecard_reports(spark: SparkSession, source_dir: str, output_dir: str | No
     """The four scorecards, built from the indicator reports already saved under
     ``output_dir`` (read back with their declared types).  Raises
     ``MissingReportError`` naming the first input report that is missing."""
-    run = ReportRun(spark, output_dir or default_output_dir(spark, source_dir))
+    run = ReportRun(spark, output_dir or default_output_dir(spark, source_dir),
+                    "scorecard_reports")
     write_scorecard_reports(run)
     return run.result()
 
@@ -232,7 +241,8 @@ def run_all_reports(spark: SparkSession, source_dir: str, output_dir: str | None
     scorecards last, from the saved indicator reports.  Every step overwrites its
     output and is deterministic, so a rerun after a stop gives the same rows.
     """
-    run = ReportRun(spark, output_dir or default_output_dir(spark, source_dir))
+    run = ReportRun(spark, output_dir or f"{default_output_dir(spark, source_dir)}/all",
+                    "run_all_reports")
     typed_dir = f"{run.output_dir}/sources"
     load_source_tables(spark, source_dir, typed_dir, fmt)
     p = run.materialize(Prepared(Sources(spark, typed_dir, "parquet", deduplicated=True)),
