@@ -77,13 +77,13 @@ def with_row_id(df: DataFrame, order_by: list[str] | None = None, name: str = "i
     return df.withColumn(name, (F.row_number().over(Window.orderBy(*order_by)) - 1).cast("long"))
 
 
-def metrics_of(predictions: DataFrame, train_r2: float, label: str,
+def metrics_of(predictions: DataFrame, train_r2: float | None, label: str,
                prediction: str) -> DataFrame:
     """One row: ``r2``, the fit's R squared on its training rows, and ``rmse``, the
     root mean squared error computed from the prediction table itself."""
     err = F.col(label) - F.col(prediction)
-    return predictions.agg(F.lit(float(train_r2)).alias("r2"),
-                           F.sqrt(F.avg(err * err)).alias("rmse"))
+    r2 = F.lit(None).cast("double") if train_r2 is None else F.lit(float(train_r2))
+    return predictions.agg(r2.alias("r2"), F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
 def regression_metrics(model: LinearRegressionModel, predictions: DataFrame, label: str,
@@ -98,7 +98,7 @@ class StudyResult:
 
     predictions: DataFrame
     metrics: DataFrame
-    train_r2: float
+    train_r2: float | None
 
 
 def run_study(eligible: DataFrame, study: Study, train_seed: int = TRAIN_SEED,
@@ -111,6 +111,11 @@ def run_study(eligible: DataFrame, study: Study, train_seed: int = TRAIN_SEED,
     """
     train, test = draw_samples(eligible, study.sample_size, study.key, [train_seed, test_seed],
                                disjoint=disjoint)
+    if train.isEmpty():
+        empty = (test.withColumn(study.prediction, F.lit(None).cast("double"))
+                 .withColumn("id", F.lit(None).cast("long"))
+                 .select(*study.columns, study.prediction, "id"))
+        return StudyResult(empty, metrics_of(empty, None, study.label, study.prediction), None)
     model = fit_linear(train, study.features, study.label)
     scored = predict_linear(model, test, study.features, study.prediction)
     predictions = (with_row_id(scored, ["_rank", *study.key])
@@ -121,11 +126,18 @@ def run_study(eligible: DataFrame, study: Study, train_seed: int = TRAIN_SEED,
 
 def fit_all(eligible: DataFrame, study: Study) -> DataFrame:
     """Fit on every eligible row: one row with the intercept, one ``coef_<feature>``
-    per feature, and ``r2`` and ``rmse`` over all eligible rows."""
-    model = fit_linear(eligible, study.features, study.label)
+    per feature, and ``r2`` and ``rmse`` over all eligible rows (all null when
+    there is no eligible row)."""
+    names = ["intercept", *[f"coef_{f}" for f in study.features], "r2", "rmse"]
+    schema = T.StructType([T.StructField(n, T.DoubleType()) for n in names])
+    try:
+        model = fit_linear(eligible, study.features, study.label)
+    except Exception:
+        # Checked only on failure, so a normal fit does not run the input twice.
+        if eligible.isEmpty():
+            return eligible.sparkSession.createDataFrame([tuple([None] * len(names))], schema)
+        raise
     summary = model.summary
     values = [float(model.intercept), *[float(c) for c in model.coefficients],
               float(summary.r2), float(summary.rootMeanSquaredError)]
-    names = ["intercept", *[f"coef_{f}" for f in study.features], "r2", "rmse"]
-    schema = T.StructType([T.StructField(n, T.DoubleType()) for n in names])
     return eligible.sparkSession.createDataFrame([tuple(values)], schema)

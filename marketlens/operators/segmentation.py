@@ -71,7 +71,8 @@ def cluster(df: DataFrame, key: str, features: tuple[str, ...] | list[str], k: i
     initialisation sees the same layout on every run.  Labels are renumbered from
     0 in the order of each cluster's smallest key, so they do not depend on the
     order centres were found in; empty clusters get no label, so there are at most
-    ``k`` labels and fewer when there are fewer distinct points.
+    ``k`` labels and fewer when there are fewer distinct points.  An empty input
+    gives an empty result.
     """
     checkpoint_root(df.sparkSession)
     # One row per key, fitted over several passes, then labelled and numbered:
@@ -79,6 +80,8 @@ def cluster(df: DataFrame, key: str, features: tuple[str, ...] | list[str], k: i
     vectors = (assemble_features(df, features, "_features")
                .repartition(partitions, key).sortWithinPartitions(key)
                .checkpoint(eager=True))
+    if vectors.isEmpty():
+        return vectors.drop("_features").withColumn("cluster", F.lit(None).cast("int"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features",
                    predictionCol="_centre").fit(vectors)
     labelled = model.transform(vectors).drop("_features")

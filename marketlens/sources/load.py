@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.sources.reports import path_exists
+from marketlens.sources.reports import observed_rows, path_exists
 from marketlens.sources.schemas import KEEP_REPEATS, TABLE_NAMES
 from marketlens.sources.tables import read_table
 
@@ -52,6 +52,10 @@ def load_sources(spark: SparkSession, source_dir: str, output_dir: str,
         if name not in KEEP_REPEATS:
             rows = rows.distinct()
         rows = rows.observe(written_count, F.count(F.lit(1)).alias("rows"))
-        rows.write.mode("overwrite").parquet(typed_table_path(output_dir, name))
-        results.append((name, int(read_count.get["rows"]), int(written_count.get["rows"])))
+        target = typed_table_path(output_dir, name)
+        rows.write.mode("overwrite").parquet(target)
+        written = observed_rows(written_count, lambda: spark.read.parquet(target).count())
+        read = observed_rows(read_count,
+                             lambda: read_table(spark, source_dir, name, fmt).count())
+        results.append((name, read, written))
     return spark.createDataFrame(results, LOAD_RESULT_SCHEMA)

@@ -97,6 +97,15 @@ class MissingReportError(FileNotFoundError):
     """A saved report needed as input does not exist."""
 
 
+def observed_rows(observation: Observation, recount) -> int:
+    """The row count an observation collected during a write, or ``recount()`` when
+    the plan ran no task (an empty input with no partitions reports no metrics)."""
+    try:
+        return int(observation.get["rows"])
+    except Exception:
+        return int(recount())
+
+
 def write_report(df: DataFrame, path: str, single_file: bool = False) -> int:
     """Write ``df`` as comma-separated CSV with a header to the folder ``path``,
     replacing what was there; returns the number of data rows written.
@@ -108,7 +117,9 @@ def write_report(df: DataFrame, path: str, single_file: bool = False) -> int:
     out = df.coalesce(1) if single_file else df
     out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    return int(observation.get["rows"])
+    spark = df.sparkSession
+    return observed_rows(observation, lambda: spark.read.options(**CSV_OPTIONS)
+                         .options(**READ_OPTIONS).csv(path).count())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
