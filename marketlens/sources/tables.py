@@ -146,3 +146,10 @@ _ATTRS = {
     "order_lines": "lines", "payments": "payments", "reviews": "reviews",
     "geo_points": "geo_points",
 }
+
+
+def load_tables(spark: SparkSession, source_dir: str, fmt: str = "parquet",
+                deduplicated: bool = False) -> Sources:
+    """The ten source tables of ``source_dir`` (CSV with a header, or Parquet), typed
+    and free of copied rows; each is read lazily on first use."""
+    return Sources(spark, source_dir, fmt, deduplicated)

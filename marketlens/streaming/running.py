@@ -17,13 +17,16 @@ loses nor double-counts rows:
   commit log makes the append exactly-once.
 
 Each query function processes everything available (``availableNow``) and returns
-the result as a batch DataFrame read from the output.
+the result as a batch DataFrame read from the output.  For a long-running query,
+build the streaming plan with the ``*_running`` functions or the same views and
+start it with ``start_snapshot`` / ``start_append`` and a processing-time trigger.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators import indicators as ind
 from marketlens.operators import views as v
@@ -63,29 +66,42 @@ def stream_paths(spark: SparkSession, query: str, source_dir: str) -> tuple[str,
     return f"{base}/checkpoint", f"{base}/output"
 
 
-def run_snapshot(result: DataFrame, checkpoint: str, output: str) -> DataFrame:
-    """Run a streaming aggregate to the end of the available input, keeping its
-    latest complete result as a Parquet snapshot at ``output``."""
-    spark = result.sparkSession
+def start_snapshot(result: DataFrame, checkpoint: str, output: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Start a streaming aggregate that keeps its latest complete result as a Parquet
+    snapshot at ``output``.  ``trigger`` takes ``DataStreamWriter.trigger`` keywords
+    (for example ``{"processingTime": "1 minute"}``); the default processes what is
+    available and stops."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output)
 
-    query = (result.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return _read_output(spark, output, result)
+    return (result.writeStream.outputMode("complete").foreachBatch(publish)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def start_append(result: DataFrame, checkpoint: str, output: str,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Start a streaming query appending each new row once to the Parquet table at
+    ``output`` (the file sink's commit log makes the append exactly-once)."""
+    return (result.writeStream.outputMode("append").format("parquet")
+            .option("path", output).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def run_snapshot(result: DataFrame, checkpoint: str, output: str) -> DataFrame:
+    """Run a streaming aggregate to the end of the available input and return its
+    complete result."""
+    start_snapshot(result, checkpoint, output).awaitTermination()
+    return _read_output(result.sparkSession, output, result)
 
 
 def run_append(result: DataFrame, checkpoint: str, output: str) -> DataFrame:
-    """Run a streaming query to the end of the available input, appending each new
-    row once to the Parquet table at ``output``."""
-    spark = result.sparkSession
-    query = (result.writeStream.outputMode("append").format("parquet")
-             .option("path", output).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return _read_output(spark, output, result)
+    """Run an appending streaming query to the end of the available input and
+    return every row emitted so far."""
+    start_append(result, checkpoint, output).awaitTermination()
+    return _read_output(result.sparkSession, output, result)
 
 
 def _read_output(spark: SparkSession, output: str, result: DataFrame) -> DataFrame:

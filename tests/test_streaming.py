@@ -67,3 +67,22 @@ def test_late_deliveries_emit_each_row_once(spark, tmp_path):
     again = running.late_deliveries_stream(spark, src).collect()
     assert sorted(r.review_id for r in first) == ["r2", "r3", "r4"]
     assert sorted(map(tuple, again)) == sorted(map(tuple, first))
+
+
+def test_continuous_query_with_processing_time_trigger(spark, sf0001, tmp_path):
+    from marketlens.operators import views as v
+    from marketlens.sources.tables import load_tables
+    static = load_tables(spark, sf0001)
+    located = v.orders_located(static.orders, static.shoppers, static.states)
+    pays = running.stream_table(spark, sf0001, "payments")
+    result = running.ind.payment_usage(v.order_payments(pays, located))
+    output = str(tmp_path / "out")
+    query = running.start_snapshot(result, str(tmp_path / "ckpt"), output,
+                                   trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_close(spark.read.parquet(output).collect(),
+                      payments.payment_usage(spark, sf0001).collect())
+    assert result.isStreaming
