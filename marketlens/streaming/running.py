@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlens.functions import ratio
 from marketlens.operators import indicators as ind
 from marketlens.operators import views as v
 from marketlens.session import shared_path, source_tag
@@ -135,9 +136,12 @@ def order_value_by_state_running(lines: DataFrame, orders: DataFrame, located: D
                                F.lit(0.0).alias("freight"), F.lit(1).alias("orders"))
     placed = line_rows.unionByName(order_rows).join(located.select("order_id", "state"),
                                                     "order_id")
+    # The two deduplicated streams read the same files through two sources; until
+    # both have caught up a state may count lines before its orders, so the ratio
+    # is null-safe rather than an error.
     return placed.groupBy("state").agg(
-        (F.sum("price") / F.sum("orders")).alias("avg_goods"),
-        (F.sum("freight") / F.sum("orders")).alias("avg_freight"))
+        ratio(F.sum("price"), F.sum("orders")).alias("avg_goods"),
+        ratio(F.sum("freight"), F.sum("orders")).alias("avg_freight"))
 
 
 def orders_by_state_stream(spark: SparkSession, source_dir: str, fmt: str = "parquet",
