@@ -1,0 +1 @@
+"""Running indicators over fact tables that arrive as a stream of files."""
