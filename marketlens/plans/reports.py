@@ -3,7 +3,7 @@
 Each job writes every report to its own folder ``<output_dir>/<report>/``, replacing
 the previous one, and returns one row per report with the number of data rows
 written.  Views that feed several reports are first written as Parquet tables
-under ``<output_dir>/tables/`` and read back, so each is computed once per job and
+under ``<output_dir>/tables/<job>/`` and read back, so each is computed once per job and
 later stages start from stored data instead of a long lineage.
 
 ``output_dir`` defaults to a folder per source under the shared checkpoint folder
