@@ -242,3 +242,28 @@ def repeat_buyers_by_state(located: DataFrame, shoppers: DataFrame) -> DataFrame
             .agg(F.count(F.lit(1)).alias("buyer_count"),
                  F.count_if(F.col("orders") >= 2).alias("repeat_buyer_count"))
             .withColumn("repeat_share", ratio("repeat_buyer_count", "buyer_count")))
+
+
+def late_delivery_share_by_state(located: DataFrame) -> DataFrame:
+    """Per customer state, delivered orders with both a delivery and an estimated
+    date, how many arrived strictly after the estimate, and their share."""
+    dated = located.where((F.col("order_status") == F.lit("delivered"))
+                          & F.col("delivered_at").isNotNull()
+                          & F.col("estimated_at").isNotNull())
+    return (dated.groupBy("state")
+            .agg(F.count("order_id").alias("delivered_count"),
+                 F.count_if(F.col("delivered_at") > F.col("estimated_at")).alias("late_count"))
+            .withColumn("late_share", ratio("late_count", "delivered_count")))
+
+
+def seller_dispatch_days_by_state(timed_lines: DataFrame, located: DataFrame,
+                                  sellers: DataFrame) -> DataFrame:
+    """Mean days from an order's purchase to each line's shipping limit, per seller
+    state, over lines of located orders sold by registered sellers."""
+    days = days_between("purchased_at", "shipping_limit_at")
+    return (timed_lines.select("order_id", "seller_id", "shipping_limit_at")
+            .join(located.select("order_id", "purchased_at"), "order_id")
+            .join(sellers.select("seller_id", "state"), "seller_id")
+            .where(days.isNotNull())
+            .groupBy("state").agg(F.count(F.lit(1)).alias("line_count"),
+                                  F.avg(days).alias("avg_dispatch_days")))

@@ -27,6 +27,40 @@ def delivery_days_quantiles_by_state(spark: SparkSession, source_dir: str,
                             "delivery_days", ("median_delivery_days", "p90_delivery_days"))
 
 
+def late_delivery_share_by_state(spark: SparkSession, source_dir: str,
+                                 fmt: str = "parquet") -> DataFrame:
+    """Share of dated delivered orders that arrived after the estimate, per state."""
+    return ind.late_delivery_share_by_state(Prepared.of(spark, source_dir, fmt).orders_located)
+
+
+def seller_dispatch_days_by_state(spark: SparkSession, source_dir: str,
+                                  fmt: str = "parquet") -> DataFrame:
+    """Mean days from purchase to the line's shipping limit, per seller state."""
+    p = Prepared.of(spark, source_dir, fmt)
+    timed = p.src.with_columns("order_lines", ("shipping_limit_at",))
+    return ind.seller_dispatch_days_by_state(timed, p.orders_located, p.sellers_located)
+
+
+LATE_DELIVERY_SHARE_BY_STATE_SQL = PREPARED_VIEWS_SQL + """
+SELECT state, count(order_id) AS delivered_count,
+       count(*) FILTER (WHERE delivered_at > estimated_at) AS late_count,
+       CAST(count(*) FILTER (WHERE delivered_at > estimated_at) AS DOUBLE) / count(order_id)
+           AS late_share
+FROM orders_located
+WHERE order_status = 'delivered' AND delivered_at IS NOT NULL AND estimated_at IS NOT NULL
+GROUP BY state"""
+
+SELLER_DISPATCH_DAYS_BY_STATE_SQL = PREPARED_VIEWS_SQL + """
+SELECT sl.state, count(*) AS line_count,
+       avg(CAST(epoch_us(l.shipping_limit_at) - epoch_us(ol.purchased_at) AS DOUBLE)
+           / 86400000000) AS avg_dispatch_days
+FROM (SELECT DISTINCT order_id, line_no, product_id, seller_id, price, freight,
+             shipping_limit_at FROM order_lines) l
+JOIN orders_located ol ON l.order_id = ol.order_id
+JOIN sellers_located sl ON l.seller_id = sl.seller_id
+WHERE l.shipping_limit_at IS NOT NULL
+GROUP BY sl.state"""
+
 LEAD_TIMES_BY_STATE_SQL = PREPARED_VIEWS_SQL + """
 SELECT state, avg(delivery_days) AS avg_delivery_days, avg(logistics_days) AS avg_logistics_days
 FROM order_lead_times GROUP BY state"""
