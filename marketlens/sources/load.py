@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.sources.reports import observed_rows, path_exists
+from marketlens.sources.reports import path_exists
 from marketlens.sources.schemas import KEEP_REPEATS, TABLE_NAMES
 from marketlens.sources.tables import read_table
 
@@ -40,22 +40,30 @@ def load_sources(spark: SparkSession, source_dir: str, output_dir: str,
     source under ``output_dir``.
 
     All ten tables must exist; a missing one fails the job before anything is
-    written.  Returns one row per table: rows read and rows written, both observed
-    during the single write pass of that table.
+    written.  Returns one row per table: rows read and rows written, both counted
+    in the single pass that writes the table.
     """
     validate_sources(spark, source_dir, fmt)
     results = []
     for name in TABLE_NAMES:
-        read_count, written_count = Observation(), Observation()
-        rows = read_table(spark, source_dir, name, fmt).observe(
-            read_count, F.count(F.lit(1)).alias("rows"))
-        if name not in KEEP_REPEATS:
-            rows = rows.distinct()
-        rows = rows.observe(written_count, F.count(F.lit(1)).alias("rows"))
+        rows = read_table(spark, source_dir, name, fmt)
+        if name in KEEP_REPEATS:
+            rows = rows.withColumn("_copies", F.lit(1))
+        else:
+            # Exact repeats collapse in one aggregation that also counts them.
+            rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        # Observed in the writing stage: its task results count exactly once, even
+        # when an executor is lost and earlier stages run again.
+        counts = Observation()
+        rows = rows.observe(counts, F.count(F.lit(1)).alias("written"),
+                            F.sum("_copies").alias("read")).drop("_copies")
         target = typed_table_path(output_dir, name)
         rows.write.mode("overwrite").parquet(target)
-        written = observed_rows(written_count, lambda: spark.read.parquet(target).count())
-        read = observed_rows(read_count,
-                             lambda: read_table(spark, source_dir, name, fmt).count())
+        try:
+            metrics = counts.get
+            read, written = int(metrics["read"] or 0), int(metrics["written"])
+        except Exception:  # no task ran (empty input), so no metrics arrived
+            written = spark.read.parquet(target).count()
+            read = read_table(spark, source_dir, name, fmt).count()
         results.append((name, read, written))
     return spark.createDataFrame(results, LOAD_RESULT_SCHEMA)
