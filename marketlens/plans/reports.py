@@ -227,6 +227,23 @@ def scorecard_reports(spark: SparkSession, source_dir: str, output_dir: str | No
     return run.result()
 
 
+def state_scorecard_report(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                           fmt: str = "parquet") -> DataFrame:
+    """Write the state scorecard, computed from the source tables, as one CSV report
+    (``<output_dir>/state_scorecard_from_sources/``); one row with its row count.
+    ``read_report`` reads it back with its declared types."""
+    from marketlens.plans.scorecards import state_scorecard_of
+
+    run = ReportRun(spark, output_dir or default_output_dir(spark, source_dir),
+                    "state_scorecard_report")
+    run.write(STATE_SCORECARD_FROM_SOURCES,
+              state_scorecard_of(Prepared.of(spark, source_dir, fmt)).orderBy("state"))
+    return run.result()
+
+
+STATE_SCORECARD_FROM_SOURCES = "state_scorecard_from_sources"
+
+
 ALL_VIEWS = ("orders_located", "sellers_located", "items_located", "items_categorized",
              "items_with_sellers", "order_totals", "order_reviews", "order_payments",
              "order_lead_times", "late_deliveries")

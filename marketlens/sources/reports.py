@@ -78,6 +78,11 @@ REPORT_SCHEMAS: dict[str, str] = {
                                        "days_late double, score double, "
                                        "predicted_score double, id bigint",
     "score_from_lateness_metrics": "r2 double, rmse double",
+    "state_scorecard_from_sources": "state string, order_count bigint, avg_goods double, "
+                                    "avg_freight double, avg_score double, "
+                                    "seller_count bigint, avg_card_installments double, "
+                                    "avg_card_amount double, avg_delivery_days double, "
+                                    "avg_logistics_days double, sellers_per_order double",
     "state_scorecard": "state string, order_count bigint, avg_goods double, "
                        "avg_freight double, avg_score double, seller_count bigint, "
                        "avg_card_installments double, avg_card_amount double, "

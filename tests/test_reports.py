@@ -84,3 +84,11 @@ def test_run_all_reports_writes_33_reports(spark, sf0001, scratch):
     assert again == first
     assert rows_close(read_report(spark, f"{out}/state_scorecard").collect(),
                       scorecards.state_scorecard(spark, sf0001).collect())
+
+
+def test_state_scorecard_report_reads_back_typed(spark, sf0001, scratch):
+    rows = reports.state_scorecard_report(spark, sf0001, scratch).collect()
+    assert [r.report for r in rows] == [reports.STATE_SCORECARD_FROM_SOURCES]
+    back = read_report(spark, f"{scratch}/{reports.STATE_SCORECARD_FROM_SOURCES}")
+    assert back.count() == rows[0].row_count
+    assert rows_close(back.collect(), scorecards.state_scorecard(spark, sf0001).collect())
