@@ -28,14 +28,21 @@ def above_mean(df: DataFrame, measure: str) -> DataFrame:
 
 # -- orders and sellers by place ---------------------------------------------------------
 
+def orders_by(located: DataFrame, key: str | list[str]) -> DataFrame:
+    """Located orders of every status per ``key``: ``"state"``, ``"city"`` (raw text,
+    namesakes of different states merge) or ``["state", "city"]`` (one row per place)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return located.groupBy(*keys).agg(F.count("order_id").alias("order_count"))
+
+
 def orders_by_state(located: DataFrame) -> DataFrame:
     """Located orders of every status per customer state."""
-    return located.groupBy("state").agg(F.count("order_id").alias("order_count"))
+    return orders_by(located, "state")
 
 
 def orders_by_city(located: DataFrame) -> DataFrame:
     """Located orders per raw city text; namesakes in different states merge."""
-    return located.groupBy("city").agg(F.count("order_id").alias("order_count"))
+    return orders_by(located, "city")
 
 
 def cities_above_mean(city_counts: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ indicator reports instead (see ``marketlens.plans.reports``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.operators import indicators as ind
 from marketlens.operators import scorecards as sc
@@ -40,7 +39,7 @@ def city_scorecard_of(p: Prepared) -> DataFrame:
 def city_scorecard_by_state_of(p: Prepared) -> DataFrame:
     """The (state, city) scorecard of prepared views."""
     keys = ["state", "city"]
-    places = p.orders_located.groupBy(*keys).agg(F.count("order_id").alias("order_count"))
+    places = ind.orders_by(p.orders_located, keys)
     return sc.city_scorecard_by_state(
         ind.above_mean(places, "order_count"),
         ind.order_value_by(p.order_totals, keys),
