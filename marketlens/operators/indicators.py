@@ -195,6 +195,28 @@ def card_payments_by_state(payments: DataFrame, payment_type: str = CARD) -> Dat
                  F.avg("amount").alias("avg_card_amount")))
 
 
+# Levels of ``payment_indicators``: the value of ``grouping_id()`` over (state, type).
+ALL_PAYMENTS, BY_STATE, BY_TYPE, BY_STATE_AND_TYPE = 3, 1, 2, 0
+
+
+def payment_indicators(payments: DataFrame, payment_type: str = CARD) -> DataFrame:
+    """Every payment indicator in one pass: a grouping-sets aggregation over all
+    payments, per type, per (state, type) and per state, with the level in
+    ``_level`` (see ``BY_TYPE`` and friends).  Each level carries the use count and
+    mean installments, and the state level the count, mean installments and mean
+    amount of ``payment_type`` payments.  The result has one row per group, so the
+    reports cut from it never scan the payments again."""
+    card = F.col("payment_type") == F.lit(payment_type)
+    return (payments.groupingSets([[], ["payment_type"], ["state", "payment_type"], ["state"]],
+                                  "state", "payment_type")
+            .agg(F.grouping_id().alias("_level"),
+                 F.count(F.lit(1)).alias("use_count"),
+                 F.avg("installments").alias("avg_installments"),
+                 F.count_if(card).alias("card_count"),
+                 F.avg(F.when(card, F.col("installments"))).alias("avg_card_installments"),
+                 F.avg(F.when(card, F.col("amount"))).alias("avg_card_amount")))
+
+
 # -- delivery ------------------------------------------------------------------------------
 
 def lead_times_by_state(lead_times: DataFrame) -> DataFrame:

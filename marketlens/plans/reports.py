@@ -22,7 +22,7 @@ from marketlens.operators import scorecards as sc
 from marketlens.operators import regression as reg
 from marketlens.plans import regression, segmentation
 from marketlens.plans.common import Prepared
-from marketlens.session import shared_path, source_tag
+from marketlens.session import checkpoint_root, shared_path, source_tag
 from marketlens.sources.load import load_sources as load_source_tables
 from marketlens.sources.reports import read_report, write_report
 from marketlens.sources.tables import Sources
@@ -122,14 +122,24 @@ def write_review_reports(run: ReportRun, p: Prepared) -> None:
 
 
 def write_payment_reports(run: ReportRun, p: Prepared) -> None:
-    pays = p.order_payments
-    run.write("payment_usage", ind.payment_usage(pays)
+    # One scan of the payments for all six reports: a grouping-sets aggregation,
+    # stored (one row per group), then cut into the reports.
+    checkpoint_root(run.spark)
+    levels = ind.payment_indicators(p.order_payments).checkpoint(eager=True)
+
+    def level(n: int) -> DataFrame:
+        return levels.where(F.col("_level") == F.lit(n))
+
+    by_type = level(ind.BY_TYPE)
+    run.write("payment_usage", by_type.select("payment_type", "use_count")
               .orderBy(F.desc("use_count"), F.desc("payment_type")))
-    run.write("payment_usage_by_state", ind.payment_usage_by_state(pays)
-              .orderBy("state", "payment_type"))
-    run.write("installments_overall", ind.installments_overall(pays))
-    run.write("installments_by_type", ind.installments_by(pays, "payment_type"))
-    card = ind.card_payments_by_state(pays)
+    run.write("payment_usage_by_state", level(ind.BY_STATE_AND_TYPE)
+              .select("state", "payment_type", "use_count").orderBy("state", "payment_type"))
+    # A global aggregate keeps the one-row report even when there is no payment.
+    run.write("installments_overall", level(ind.ALL_PAYMENTS)
+              .agg(F.max("avg_installments").alias("avg_installments")))
+    run.write("installments_by_type", by_type.select("payment_type", "avg_installments"))
+    card = level(ind.BY_STATE).where(F.col("card_count") > 0)
     run.write("card_installments_by_state", card.select("state", "avg_card_installments"))
     run.write("card_amount_by_state", card.select("state", "avg_card_amount"))
 

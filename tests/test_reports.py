@@ -92,3 +92,15 @@ def test_state_scorecard_report_reads_back_typed(spark, sf0001, scratch):
     back = read_report(spark, f"{scratch}/{reports.STATE_SCORECARD_FROM_SOURCES}")
     assert back.count() == rows[0].row_count
     assert rows_close(back.collect(), scorecards.state_scorecard(spark, sf0001).collect())
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_payment_reports_equal_their_queries(spark, request, folder, scratch):
+    from marketlens.plans import payments
+    source = request.getfixturevalue(folder)
+    counts = {r.report: r.row_count for r in reports.payment_reports(spark, source, scratch)
+              .collect()}
+    for name in reports.PAYMENT_REPORTS:
+        saved = read_report(spark, f"{scratch}/{name}").collect()
+        assert counts[name] == len(saved)
+        assert rows_close(saved, getattr(payments, name)(spark, source).collect()), name
