@@ -195,6 +195,20 @@ def card_payments_by_state(payments: DataFrame, payment_type: str = CARD) -> Dat
                  F.avg("amount").alias("avg_card_amount")))
 
 
+def by_levels(df: DataFrame, keys: list[str], sets: list[list[str]], *aggs) -> DataFrame:
+    """``aggs`` for each grouping set of ``keys`` in one aggregation (one scan of
+    ``df``), with the set's ``grouping_id`` in ``_level`` (see ``level_of``)."""
+    return df.groupingSets([list(g) for g in sets], *keys).agg(
+        F.grouping_id().alias("_level"), *aggs)
+
+
+def level_of(keys: list[str], grouped_by: list[str]) -> int:
+    """The ``grouping_id`` of grouping ``keys`` by ``grouped_by``: one bit per key,
+    set when the key is rolled up."""
+    n = len(keys)
+    return sum(1 << (n - 1 - i) for i, k in enumerate(keys) if k not in grouped_by)
+
+
 # Levels of ``payment_indicators``: the value of ``grouping_id()`` over (state, type).
 ALL_PAYMENTS, BY_STATE, BY_TYPE, BY_STATE_AND_TYPE = 3, 1, 2, 0
 

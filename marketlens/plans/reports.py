@@ -89,16 +89,40 @@ class ReportRun:
 
 # -- report groups on prepared views ----------------------------------------------------------
 
+PLACE_KEYS = ["state", "city"]
+
+
+def _levels(df: DataFrame, aggs: list) -> DataFrame:
+    """``aggs`` overall, per state and per raw city in one pass, stored (one row per
+    group) so that the reports cut from it do not scan ``df`` again."""
+    checkpoint_root(df.sparkSession)
+    return ind.by_levels(df, PLACE_KEYS, [[], ["state"], ["city"]], *aggs).checkpoint(eager=True)
+
+
+def _level(levels: DataFrame, grouped_by: list[str]) -> DataFrame:
+    return levels.where(F.col("_level") == F.lit(ind.level_of(PLACE_KEYS, grouped_by)))
+
+
+def _overall(levels: DataFrame, cols: list[str]) -> DataFrame:
+    """The overall row; a global aggregate keeps one row even for empty input."""
+    return _level(levels, []).agg(*[F.max(c).alias(c) for c in cols])
+
+
 def write_geography_reports(run: ReportRun, p: Prepared) -> None:
     located, totals = p.orders_located, p.order_totals
     run.write("cities_above_mean", ind.cities_above_mean(ind.orders_by_city(located))
               .orderBy(F.desc("order_count"), "city"))
     run.write("orders_by_state", ind.orders_by_state(located)
               .orderBy(F.desc("order_count"), "state"))
-    run.write("order_value_overall", ind.order_value_overall(totals))
-    run.write("order_value_by_city", ind.order_value_by(totals, "city")
+    # The three order-value reports from one aggregation of the order totals.
+    value = _levels(totals, [F.avg("goods_total").alias("avg_goods"),
+                             F.avg("freight_total").alias("avg_freight")])
+    run.write("order_value_overall", _overall(value, ["avg_goods", "avg_freight"]))
+    run.write("order_value_by_city", _level(value, ["city"])
+              .select("city", "avg_goods", "avg_freight")
               .orderBy(F.desc("avg_goods"), "city"))
-    run.write("order_value_by_state", ind.order_value_by(totals, "state")
+    run.write("order_value_by_state", _level(value, ["state"])
+              .select("state", "avg_goods", "avg_freight")
               .orderBy(F.desc("avg_goods"), "state"))
     run.write("sellers_by_city", ind.sellers_by_city(p.sellers_located)
               .orderBy(F.desc("seller_count"), "state", "city"))
@@ -114,9 +138,11 @@ def write_category_reports(run: ReportRun, p: Prepared) -> None:
 
 
 def write_review_reports(run: ReportRun, p: Prepared) -> None:
-    run.write("review_score_overall", ind.review_score_overall(p.order_reviews))
-    run.write("review_score_by_state", ind.review_score_by(p.order_reviews, "state"))
-    run.write("review_score_by_city", ind.review_score_by(p.order_reviews, "city"))
+    # Overall, per state and per city from one aggregation of the reviews.
+    scores = _levels(p.order_reviews, [F.avg("score").alias("avg_score")])
+    run.write("review_score_overall", _overall(scores, ["avg_score"]))
+    run.write("review_score_by_state", _level(scores, ["state"]).select("state", "avg_score"))
+    run.write("review_score_by_city", _level(scores, ["city"]).select("city", "avg_score"))
     run.write("review_score_by_category",
               ind.review_score_by_category(p.items_categorized, p.src.reviews))
 

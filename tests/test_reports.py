@@ -104,3 +104,17 @@ def test_payment_reports_equal_their_queries(spark, request, folder, scratch):
         saved = read_report(spark, f"{scratch}/{name}").collect()
         assert counts[name] == len(saved)
         assert rows_close(saved, getattr(payments, name)(spark, source).collect()), name
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_value_and_review_reports_equal_their_queries(spark, request, folder, scratch):
+    from marketlens.plans import geography
+    from marketlens.plans import reviews as review_queries
+    source = request.getfixturevalue(folder)
+    reports.geography_reports(spark, source, scratch)
+    reports.review_reports(spark, source, scratch)
+    for module, names in ((geography, reports.GEOGRAPHY_REPORTS),
+                          (review_queries, reports.REVIEW_REPORTS)):
+        for name in names:
+            saved = read_report(spark, f"{scratch}/{name}").collect()
+            assert rows_close(saved, getattr(module, name)(spark, source).collect()), name
