@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import pieces, quality, secrets, sharding, simhash, urls, warc
+from marketlens.llm import (decontamination, lines, pieces, quality, secrets, sharding, simhash,
+                            substrings, urls, warc)
 from marketlens.session import shared_path
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -26,6 +27,11 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def default_model_file() -> str:
+    """The piece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE)
+
+
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes all pages to WARC archives, reads them back and lists the records."""
     pages = table(spark, source_dir, "pages")
@@ -47,7 +53,7 @@ def document_pieces(spark: SparkSession, source_dir: str, model_file: str | None
 
     ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR.
     """
-    model = pieces.PieceModel.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE))
+    model = pieces.PieceModel.load(model_file or default_model_file())
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
     decoded = pieces.decode_texts(pieces.encode_texts(docs, model), model)
     return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
@@ -89,3 +95,21 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"), F.col("_shard").alias("shard"), F.col("_slot").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents without later copies of runs of two lines or more."""
+    return lines.drop_repeated_lines(table(spark, source_dir, "documents"), removed_col="n_removed"
+                                     ).select("doc_id", "text", "n_removed")
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and the alignment score."""
+    return decontamination.find_leaks(table(spark, source_dir, "documents"),
+                                      table(spark, source_dir, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Removes every sequence of 35 words that occurs more than once from all documents."""
+    found = substrings.remove_repeats(table(spark, source_dir, "documents"), window=35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

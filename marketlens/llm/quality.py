@@ -6,12 +6,13 @@ and need neither a shuffle nor a second pass.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.columns import let
+
 SPACES = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "[^#*$%&|<>]+"
 REPEAT_WINDOW = 8
@@ -42,11 +43,6 @@ THRESHOLDS = [
 ]
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _covered(places: Column, width: int) -> Column:
     """Number of words in windows of ``width`` at the given ascending places."""
     return F.aggregate(
@@ -63,14 +59,14 @@ def _repeat_words(words: Column) -> Column:
     def repeated(windows: Column) -> Column:
         ordered = F.array_sort(F.transform(
             windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        return _let(ordered, lambda s: _covered(F.array_sort(F.transform(F.filter(
+        return let(ordered, lambda s: _covered(F.array_sort(F.transform(F.filter(
             F.transform(s, lambda e, i: F.when(
                 (F.get(s, i - 1)["h"] == e["h"]) | (F.get(s, i + 1)["h"] == e["h"]), e["i"])),
             lambda p: p.isNotNull()), lambda p: p)), n))
 
     windows = F.transform(F.sequence(F.lit(1), F.size(words) - (n - 1)),
                           lambda i: F.xxhash64(F.slice(words, i, n)))
-    return F.when(F.size(words) < n, F.lit(0).cast("long")).otherwise(_let(
+    return F.when(F.size(words) < n, F.lit(0).cast("long")).otherwise(let(
         windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w),
                                   F.lit(0).cast("long")).otherwise(repeated(w))))
 
@@ -80,13 +76,13 @@ def text_figures(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]"))
     count = lambda column, name: column.cast("long").alias(name)
-    return _let(F.array_remove(F.split(text, SPACES), ""), lambda words: F.struct(
+    return let(F.array_remove(F.split(text, SPACES), ""), lambda words: F.struct(
         count(F.size(words), "n_words"),
         count(F.length(F.regexp_replace(text, SPACES, "")), "word_chars"),
         count(F.length(F.regexp_replace(text, SYMBOLS, "")), "n_symbols"),
         count(F.length(F.regexp_replace(text, "[^!?]+", "")), "n_marks"),
         count(F.size(F.filter(words, lambda w: w.isin(STOP_WORDS))), "n_stop_words"),
-        _let(lines, lambda x: F.struct(
+        let(lines, lambda x: F.struct(
             count(F.size(x), "all"), count(F.size(F.array_distinct(x)), "distinct"))).alias("lines"),
         count(_repeat_words(words), "n_repeat_words")))
 
@@ -126,4 +122,4 @@ def apply_rules(docs: DataFrame, thresholds: list[Threshold] | None = None,
             base.alias("base_failed"), failed.alias("failed_rules"),
             (~base & (F.size(failed) == 0)).alias("kept"))
 
-    return docs.withColumn(out, _let(text_figures(docs[text_col]), verdict))
+    return docs.withColumn(out, let(text_figures(docs[text_col]), verdict))

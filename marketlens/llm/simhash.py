@@ -91,6 +91,17 @@ def close_pairs(prints: DataFrame, max_bits: int = 4, segments: int = SEGMENTS)
                       ).select("u", "v")
 
 
+def _grouped(rows: DataFrame, id_col: str, max_bits: int) -> DataFrame:
+    """``rows`` with ``root``, the smallest fingerprint reachable from each one's own, and
+    ``component_id``, the smallest id that has one of those fingerprints."""
+    distinct = written(rows.groupBy("fingerprint").agg(F.min(id_col).alias("least")), "distinct")
+    links = components(close_pairs(distinct.select("fingerprint"), max_bits))
+    rooted = distinct.join(links, distinct["fingerprint"] == links["node"], "left").select(
+        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+    least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    return rows.join(rooted.join(least, "root").drop("least"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """(id, fingerprint, component_id) per document.
@@ -101,10 +112,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col
     are ignored for the smallest id; a component without other ids has a null one.
     """
     rows = written(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
-    distinct = written(rows.groupBy("fingerprint").agg(F.min(id_col).alias("least")), "distinct")
-    links = components(close_pairs(distinct.select("fingerprint"), max_bits))
-    rooted = distinct.join(links, distinct["fingerprint"] == links["node"], "left").select(
-        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = rooted.join(least, "root").select("fingerprint", "component_id")
-    return rows.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
+    return _grouped(rows, id_col, max_bits).select(id_col, "fingerprint", "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id",
+                     text_col: str = "text") -> DataFrame:
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    A row without an id stays only if its whole group has none.  Of rows that share the
+    smallest id, one stays.
+    """
+    keyed = docs.withColumn("_text_hash", F.xxhash64(F.coalesce(docs[text_col], F.lit(""))))
+    # The fingerprint follows from the text, so id and text hash name a row.
+    ids = keyed.select(F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"),
+                                F.col("_text_hash").alias("hash")).alias("key"), text_col)
+    rows = written(fingerprints(ids, shingle, "key", text_col), "fingerprints")
+    chosen = _grouped(rows, "key", max_bits).select(
+        F.col("component_id.id").alias("_id"), F.col("component_id.hash").alias("_hash")).distinct()
+    return (keyed.join(chosen, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")),
+                       "left_semi")
+            .dropDuplicates([id_col, "_text_hash"]).drop("_text_hash"))

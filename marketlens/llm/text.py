@@ -37,7 +37,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of values[start:end] for each pair, whatever its place."""
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _scale("up", len(values)), out=total[1:])
@@ -73,13 +73,13 @@ class Words:
 
 def byte_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of the byte strings data[start:end]."""
-    return _runs(_LETTER[data], starts, ends)
+    return run_hashes(_LETTER[data], starts, ends)
 
 
 def sequence_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all runs of ``size`` consecutive values, one per start."""
     starts = np.arange(max(0, len(words) - size + 1))
-    return _runs(words, starts, starts + size)
+    return run_hashes(words, starts, starts + size)
 
 
 def text_chunks(column: pa.Array) -> Iterator[tuple[int, list[bytes | None]]]:
