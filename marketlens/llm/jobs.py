@@ -89,10 +89,10 @@ def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Eight shards of nearly equal bytes."""
-    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    docs = table(spark, source_dir, "documents").select(
+        "doc_id", "text", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
     return sharding.shard_rows(docs, 8).select(
-        "doc_id", F.col("_size").alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        "doc_id", F.col("_size").alias("size"), "text_crc32",
         F.lit("bytes").alias("law"), F.col("_shard").alias("shard"), F.col("_slot").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))
 
