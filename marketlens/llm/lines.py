@@ -50,6 +50,8 @@ def _named(suffixes: DataFrame, *key: str) -> DataFrame:
     """(place, left, name) of the suffixes whose ``key`` occurs twice or more."""
     names = (suffixes.groupBy(*key).agg(F.min("place").alias("name"), F.count("*").alias("n"))
              .where("n > 1").drop("n"))
+    # As a table of its own, so that the join can split a line that fills many rows.
+    names = written(names, "repeated")
     return suffixes.join(names, list(key)).select("place", "left", "name")
 
 
