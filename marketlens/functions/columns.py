@@ -7,7 +7,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 86_400 * 1_000_000
+SECONDS_PER_DAY = 86_400.0
+
+
+def _time_of_day(time: Column) -> Column:
+    """Seconds since midnight, with their fraction."""
+    return (F.hour(time) * 3600 + F.minute(time) * 60
+            + F.extract(F.lit("SECOND"), time).cast("double"))
 
 
 def days_between(start: str | Column, end: str | Column) -> Column:
@@ -18,7 +24,8 @@ def days_between(start: str | Column, end: str | Column) -> Column:
     """
     start = F.col(start) if isinstance(start, str) else start
     end = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(float(MICROS_PER_DAY))
+    return F.date_diff(end, start) + (
+        _time_of_day(end) - _time_of_day(start)) / F.lit(SECONDS_PER_DAY)
 
 
 def ratio(numerator: str | Column, denominator: str | Column) -> Column:

@@ -156,12 +156,12 @@ def review_score_by_category(categorised: DataFrame, reviews: DataFrame) -> Data
     row to one row.  A busy order cannot blow up into a quadratic group.
     """
     lines = categorised.groupBy("order_id", "category").agg(F.count(F.lit(1)).alias("lines"))
-    scores = reviews.groupBy("order_id").agg(F.count(F.lit(1)).alias("reviews"),
+    scores = reviews.groupBy("order_id").agg(F.count("score").alias("reviews"),
                                              F.sum("score").alias("score_sum"))
     pairs = lines.join(scores, "order_id")
     return pairs.groupBy("category").agg(
-        (F.sum(F.col("lines") * F.col("score_sum"))
-         / F.sum(F.col("lines") * F.col("reviews"))).alias("avg_score"))
+        ratio(F.sum(F.col("lines") * F.col("score_sum")),
+              F.sum(F.col("lines") * F.col("reviews"))).alias("avg_score"))
 
 
 # -- payments ------------------------------------------------------------------------------
@@ -310,3 +310,16 @@ def seller_dispatch_days_by_state(timed_lines: DataFrame, located: DataFrame,
             .where(days.isNotNull())
             .groupBy("state").agg(F.count(F.lit(1)).alias("line_count"),
                                   F.avg(days).alias("avg_dispatch_days")))
+
+
+def freight_share_by_category(categorised: DataFrame) -> DataFrame:
+    """Total freight over total goods value of each category's lines; null without value."""
+    return categorised.groupBy("category").agg(
+        F.count(F.lit(1)).alias("item_count"),
+        ratio(F.sum("freight"), F.sum("price")).alias("freight_share"))
+
+
+def review_score_by_late_days(late: DataFrame) -> DataFrame:
+    """Number and mean score of reviews per whole number of days late, begun days not counted."""
+    return late.groupBy(F.floor("days_late").alias("late_days")).agg(
+        F.count("score").alias("review_count"), F.avg("score").alias("avg_score"))

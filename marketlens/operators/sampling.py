@@ -72,8 +72,7 @@ def draw_samples(df: DataFrame, n: int, key: list[str] | tuple[str, ...],
     for i, (r, t) in enumerate(zip(ranks, chosen)):
         pool = candidates.where(F.col(r) < F.lit(t))
         if disjoint and i == 1:
-            # The first sample has at most n rows: a bounded side to broadcast.
-            pool = pool.join(F.broadcast(samples[0].select(*key)), key, "left_anti")
+            pool = pool.join(samples[0].select(*key), key, "left_anti")
         pick = (pool.orderBy(r, *key).limit(n)
                 .withColumnRenamed(r, "_rank").drop(*[x for x in ranks if x != r]))
         samples.append(pick)

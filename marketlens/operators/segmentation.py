@@ -63,17 +63,19 @@ def assemble_features(df: DataFrame, cols: tuple[str, ...] | list[str],
 
 
 def cluster(df: DataFrame, key: str, features: tuple[str, ...] | list[str], k: int,
-            seed: int = 1, partitions: int = 8, max_iter: int = 500) -> DataFrame:
+            seed: int = 1, partitions: int | None = None, max_iter: int = 500) -> DataFrame:
     """k-means on ``features`` (already scaled), adding an int ``cluster`` label.
 
-    The input is hash-partitioned on ``key`` into a fixed number of partitions and
+    The input is hash-partitioned on ``key`` into ``partitions`` (the session's number of
+    shuffle partitions unless given) and
     sorted within them (a checkpoint keeps that layout), so the seeded
     initialisation sees the same layout on every run.  Labels are renumbered from
     0 in the order of each cluster's smallest key, so they do not depend on the
     order centres were found in; empty clusters get no label, so there are at most
     ``k`` labels and fewer when there are fewer distinct points.  An empty input
-    gives an empty result.
+    gives an empty result.  Fails if centres still move after ``max_iter`` iterations.
     """
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(df.sparkSession)
     # One row per key, fitted over several passes, then labelled and numbered:
     # checkpointing it once keeps the upstream plan from running for each pass.
@@ -84,6 +86,8 @@ def cluster(df: DataFrame, key: str, features: tuple[str, ...] | list[str], k: i
         return vectors.drop("_features").withColumn("cluster", F.lit(None).cast("int"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features",
                    predictionCol="_centre").fit(vectors)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means did not converge in {max_iter} iterations")
     labelled = model.transform(vectors).drop("_features")
     # One row per non-empty cluster - at most k rows, so broadcasting it is bounded -
     # numbered by its first key.

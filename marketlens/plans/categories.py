@@ -16,6 +16,12 @@ def category_sales(spark: SparkSession, source_dir: str, fmt: str = "parquet") -
             .orderBy(F.desc("item_count"), "category"))
 
 
+def freight_share_by_category(spark: SparkSession, source_dir: str,
+                              fmt: str = "parquet") -> DataFrame:
+    """Freight as a share of goods value per English category."""
+    return ind.freight_share_by_category(Prepared.of(spark, source_dir, fmt).items_categorized)
+
+
 def category_sellers(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     """Exact distinct sellers per English category."""
     return ind.category_sellers(Prepared.of(spark, source_dir, fmt).items_with_sellers)

@@ -20,6 +20,12 @@ def late_deliveries(spark: SparkSession, source_dir: str, fmt: str = "parquet")
     return Prepared.of(spark, source_dir, fmt).late_deliveries
 
 
+def review_score_by_late_days(spark: SparkSession, source_dir: str,
+                              fmt: str = "parquet") -> DataFrame:
+    """Mean review score of late deliveries per whole number of days late."""
+    return ind.review_score_by_late_days(Prepared.of(spark, source_dir, fmt).late_deliveries)
+
+
 def delivery_days_quantiles_by_state(spark: SparkSession, source_dir: str,
                                      fmt: str = "parquet") -> DataFrame:
     """Approximate median and 90th percentile of delivery days per customer state."""

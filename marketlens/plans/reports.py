@@ -252,6 +252,19 @@ def regression_reports(spark: SparkSession, source_dir: str, output_dir: str | N
                 write_regression_reports)
 
 
+def detail_reports(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                   fmt: str = "parquet") -> DataFrame:
+    """Finer cuts beside the standard reports: installments by state, categories above the
+    mean, categories in six clusters, and the city scorecard with one row per place."""
+    from marketlens.plans import categories, payments, scorecards
+
+    run = ReportRun(spark, output_dir or default_output_dir(spark, source_dir), "detail_reports")
+    for query in (payments.installments_by_state, categories.categories_above_mean,
+                  segmentation.cluster_categories_k6, scorecards.city_scorecard_by_state):
+        run.write(query.__name__, query(spark, source_dir, fmt))
+    return run.result()
+
+
 def scorecard_reports(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                       fmt: str = "parquet") -> DataFrame:
     """The four scorecards, built from the indicator reports already saved under

@@ -19,13 +19,11 @@ from marketlens.sources.schemas import SCHEMAS, USED_COLUMNS
 
 def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Project ``df`` onto ``schema``: cast each declared column with ``try_cast``
-    (a bad value becomes null instead of failing) and add missing ones as null."""
-    present = set(df.columns)
+    (a bad value becomes null instead of failing).  Fails if a column is missing."""
+    if missing := [f.name for f in schema.fields if f.name not in df.columns]:
+        raise ValueError(f"source table lacks the columns {', '.join(missing)}")
     cols = []
     for field in schema.fields:
-        if field.name not in present:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-            continue
         source = df.schema[field.name].dataType
         col = F.col(field.name)
         if source == field.dataType:
@@ -38,17 +36,24 @@ def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(cols)
 
 
+def csv_options(name: str) -> dict[str, object]:
+    """Reader options of a table's CSV files.  Only reviews have free text with line
+    breaks; the files of all other tables can be split over tasks."""
+    return {"header": True, "encoding": "UTF-8", "escape": '"', "multiLine": name == "reviews"}
+
+
+def named_by_header(df: DataFrame) -> DataFrame:
+    """Clean column names: a byte-order mark at the start of a file sticks to the first."""
+    return df.toDF(*[c.lstrip("\ufeff").strip() for c in df.columns])
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one source table (``<source_dir>/<name>.<fmt>``, a file or a folder) with
     its declared schema.  CSV is read with a header and every field as text, then
     parsed; Parquet keeps its own types where they already match."""
     path = f"{source_dir.rstrip('/')}/{name}.{fmt}"
     if fmt == "csv":
-        raw = (spark.read.option("header", True).option("inferSchema", False)
-               .option("encoding", "UTF-8").option("multiLine", True).option("escape", '"')
-               .csv(path))
-        # A byte-order mark at the start of the file sticks to the first header.
-        raw = raw.toDF(*[c.lstrip("\ufeff").strip() for c in raw.columns])
+        raw = named_by_header(spark.read.options(**csv_options(name)).csv(path))
     elif fmt == "parquet":
         raw = spark.read.parquet(path)
     else:

@@ -33,7 +33,7 @@ from marketlens.operators import indicators as ind
 from marketlens.operators import views as v
 from marketlens.session import shared_path, source_tag
 from marketlens.sources.schemas import ROW_KEYS, SCHEMAS
-from marketlens.sources.tables import Sources, typed
+from marketlens.sources.tables import Sources, csv_options, named_by_header, typed
 
 
 def stream_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet",
@@ -45,13 +45,16 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "pa
     # A glob matching exactly ``<name>.<fmt>``: the file source then accepts a single
     # file as well as a folder of files.
     path = f"{source_dir.rstrip('/')}/{name}[.]{fmt}"
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        raw = reader.option("header", True).csv(path)
+        # Columns go by the header, as in batch reads; a later file with another header fails.
+        options = csv_options(name)
+        header = spark.read.options(**options).csv(path).schema
+        raw = named_by_header(reader.options(**options, enforceSchema=False).schema(header).csv(path))
     else:
-        raw = reader.format(fmt).load(path)
+        raw = reader.schema(SCHEMAS[name]).format(fmt).load(path)
     return typed(raw, SCHEMAS[name]).dropDuplicates(list(keys or ROW_KEYS[name]))
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import os
 
+import pytest
+
 from marketlens.plans import reports
 from marketlens.sources.load import load_sources
 from marketlens.sources.schemas import TABLE_NAMES
@@ -14,7 +17,6 @@ from tests.hand_fixture import ROWS, write_fixture
 def write_csv_sources(folder: str) -> None:
     """The hand-made tables as CSV, with a byte-order mark on one file and a bad number,
     a bad time and a repeated map point added (all made up)."""
-    import csv
 
     from marketlens.sources.schemas import SCHEMAS
     for name in TABLE_NAMES:
@@ -84,3 +86,24 @@ def test_queries_read_csv_sources_like_parquet(spark, scratch):
                   delivery.lead_times_by_state, scorecards.state_scorecard):
         assert rows_close(query(spark, csv_dir, "csv").collect(),
                           query(spark, pq_dir).collect())
+
+
+def test_csv_columns_go_by_their_header(spark, scratch):
+    from marketlens.plans.payments import payment_usage
+    from marketlens.streaming.running import payment_usage_stream
+
+    write_csv_sources(scratch)
+    path = os.path.join(scratch, "payments.csv")
+    with open(path, encoding="utf-8", newline="") as fh:
+        rows = [[b, a, *rest] for a, b, *rest in csv.reader(fh)]
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        csv.writer(fh).writerows(rows)
+    batch = sorted(payment_usage(spark, scratch, fmt="csv").collect())
+    assert batch and sorted(payment_usage_stream(spark, scratch, fmt="csv").collect()) == batch
+
+
+def test_missing_column_is_named(spark, scratch):
+    spark.createDataFrame([("o1", 1)], "order_id string, line_no int").write.parquet(
+        f"{scratch}/order_lines.parquet")
+    with pytest.raises(ValueError, match="price"):
+        Sources(spark, scratch).lines
