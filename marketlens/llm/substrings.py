@@ -218,7 +218,9 @@ def _count_windows(segments: DataFrame) -> DataFrame:
     """(segment, mask) of the segments of common anchors, by counts of window hashes."""
     rows = segments.where("hashes is not null").select(
         "segment", "times", F.posexplode("hashes").alias("i", "hash"))
-    repeated = rows.groupBy("hash").agg(F.sum("times").alias("n")).where("n > 1").select("hash")
+    # As a table of its own, so that the join can split a window that fills many rows.
+    repeated = written(rows.groupBy("hash").agg(F.sum("times").alias("n")).where("n > 1")
+                       .select("hash"), "repeated")
     bit = F.expr("shiftleft(1L, i)")
     return rows.join(repeated, "hash").groupBy("segment").agg(F.bit_or(bit).alias("mask"))
 
@@ -243,6 +245,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     distinct = written(distinct, "distinct")
     anchors = (distinct.groupBy("anchor").agg(F.sum("times").alias("n"), F.count("*").alias("kinds"))
                .where("n > 1").select("anchor", (F.col("kinds") > shard_segments).alias("common")))
+    anchors = written(anchors, "anchors")
     shards = _cut_segments(texts.select("a", "b", "text"), distinct.join(anchors, "anchor"), window)
     masks = written(_match(shards, window).union(_count_windows(shards)), "masks")
     known = (items.select("a", "b", "segment").join(masks, "segment").groupBy("a", "b")
