@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.store import written
+
 
 class Rule(NamedTuple):
     """Leftmost non-overlapping matches whose ``group`` has ``least`` characters or more."""
@@ -80,8 +82,9 @@ def scan_texts(docs: DataFrame, ledger: str, text_col: str = "text", rules: list
 
     fresh.mapInArrow(scan, LEDGER_SCHEMA).write.mode("append").parquet(ledger)
     # Two scans at the same time may both append a content; one entry of it is enough.
-    findings = (known().where(F.size("spans") > 0).groupBy("content")
-                .agg(F.first("spans").alias("found")))
+    # As a table of its own, so that the join can split a content that fills many rows.
+    findings = written(known().where(F.size("spans") > 0).groupBy("content")
+                       .agg(F.first("spans").alias("found")), "findings")
     empty = F.array().cast("array<struct<kind:string,start:int,end:int>>")
     key = "content of " + " ".join(docs.columns)
     return (docs.withColumn(key, address)
