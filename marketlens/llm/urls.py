@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.store import written
+
 DEPTH = 4            # path segments told apart; deeper ones count as one wildcard
 MOST_BRANCHES = 20   # values of a segment below one node before it becomes a wildcard
 PRIOR_WEIGHT = 10.0  # labelled pages that the overall share of good pages counts for
@@ -47,10 +49,11 @@ def _templates(pages: DataFrame) -> DataFrame:
     tree = pages.withColumns({"parts": F.transform(parts, numeric), "template": F.lit("")})
     for depth in range(DEPTH):
         at = F.get("parts", F.lit(depth))
-        # Values first, then their number: a host with most of the pages costs no more.
-        wide = (tree.where(at.isNotNull()).select("host", "template", at.alias("value")).distinct()
+        # Values first, then their number: a host with most of the pages costs no more.  As
+        # a table of its own, so that the join can split such a host.
+        wide = written(tree.where(at.isNotNull()).select("host", "template", at.alias("value")).distinct()
                 .groupBy("host", "template").count().where(F.col("count") > MOST_BRANCHES)
-                .select("host", "template", F.lit(True).alias("wide")))
+                .select("host", "template", F.lit(True).alias("wide")), "branches")
         tree = tree.join(wide, ["host", "template"], "left").withColumn("template", F.when(
             at.isNull(), F.col("template")).otherwise(F.concat(
                 "template", F.lit("/"), F.when(F.col("wide"), "*").otherwise(at)))).drop("wide")
@@ -87,9 +90,9 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str]]
               .agg(F.sum("n").alias("same_n"), F.sum("good").alias("same_good")))
     n = F.when(F.col("merged"), F.col("same_n")).otherwise(F.col("n"))
     good = F.when(F.col("merged"), F.col("same_good")).otherwise(F.col("good"))
-    judged = (branches.join(shared, "host", "left").crossJoin(F.broadcast(whole))
+    judged = written(branches.join(shared, "host", "left").crossJoin(F.broadcast(whole))
               .select("host", "template", ((good + PRIOR_WEIGHT * F.col("prior"))
-                                           / (n + PRIOR_WEIGHT)).alias("purity")))
+                                           / (n + PRIOR_WEIGHT)).alias("purity")), "purity")
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     learned = F.when(F.col("purity") < LEAST_PURITY, "block").otherwise("allow")
     return (tree.join(judged, ["host", "template"])
