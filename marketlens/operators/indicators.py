@@ -171,6 +171,12 @@ def payment_usage(payments: DataFrame) -> DataFrame:
     return payments.groupBy("payment_type").agg(F.count(F.lit(1)).alias("use_count"))
 
 
+def payment_profile(payments: DataFrame) -> DataFrame:
+    """Payments and mean installments per payment type, in one aggregation."""
+    return payments.groupBy("payment_type").agg(F.count(F.lit(1)).alias("use_count"),
+                                                F.avg("installments").alias("avg_installments"))
+
+
 def payment_usage_by_state(payments: DataFrame) -> DataFrame:
     """Payments per (state, payment type) pair that occurs, in long form."""
     return payments.groupBy("state", "payment_type").agg(F.count(F.lit(1)).alias("use_count"))
@@ -272,14 +278,17 @@ def review_answer_days_by_state(timed_reviews: DataFrame, located: DataFrame) ->
                                   F.avg("answer_days").alias("avg_answer_days")))
 
 
-def repeat_buyers_by_state(located: DataFrame, shoppers: DataFrame) -> DataFrame:
+def repeat_buyers_by_state(orders: DataFrame, shoppers: DataFrame, states: DataFrame
+                           ) -> DataFrame:
     """People (``customer_unique_id``) buying from each customer state, those with two
     or more located orders there, and their share.  Orders are counted per person
     first, so a person with many accounts or orders is one row before the state
     aggregation."""
-    per_person = (located.select("order_id", "customer_id", "state")
-                  .join(shoppers.select("customer_id", "customer_unique_id"), "customer_id")
-                  .groupBy("state", "customer_unique_id")
+    names = states.select("state_code", F.col("state_name").alias("state"))
+    per_person = (orders.select("order_id", "customer_id")
+                  .join(shoppers.select("customer_id", "customer_unique_id", "state_code"),
+                        "customer_id")
+                  .join(names, "state_code").groupBy("state", "customer_unique_id")
                   .agg(F.count("order_id").alias("orders")))
     return (per_person.groupBy("state")
             .agg(F.count(F.lit(1)).alias("buyer_count"),

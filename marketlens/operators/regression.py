@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from marketlens.operators.sampling import draw_samples
 from marketlens.operators.segmentation import assemble_features
+from marketlens.sources.stored import written
 
 TRAIN_SEED = 1
 TEST_SEED = 2
@@ -130,13 +131,11 @@ def fit_all(eligible: DataFrame, study: Study) -> DataFrame:
     there is no eligible row)."""
     names = ["intercept", *[f"coef_{f}" for f in study.features], "r2", "rmse"]
     schema = T.StructType([T.StructField(n, T.DoubleType()) for n in names])
-    try:
-        model = fit_linear(eligible, study.features, study.label)
-    except Exception:
-        # Checked only on failure, so a normal fit does not run the input twice.
-        if eligible.isEmpty():
-            return eligible.sparkSession.createDataFrame([tuple([None] * len(names))], schema)
-        raise
+    # The fit and its measures each pass over the rows.
+    eligible = written(eligible, "eligible")
+    if eligible.isEmpty():
+        return eligible.sparkSession.createDataFrame([tuple([None] * len(names))], schema)
+    model = fit_linear(eligible, study.features, study.label)
     summary = model.summary
     values = [float(model.intercept), *[float(c) for c in model.coefficients],
               float(summary.r2), float(summary.rootMeanSquaredError)]

@@ -5,11 +5,11 @@ the sample is the ``n`` rows of smallest rank: the same seed and rows give the s
 sample whatever the partitioning, and different seeds give independent draws.
 
 Sorting the whole table for ``n`` rows would send ``n`` rows from every partition
-to one task.  Instead the input is checkpointed once with its ranks, and one
-aggregation pass over it counts, for every power-of-two rank threshold, how many
-rows fall below it; the smallest threshold that keeps at least ``n`` rows is exact
-(the ``n`` smallest ranks all lie below it) and keeps fewer than about ``2n`` rows.
-Only those candidates are ordered.
+to one task.  Instead, one pass over the keys counts, for every power-of-two rank
+threshold, how many rows fall below it; the smallest threshold that keeps at least
+``n`` rows is exact (the ``n`` smallest ranks all lie below it) and keeps fewer than
+about ``2n`` rows.  Only those candidates are stored and ordered.  As the rank follows
+from the key, Spark applies the threshold below the joins that made the input.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import uniform_hash
-from marketlens.session import checkpoint_root
+from marketlens.sources.stored import written
 
 RANK_BITS = 53
 
@@ -32,7 +32,7 @@ def draw_samples(df: DataFrame, n: int, key: list[str] | tuple[str, ...],
                  seeds: list[int] | tuple[int, ...], disjoint: bool = False) -> list[DataFrame]:
     """One sample of ``min(n, rows)`` rows of ``df`` per seed, drawn independently
     (samples of different seeds may overlap).  ``key`` must identify a row.
-    Each sample carries ``_rank``, its order key; ``df`` is computed once.
+    Each sample carries ``_rank``, its order key.
 
     ``disjoint=True`` (two seeds) makes the second sample avoid the first: it is the
     ``n`` smallest second ranks among the rows left after the first sample.  Its
@@ -45,11 +45,7 @@ def draw_samples(df: DataFrame, n: int, key: list[str] | tuple[str, ...],
         raise ValueError("sample size must be positive")
     key = list(key)
     ranks = [f"_rank{i}" for i in range(len(seeds))]
-    checkpoint_root(df.sparkSession)
-    # The eligible rows are computed once and stored with their ranks; the counting
-    # pass and the draws then read the stored rows instead of re-running the plan.
-    ranked = (df.withColumns({r: uniform_hash(s, *key) for r, s in zip(ranks, seeds)})
-              .checkpoint(eager=True))
+    ranked = df.withColumns({r: uniform_hash(s, *key) for r, s in zip(ranks, seeds)})
 
     thresholds = _thresholds()
     counts = [F.count_if(F.col(r) < F.lit(t)).alias(f"{r}_{j}")
@@ -66,7 +62,7 @@ def draw_samples(df: DataFrame, n: int, key: list[str] | tuple[str, ...],
     for r, t in zip(ranks, chosen):
         cond = F.col(r) < F.lit(t)
         keep = cond if keep is None else keep | cond
-    candidates = ranked.where(keep)
+    candidates = written(ranked.where(keep), "sample")
 
     samples = []
     for i, (r, t) in enumerate(zip(ranks, chosen)):

@@ -30,11 +30,12 @@ def state_names(states: DataFrame) -> DataFrame:
 
 def orders_located(orders: DataFrame, shoppers: DataFrame, states: DataFrame) -> DataFrame:
     """One row per order whose customer is a known shopper in a known state, with the
-    shopper's raw city text and the state's full name.  Orders of every status."""
+    shopper's raw city text and the state's full name.  Orders of every status.
+    ``orders`` needs its two ids; of the other order columns, those it has are kept."""
     located = (orders
                .join(shoppers.select("customer_id", "city", "state_code"), "customer_id")
                .join(state_names(states), "state_code"))
-    return located.select(*ORDER_COLUMNS)
+    return located.select(*[c for c in ORDER_COLUMNS if c in located.columns])
 
 
 def sellers_located(sellers: DataFrame, states: DataFrame) -> DataFrame:
@@ -89,6 +90,12 @@ def order_reviews(reviews: DataFrame, located: DataFrame) -> DataFrame:
                     "estimated_at", "city", "state"))
 
 
+def review_places(reviews: DataFrame, located: DataFrame) -> DataFrame:
+    """Score, city and state of every review of a located order."""
+    return (reviews.select("review_id", "order_id", "score")
+            .join(located.select("order_id", "city", "state"), "order_id"))
+
+
 def item_reviews(categorised: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every review of an order paired with each categorised line of that order
     (three lines and two reviews give six rows)."""

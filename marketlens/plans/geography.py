@@ -12,13 +12,13 @@ from marketlens.plans.common import Prepared
 
 def orders_by_state(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     """Located orders of every status per customer state."""
-    return (ind.orders_by_state(Prepared.of(spark, source_dir, fmt).orders_located)
+    return (ind.orders_by_state(Prepared.of(spark, source_dir, fmt).order_places)
             .orderBy(F.desc("order_count"), "state"))
 
 
 def orders_by_city(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     """Located orders per raw customer city text."""
-    return ind.orders_by_city(Prepared.of(spark, source_dir, fmt).orders_located)
+    return ind.orders_by_city(Prepared.of(spark, source_dir, fmt).order_places)
 
 
 def cities_above_mean(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -30,7 +30,7 @@ def cities_above_mean(spark: SparkSession, source_dir: str, fmt: str = "parquet"
 def orders_in_busy_cities(spark: SparkSession, source_dir: str,
                           fmt: str = "parquet") -> DataFrame:
     """Located orders in above-mean cities."""
-    p = Prepared.of(spark, source_dir, fmt)
+    p = Prepared.of(spark, source_dir, fmt).stored("orders_located")
     busy = ind.cities_above_mean(ind.orders_by_city(p.orders_located))
     return ind.orders_in_cities(p.orders_located, busy, keep=True)
 
@@ -38,7 +38,7 @@ def orders_in_busy_cities(spark: SparkSession, source_dir: str,
 def orders_outside_busy_cities(spark: SparkSession, source_dir: str,
                                fmt: str = "parquet") -> DataFrame:
     """Located orders with a city that is not above the mean."""
-    p = Prepared.of(spark, source_dir, fmt)
+    p = Prepared.of(spark, source_dir, fmt).stored("orders_located")
     busy = ind.cities_above_mean(ind.orders_by_city(p.orders_located))
     return ind.orders_in_cities(p.orders_located, busy, keep=False)
 
@@ -90,7 +90,8 @@ def repeat_buyers_by_state(spark: SparkSession, source_dir: str,
                            fmt: str = "parquet") -> DataFrame:
     """People buying per customer state and the share with two or more orders."""
     p = Prepared.of(spark, source_dir, fmt)
-    return ind.repeat_buyers_by_state(p.orders_located, p.src.shoppers)
+    return ind.repeat_buyers_by_state(p.src.only("shop_orders", "customer_id"), p.src.shoppers,
+                                      p.src.states)
 
 
 REPEAT_BUYERS_BY_STATE_SQL = PREPARED_VIEWS_SQL + """,

@@ -16,6 +16,7 @@ from marketlens.operators.indicators import CARD
 from marketlens.operators.sampling import sample_n
 from marketlens.plans.base_sql import PREPARED_VIEWS_SQL
 from marketlens.plans.common import Prepared
+from marketlens.sources.stored import written
 
 FREIGHT_FROM_PRICE = reg.Study(
     "freight_from_price", ("goods_total",), "freight_total", ("order_id",), 10_000,
@@ -159,8 +160,8 @@ def fit_linear(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Da
     """Least-squares terms of order freight total on goods total over all located
     orders with lines: one row per term (intercept first)."""
     study = FREIGHT_FROM_PRICE
-    model = reg.fit_linear(study_input(Prepared.of(spark, source_dir, fmt), study),
-                           study.features, study.label)
+    eligible = written(study_input(Prepared.of(spark, source_dir, fmt), study), "eligible")
+    model = reg.fit_linear(eligible, study.features, study.label)
     rows = [("intercept", float(model.intercept))] + [
         (f, float(c)) for f, c in zip(study.features, model.coefficients)]
     schema = T.StructType([T.StructField("term", T.StringType()),
@@ -172,14 +173,15 @@ def predict_linear(spark: SparkSession, source_dir: str, fmt: str = "parquet") -
     """Every located order with lines scored by the freight-from-goods-total line
     fitted on all of them."""
     study = FREIGHT_FROM_PRICE
-    rows = study_input(Prepared.of(spark, source_dir, fmt), study)
+    rows = written(study_input(Prepared.of(spark, source_dir, fmt), study), "eligible")
     model = reg.fit_linear(rows, study.features, study.label)
     return reg.predict_linear(model, rows, study.features, study.prediction)
 
 
-def regression_metrics(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Train R squared and test RMSE of the freight-from-goods-total model."""
-    return run(Prepared.of(spark, source_dir, fmt), FREIGHT_FROM_PRICE).metrics
+def regression_metrics(spark: SparkSession, source_dir: str, fmt: str = "parquet",
+                       study: reg.Study = FREIGHT_FROM_PRICE) -> DataFrame:
+    """Train R squared and test RMSE of a study's model."""
+    return run(Prepared.of(spark, source_dir, fmt), study).metrics
 
 
 def with_row_id(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:

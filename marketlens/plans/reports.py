@@ -76,12 +76,7 @@ class ReportRun:
         prepared views that read them back.  Each view is built from the views
         already written (``items_located`` reads the stored located orders), so no
         view is computed twice."""
-        stored = Prepared(p.src)
-        for name in names:
-            path = f"{self.output_dir}/tables/{self.job}/{name}"
-            getattr(stored, name).write.mode("overwrite").parquet(path)
-            stored.__dict__[name] = self.spark.read.parquet(path)
-        return stored
+        return p.stored(*names, folder=f"{self.output_dir}/tables/{self.job}")
 
     def result(self) -> DataFrame:
         return self.spark.createDataFrame(self.written, REPORT_RESULT_SCHEMA)
@@ -109,7 +104,7 @@ def _overall(levels: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def write_geography_reports(run: ReportRun, p: Prepared) -> None:
-    located, totals = p.orders_located, p.order_totals
+    located, totals = p.order_places, p.order_totals
     run.write("cities_above_mean", ind.cities_above_mean(ind.orders_by_city(located))
               .orderBy(F.desc("order_count"), "city"))
     run.write("orders_by_state", ind.orders_by_state(located)
@@ -139,7 +134,7 @@ def write_category_reports(run: ReportRun, p: Prepared) -> None:
 
 def write_review_reports(run: ReportRun, p: Prepared) -> None:
     # Overall, per state and per city from one aggregation of the reviews.
-    scores = _levels(p.order_reviews, [F.avg("score").alias("avg_score")])
+    scores = _levels(p.review_places, [F.avg("score").alias("avg_score")])
     run.write("review_score_overall", _overall(scores, ["avg_score"]))
     run.write("review_score_by_state", _level(scores, ["state"]).select("state", "avg_score"))
     run.write("review_score_by_city", _level(scores, ["city"]).select("city", "avg_score"))
@@ -215,7 +210,7 @@ def geography_reports(spark: SparkSession, source_dir: str, output_dir: str | No
                       fmt: str = "parquet") -> DataFrame:
     """Order, order-value, seller and centroid reports by state and city."""
     return _job(spark, source_dir, output_dir, fmt,
-                ("orders_located", "order_totals", "sellers_located"), write_geography_reports)
+                ("order_places", "order_totals", "sellers_located"), write_geography_reports)
 
 
 def category_reports(spark: SparkSession, source_dir: str, output_dir: str | None = None,
@@ -228,8 +223,8 @@ def category_reports(spark: SparkSession, source_dir: str, output_dir: str | Non
 def review_reports(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                    fmt: str = "parquet") -> DataFrame:
     """Review score reports overall and by state, city and category."""
-    return _job(spark, source_dir, output_dir, fmt, ("order_reviews", "items_categorized"),
-                write_review_reports)
+    return _job(spark, source_dir, output_dir, fmt,
+                ("order_places", "review_places", "items_categorized"), write_review_reports)
 
 
 def payment_reports(spark: SparkSession, source_dir: str, output_dir: str | None = None,
@@ -248,7 +243,7 @@ def regression_reports(spark: SparkSession, source_dir: str, output_dir: str | N
                        fmt: str = "parquet") -> DataFrame:
     """Predictions and metrics of the four regression studies."""
     return _job(spark, source_dir, output_dir, fmt,
-                ("order_totals", "items_categorized", "late_deliveries"),
+                ("orders_located", "order_totals", "items_categorized", "late_deliveries"),
                 write_regression_reports)
 
 
@@ -286,7 +281,8 @@ def state_scorecard_report(spark: SparkSession, source_dir: str, output_dir: str
     run = ReportRun(spark, output_dir or default_output_dir(spark, source_dir),
                     "state_scorecard_report")
     run.write(STATE_SCORECARD_FROM_SOURCES,
-              state_scorecard_of(Prepared.of(spark, source_dir, fmt)).orderBy("state"))
+              state_scorecard_of(Prepared.of(spark, source_dir, fmt).stored("orders_located"))
+              .orderBy("state"))
     return run.result()
 
 
@@ -294,7 +290,7 @@ STATE_SCORECARD_FROM_SOURCES = "state_scorecard_from_sources"
 
 
 ALL_VIEWS = ("orders_located", "sellers_located", "items_located", "items_categorized",
-             "items_with_sellers", "order_totals", "order_reviews", "order_payments",
+             "items_with_sellers", "order_totals", "review_places", "order_payments",
              "order_lead_times", "late_deliveries")
 
 

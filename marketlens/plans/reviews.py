@@ -12,19 +12,19 @@ from marketlens.plans.common import Prepared
 def review_score_overall(spark: SparkSession, source_dir: str,
                          fmt: str = "parquet") -> DataFrame:
     """Mean score over all reviews of located orders."""
-    return ind.review_score_overall(Prepared.of(spark, source_dir, fmt).order_reviews)
+    return ind.review_score_overall(Prepared.of(spark, source_dir, fmt).review_places)
 
 
 def review_score_by_state(spark: SparkSession, source_dir: str,
                           fmt: str = "parquet") -> DataFrame:
     """Mean score per customer state."""
-    return ind.review_score_by(Prepared.of(spark, source_dir, fmt).order_reviews, "state")
+    return ind.review_score_by(Prepared.of(spark, source_dir, fmt).review_places, "state")
 
 
 def review_score_by_city(spark: SparkSession, source_dir: str,
                          fmt: str = "parquet") -> DataFrame:
     """Mean score per raw customer city text."""
-    return ind.review_score_by(Prepared.of(spark, source_dir, fmt).order_reviews, "city")
+    return ind.review_score_by(Prepared.of(spark, source_dir, fmt).review_places, "city")
 
 
 def review_score_by_category(spark: SparkSession, source_dir: str,
@@ -39,7 +39,7 @@ def review_answer_days_by_state(spark: SparkSession, source_dir: str,
     """Mean days from review creation to answer per customer state."""
     p = Prepared.of(spark, source_dir, fmt)
     timed = p.src.with_columns("reviews", ("created_at", "answered_at"))
-    return ind.review_answer_days_by_state(timed, p.orders_located)
+    return ind.review_answer_days_by_state(timed, p.order_places)
 
 
 REVIEW_ANSWER_DAYS_BY_STATE_SQL = PREPARED_VIEWS_SQL + """

@@ -19,7 +19,7 @@ def state_scorecard_of(p: Prepared) -> DataFrame:
     return sc.state_scorecard(
         ind.orders_by_state(p.orders_located),
         ind.order_value_by(p.order_totals, "state"),
-        ind.review_score_by(p.order_reviews, "state"),
+        ind.review_score_by(p.review_places, "state"),
         ind.sellers_by_state(p.sellers_located),
         ind.card_payments_by_state(p.order_payments),
         ind.lead_times_by_state(p.order_lead_times))
@@ -27,11 +27,11 @@ def state_scorecard_of(p: Prepared) -> DataFrame:
 
 def city_scorecard_of(p: Prepared) -> DataFrame:
     """The city scorecard (namesakes fan out) of prepared views."""
-    busy = ind.cities_above_mean(ind.orders_by_city(p.orders_located))
+    busy = ind.cities_above_mean(ind.orders_by_city(p.order_places))
     return sc.city_scorecard(
         busy,
         ind.order_value_by(p.order_totals, "city"),
-        ind.review_score_by(p.order_reviews, "city"),
+        ind.review_score_by(p.review_places, "city"),
         ind.sellers_by_city(p.sellers_located),
         ind.city_centroids(p.src.geo_points, p.src.states))
 
@@ -39,36 +39,36 @@ def city_scorecard_of(p: Prepared) -> DataFrame:
 def city_scorecard_by_state_of(p: Prepared) -> DataFrame:
     """The (state, city) scorecard of prepared views."""
     keys = ["state", "city"]
-    places = ind.orders_by(p.orders_located, keys)
+    places = ind.orders_by(p.order_places, keys)
     return sc.city_scorecard_by_state(
         ind.above_mean(places, "order_count"),
         ind.order_value_by(p.order_totals, keys),
-        ind.review_score_by(p.order_reviews, keys),
+        ind.review_score_by(p.review_places, keys),
         ind.sellers_by_city(p.sellers_located),
         ind.city_centroids(p.src.geo_points, p.src.states))
 
 
 def payment_scorecard_of(p: Prepared) -> DataFrame:
     """The payment scorecard of prepared views."""
-    return sc.payment_scorecard(ind.payment_usage(p.order_payments),
-                                ind.installments_by(p.order_payments, "payment_type"))
+    return ind.payment_profile(p.order_payments)
 
 
 def state_scorecard(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     """One row per state with orders: orders, value, score, sellers, card payments,
     lead times and sellers per order."""
-    return state_scorecard_of(Prepared.of(spark, source_dir, fmt))
+    return state_scorecard_of(Prepared.of(spark, source_dir, fmt).stored("orders_located"))
 
 
 def city_scorecard(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     """Above-mean cities with value, score, sellers and centroid, matched on city text."""
-    return city_scorecard_of(Prepared.of(spark, source_dir, fmt))
+    return city_scorecard_of(Prepared.of(spark, source_dir, fmt).stored("order_places"))
 
 
 def city_scorecard_by_state(spark: SparkSession, source_dir: str,
                             fmt: str = "parquet") -> DataFrame:
     """Above-mean (state, city) pairs with the same measures, one row per pair."""
-    return city_scorecard_by_state_of(Prepared.of(spark, source_dir, fmt))
+    return city_scorecard_by_state_of(
+        Prepared.of(spark, source_dir, fmt).stored("order_places"))
 
 
 def payment_scorecard(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:

@@ -83,7 +83,7 @@ def category_scorecard_of(p: Prepared, clustered: DataFrame) -> DataFrame:
 
 def category_scorecard(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     """Clustered categories with review score and sellers per line."""
-    p = Prepared.of(spark, source_dir, fmt)
+    p = Prepared.of(spark, source_dir, fmt).stored("items_categorized")
     return category_scorecard_of(p, clustered_of(p))
 
 

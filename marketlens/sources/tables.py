@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.sources.schemas import SCHEMAS, USED_COLUMNS
+from marketlens.sources.schemas import ROW_KEYS, SCHEMAS, USED_COLUMNS
 
 
 def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -93,8 +93,12 @@ class Sources:
 
     def with_columns(self, name: str, extra: tuple[str, ...]) -> DataFrame:
         """A fact table free of copies, with ``extra`` columns beyond the usual ones."""
-        cols = list(dict.fromkeys([*USED_COLUMNS[name], *extra]))
-        df = self.raw(name).select(*cols)
+        return self.only(name, *dict.fromkeys([*USED_COLUMNS[name], *extra]))
+
+    def only(self, name: str, *columns: str) -> DataFrame:
+        """A fact table free of copies, with its row key and ``columns`` alone: no other
+        column is read or shuffled."""
+        df = self.raw(name).select(*dict.fromkeys([*ROW_KEYS[name], *columns]))
         return df if self.deduplicated else df.distinct()
 
     def _clean(self, name: str) -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlens.functions import ratio
 from marketlens.operators import indicators as ind
 from marketlens.operators import views as v
+from marketlens.plans.common import Prepared
 from marketlens.session import shared_path, source_tag
 from marketlens.sources.schemas import ROW_KEYS, SCHEMAS
 from marketlens.sources.tables import Sources, csv_options, named_by_header, typed
@@ -41,7 +42,7 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "pa
                  keys: tuple[str, ...] | None = None) -> DataFrame:
     """A source table read as a stream (``<source_dir>/<name>.<fmt>``, a file or a
     folder of files), typed, keeping the first row seen of each key (the table's
-    row key unless ``keys`` is given) across the whole stream."""
+    row key unless ``keys`` is given; with ``()``, every row) across the whole stream."""
     # A glob matching exactly ``<name>.<fmt>``: the file source then accepts a single
     # file as well as a folder of files.
     path = f"{source_dir.rstrip('/')}/{name}[.]{fmt}"
@@ -55,13 +56,14 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "pa
         raw = named_by_header(reader.options(**options, enforceSchema=False).schema(header).csv(path))
     else:
         raw = reader.schema(SCHEMAS[name]).format(fmt).load(path)
-    return typed(raw, SCHEMAS[name]).dropDuplicates(list(keys or ROW_KEYS[name]))
+    rows = typed(raw, SCHEMAS[name])
+    return rows if keys == () else rows.dropDuplicates(list(keys or ROW_KEYS[name]))
 
 
 # Version of the streaming plans' state layout.  A checkpoint can only be resumed by
 # the plan that wrote it, so a change to a stateful plan takes a new version and
 # starts fresh checkpoints instead of failing on old ones.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def stream_paths(spark: SparkSession, query: str, source_dir: str) -> tuple[str, str]:
@@ -125,26 +127,41 @@ def orders_by_state_running(orders: DataFrame, shoppers: DataFrame,
     return ind.orders_by_state(v.orders_located(orders, shoppers, states))
 
 
-def order_value_by_state_running(lines: DataFrame, orders: DataFrame, located: DataFrame
+def measured_orders(lines: DataFrame) -> DataFrame:
+    """(order_id, measure) once per order for each of goods and freight that any of its
+    lines states, over a stream of lines with copies."""
+    stated = F.array_compact(F.array(F.when(F.col("price").isNotNull(), "goods"),
+                                     F.when(F.col("freight").isNotNull(), "freight")))
+    return (lines.select("order_id", F.explode(stated).alias("measure"))
+            .dropDuplicates(["order_id", "measure"]))
+
+
+def order_value_by_state_running(lines: DataFrame, measured: DataFrame, located: DataFrame
                                  ) -> DataFrame:
     """Mean goods value and freight per order by state over a line stream.
 
     A streaming query cannot aggregate twice (lines to orders, orders to states),
-    so the per-state sums of line prices are divided by the number of distinct
-    orders with lines, counted by a second deduplication of the same stream on the
-    order id: ``sum over orders of goods_total = sum over lines of price``.
+    so the per-state sums of line prices are divided by the number of orders with a
+    price, counted from a second reading of the same stream (``measured_orders``):
+    ``sum over orders of goods_total = sum over lines of price``.
     """
-    line_rows = lines.select("order_id", "price", "freight", F.lit(0).alias("orders"))
-    order_rows = orders.select("order_id", F.lit(0.0).alias("price"),
-                               F.lit(0.0).alias("freight"), F.lit(1).alias("orders"))
+    none = F.lit(None)
+    line_rows = lines.select("order_id", "price", "freight", none.cast("string").alias("measure"))
+    order_rows = measured.select("order_id", none.cast("double").alias("price"),
+                                 none.cast("double").alias("freight"), "measure")
     placed = line_rows.unionByName(order_rows).join(located.select("order_id", "state"),
                                                     "order_id")
-    # The two deduplicated streams read the same files through two sources; until
+    # The two streams read the same files through two sources; until
     # both have caught up a state may count lines before its orders, so the ratio
     # is null-safe rather than an error.
     return placed.groupBy("state").agg(
-        ratio(F.sum("price"), F.sum("orders")).alias("avg_goods"),
-        ratio(F.sum("freight"), F.sum("orders")).alias("avg_freight"))
+        ratio(F.sum("price"), F.count_if(F.col("measure") == "goods")).alias("avg_goods"),
+        ratio(F.sum("freight"), F.count_if(F.col("measure") == "freight")).alias("avg_freight"))
+
+
+def _stored_view(spark: SparkSession, source_dir: str, fmt: str, name: str) -> DataFrame:
+    """A view of the static tables, computed once a run instead of for each micro-batch."""
+    return getattr(Prepared.of(spark, source_dir, fmt).stored(name), name)
 
 
 def orders_by_state_stream(spark: SparkSession, source_dir: str, fmt: str = "parquet",
@@ -159,20 +176,18 @@ def orders_by_state_stream(spark: SparkSession, source_dir: str, fmt: str = "par
 def order_value_by_state_stream(spark: SparkSession, source_dir: str, fmt: str = "parquet",
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Running mean goods value and freight per order by state, order_lines streaming."""
-    static = Sources(spark, source_dir, fmt)
-    located = v.orders_located(static.orders, static.shoppers, static.states)
+    located = _stored_view(spark, source_dir, fmt, "order_places")
     lines = stream_table(spark, source_dir, "order_lines", fmt, max_files_per_trigger)
-    first_lines = stream_table(spark, source_dir, "order_lines", fmt, max_files_per_trigger,
-                               keys=("order_id",))
-    result = order_value_by_state_running(lines, first_lines, located)
+    measured = measured_orders(stream_table(spark, source_dir, "order_lines", fmt,
+                                            max_files_per_trigger, keys=()))
+    result = order_value_by_state_running(lines, measured, located)
     return run_snapshot(result, *stream_paths(spark, "order_value_by_state_stream", source_dir))
 
 
 def payment_usage_stream(spark: SparkSession, source_dir: str, fmt: str = "parquet",
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of payments of located orders per payment type."""
-    static = Sources(spark, source_dir, fmt)
-    located = v.orders_located(static.orders, static.shoppers, static.states)
+    located = _stored_view(spark, source_dir, fmt, "order_places")
     pays = stream_table(spark, source_dir, "payments", fmt, max_files_per_trigger)
     result = ind.payment_usage(v.order_payments(pays, located))
     return run_snapshot(result, *stream_paths(spark, "payment_usage_stream", source_dir))
@@ -181,10 +196,9 @@ def payment_usage_stream(spark: SparkSession, source_dir: str, fmt: str = "parqu
 def review_score_by_state_stream(spark: SparkSession, source_dir: str, fmt: str = "parquet",
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Running mean review score per customer state, reviews streaming."""
-    static = Sources(spark, source_dir, fmt)
-    located = v.orders_located(static.orders, static.shoppers, static.states)
+    located = _stored_view(spark, source_dir, fmt, "order_places")
     reviews = stream_table(spark, source_dir, "reviews", fmt, max_files_per_trigger)
-    result = ind.review_score_by(v.order_reviews(reviews, located), "state")
+    result = ind.review_score_by(v.review_places(reviews, located), "state")
     return run_snapshot(result, *stream_paths(spark, "review_score_by_state_stream", source_dir))
 
 
@@ -201,8 +215,7 @@ def lead_times_by_state_stream(spark: SparkSession, source_dir: str, fmt: str =
 def late_deliveries_stream(spark: SparkSession, source_dir: str, fmt: str = "parquet",
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Each review of a late delivery emitted once as reviews stream in."""
-    static = Sources(spark, source_dir, fmt)
-    located = v.orders_located(static.orders, static.shoppers, static.states)
+    located = _stored_view(spark, source_dir, fmt, "orders_located")
     reviews = stream_table(spark, source_dir, "reviews", fmt, max_files_per_trigger)
     result = v.late_deliveries(v.order_reviews(reviews, located))
     return run_append(result, *stream_paths(spark, "late_deliveries_stream", source_dir))

@@ -116,3 +116,47 @@ def test_freight_share_and_score_by_late_days(spark, shop):
                    "freight_share") == {"books": (3, 0.15), "games": (1, 0.2)}
     assert as_dict(delivery.review_score_by_late_days(spark, shop), "late_days", "review_count",
                    "avg_score") == {2: (1, 2.0), 1: (2, 2.0)}
+
+
+def rows_of(df):
+    return {tuple(r) for r in df.collect()}
+
+
+def test_sellers_by_city(spark, shop):
+    assert rows_of(geography.sellers_by_city(spark, shop)) == {
+        ("Alpha", "rio", 1), ("Alpha", "lago", 1), ("Bêta", "rio", 1)}
+
+
+def test_review_scores_by_place(spark, shop):
+    assert rows_of(reviews.review_score_by_state(spark, shop)) == {("Alpha", 3.5), ("Bêta", 2.0)}
+    assert rows_of(reviews.review_score_by_city(spark, shop)) == {("rio", 2.75)}
+
+
+def test_payments_by_type_and_state(spark, shop):
+    assert rows_of(payments.payment_usage_by_state(spark, shop)) == {
+        ("Alpha", "credit_card", 2), ("Alpha", "voucher", 1), ("Bêta", "boleto", 1)}
+    assert rows_of(payments.installments_by_type(spark, shop)) == {
+        ("credit_card", 3.0), ("voucher", 1.0), ("boleto", 1.0)}
+    assert rows_of(scorecards.payment_scorecard(spark, shop)) == {
+        ("credit_card", 2, 3.0), ("voucher", 1, 1.0), ("boleto", 1, 1.0)}
+
+
+def test_city_scorecard_values(spark, shop):
+    for row in scorecards.city_scorecard(spark, shop).collect():
+        assert (row.order_count, row.avg_score, row.seller_count) == (3, 2.75, 1)
+        assert row.avg_goods == pytest.approx(160 / 3) and row.avg_freight == pytest.approx(29 / 3)
+        assert row.sellers_per_order == pytest.approx(1 / 3)
+        assert (row.state, row.latitude) in {("Alpha", -11.0), ("Bêta", -20.0)}
+
+
+def test_further_indicators(spark, shop):
+    assert rows_of(categories.category_sales_by_state(spark, shop)) == {
+        ("Alpha", "books", 3, 20.0, 3.0), ("Bêta", "games", 1, 100.0, 20.0)}
+    assert rows_of(reviews.review_answer_days_by_state(spark, shop)) == {
+        ("Alpha", 2, 1.0), ("Bêta", 2, 0.5)}
+    assert rows_of(geography.repeat_buyers_by_state(spark, shop)) == {
+        ("Alpha", 2, 1, 0.5), ("Bêta", 1, 0, 0.0), ("Gamma", 1, 0, 0.0)}
+    assert rows_of(delivery.late_delivery_share_by_state(spark, shop)) == {
+        ("Alpha", 2, 1, 0.5), ("Bêta", 1, 1, 1.0)}
+    assert rows_of(delivery.seller_dispatch_days_by_state(spark, shop)) == {
+        ("Alpha", 4, 1.0), ("Bêta", 1, 1.0)}

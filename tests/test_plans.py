@@ -3,7 +3,9 @@ lookups and no Python in the hot path."""
 
 from __future__ import annotations
 
-from marketlens.plans import geography, payments, reviews, scorecards
+import pytest
+
+from marketlens.plans import geography, payments, reviews, scorecards, segmentation
 from marketlens.plans.common import Prepared
 
 
@@ -20,7 +22,7 @@ def scan_of(plan: str, table: str) -> str:
 def test_copies_are_removed_by_hash_aggregation(spark, sf001):
     plan = plan_of(geography.orders_by_state(spark, sf001))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
-    assert "approved_at" not in scan_of(plan, "shop_orders")
+    assert "ReadSchema: struct<order_id:string,customer_id:string>" in scan_of(plan, "shop_orders")
     assert "PushedFilters: [IsNotNull(customer_id)]" in scan_of(plan, "shop_orders")
 
 
@@ -34,6 +36,17 @@ def test_review_texts_are_never_read(spark, sf001):
     assert "comment_message" not in scan and "comment_title" not in scan
 
 
+@pytest.mark.parametrize("query", [
+    scorecards.state_scorecard, scorecards.city_scorecard, scorecards.city_scorecard_by_state,
+    scorecards.payment_scorecard, segmentation.category_scorecard, geography.orders_in_busy_cities,
+    geography.orders_outside_busy_cities, geography.repeat_buyers_by_state],
+    ids=lambda q: q.__name__)
+def test_each_large_table_is_read_once(spark, sf001, query):
+    plan = plan_of(query(spark, sf001))
+    for table in ("shop_orders", "shoppers", "order_lines", "payments", "products"):
+        assert plan.count(f"{table}.parquet") <= 1, table
+
+
 def test_lookups_are_broadcast_and_no_python_runs(spark, sf001):
     plan = plan_of(scorecards.state_scorecard(spark, sf001))
     assert "BroadcastExchange" in plan

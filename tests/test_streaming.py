@@ -86,3 +86,16 @@ def test_continuous_query_with_processing_time_trigger(spark, sf0001, tmp_path):
     assert rows_close(spark.read.parquet(output).collect(),
                       payments.payment_usage(spark, sf0001).collect())
     assert result.isStreaming
+
+
+def test_orders_without_a_price_do_not_count_in_the_mean(spark, tmp_path):
+    src = write_fixture(spark, str(tmp_path / "hand"))
+    lines = spark.read.parquet(f"{src}/order_lines.parquet")
+    more = spark.createDataFrame([("o4", 1, "p1", "s1", None, None, 8.5)], lines.schema)
+    lines.unionByName(more).coalesce(1).write.parquet(f"{tmp_path}/order_lines.parquet")
+    for name in ("shop_orders", "shoppers", "state_codes"):
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    found = {tuple(r) for r in running.order_value_by_state_stream(spark, str(tmp_path)).collect()}
+    # Alpha: goods of two orders, freight of three.
+    assert found == {("Alpha", 30.0, 17.5 / 3), ("Bêta", 100.0, 20.0), ("Gamma", 60.0, 7.0)}
+    assert found == {tuple(r) for r in geography.order_value_by_state(spark, str(tmp_path)).collect()}
