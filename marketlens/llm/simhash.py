@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from marketlens.llm.components import components
-from marketlens.llm.store import written
 from marketlens.llm.text import Words, text_chunks
+from marketlens.sources.stored import written
 
 SEED = 42
 SEGMENTS = 3
+# From this many fingerprints on, two longer segments cost less: they take more lookups,
+# but chance matches, which grow with the table, become rare again.  The pairs are the same.
+TWO_SEGMENTS_FROM = 1 << 25
 
 
 def text_fingerprints(texts: list[bytes | None], shingle: int = 4) -> np.ndarray:
@@ -95,7 +98,8 @@ def _grouped(rows: DataFrame, id_col: str, max_bits: int) -> DataFrame:
     """``rows`` with ``root``, the smallest fingerprint reachable from each one's own, and
     ``component_id``, the smallest id that has one of those fingerprints."""
     distinct = written(rows.groupBy("fingerprint").agg(F.min(id_col).alias("least")), "distinct")
-    links = components(close_pairs(distinct.select("fingerprint"), max_bits))
+    segments = SEGMENTS if distinct.count() < TWO_SEGMENTS_FROM else 2
+    links = components(close_pairs(distinct.select("fingerprint"), max_bits, segments))
     rooted = distinct.join(links, distinct["fingerprint"] == links["node"], "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
