@@ -11,10 +11,11 @@ one partial row per input partition, not a hot reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import days_between, ratio
+from marketlens.operators.views import valid_delivery_days
 
 CARD = "credit_card"
 
@@ -332,3 +333,72 @@ def review_score_by_late_days(late: DataFrame) -> DataFrame:
     """Number and mean score of reviews per whole number of days late, begun days not counted."""
     return late.groupBy(F.floor("days_late").alias("late_days")).agg(
         F.count("score").alias("review_count"), F.avg("score").alias("avg_score"))
+
+
+def buyer_cohorts(orders: DataFrame, shoppers: DataFrame, states: DataFrame) -> DataFrame:
+    """People grouped by the month of their first located order: how many of them order in
+    each later month, their orders, and their share of the cohort.
+
+    Orders are counted per person and month first, so a person with very many orders is a
+    few rows afterwards.  Orders without a purchase time are left out.
+    """
+    monthly = (orders.select("order_id", "customer_id",
+                             F.trunc(F.to_date("purchased_at"), "month").alias("month"))
+               .where(F.col("month").isNotNull())
+               .join(shoppers.select("customer_id", "customer_unique_id", "state_code"),
+                     "customer_id")
+               .join(states.select("state_code"), "state_code")
+               .groupBy("customer_unique_id", "month").agg(F.count("order_id").alias("orders")))
+    first = F.min("month").over(Window.partitionBy("customer_unique_id"))
+    cohorts = (monthly.withColumn("cohort_month", first)
+               .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int")
+                        .alias("months_later"))
+               .agg(F.count(F.lit(1)).alias("buyer_count"), F.sum("orders").alias("order_count")))
+    # Everyone orders in the month that names the cohort, so its count is the cohort's size.
+    size = F.max(F.when(F.col("months_later") == 0, F.col("buyer_count"))).over(
+        Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("buyer_share", ratio(F.col("buyer_count"), size))
+
+
+# -- routes ----------------------------------------------------------------------------------
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def distance_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
+    """Great-circle distance between two points given in degrees."""
+    half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), 2)
+    chord = half(lat1, lat2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * half(lng1, lng2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(chord > 1, 1.0).otherwise(chord)))
+
+
+def shipping_lanes(lines: DataFrame, orders: DataFrame, shoppers: DataFrame, sellers: DataFrame,
+                   states: DataFrame, geo_points: DataFrame) -> DataFrame:
+    """Lines, mean freight, mean distance and mean delivery time from each seller state to
+    each buyer state.
+
+    A postcode lies at the mean of its map points; lines with an unplaced postcode are left
+    out of the mean distance, and lines of orders without valid lead times out of the mean
+    delivery time.
+    """
+    points = geo_points.groupBy("zip_prefix").agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
+
+    def placed(people: DataFrame, key: str, side: str) -> DataFrame:
+        """State and coordinates of each shopper or merchant in a known state."""
+        return (people.select(key, "zip_prefix", "state_code")
+                .join(states.select("state_code", F.col("state_name").alias(f"{side}_state")),
+                      "state_code")
+                .join(points, "zip_prefix", "left")
+                .select(key, f"{side}_state", F.col("lat").alias(f"{side}_lat"),
+                        F.col("lng").alias(f"{side}_lng")))
+
+    bought = (orders.select("order_id", "customer_id", valid_delivery_days().alias("delivery_days"))
+              .join(placed(shoppers, "customer_id", "buyer"), "customer_id"))
+    distance = distance_km(F.col("seller_lat"), F.col("seller_lng"), F.col("buyer_lat"),
+                           F.col("buyer_lng"))
+    return (lines.select("order_id", "seller_id", "freight").join(bought, "order_id")
+            .join(placed(sellers, "seller_id", "seller"), "seller_id")
+            .groupBy("seller_state", "buyer_state")
+            .agg(F.count(F.lit(1)).alias("line_count"), F.avg("freight").alias("avg_freight"),
+                 F.avg(distance).alias("avg_distance_km"),
+                 F.avg("delivery_days").alias("avg_delivery_days")))

@@ -83,3 +83,30 @@ def payment_scorecard(usage: DataFrame, installments: DataFrame) -> DataFrame:
     return (usage.select("payment_type", "use_count")
             .join(installments.select("payment_type", "avg_installments"), "payment_type", "left")
             .select("payment_type", "use_count", "avg_installments"))
+
+
+def seller_scorecard(sellers: DataFrame, lines: DataFrame, located: DataFrame,
+                     reviews: DataFrame) -> DataFrame:
+    """Sales, review score and share of late hand-overs of each registered seller.
+
+    A review counts once for every seller of its order, however many lines they have in
+    it, so lines are summed per seller and order first.  A hand-over is late if the carrier
+    got the order after the line's shipping limit; orders without a hand-over time do not
+    count.  Sellers without sales have zero counts and null means.
+    """
+    handed_over = F.col("logistics_at").isNotNull()
+    per_order = (lines.select("order_id", "seller_id", "price", "shipping_limit_at")
+                 .join(located.select("order_id", "logistics_at"), "order_id")
+                 .groupBy("seller_id", "order_id")
+                 .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("goods"),
+                      F.count_if(handed_over).alias("handed_over"),
+                      F.count_if(F.col("logistics_at") > F.col("shipping_limit_at")).alias("late")))
+    scores = reviews.groupBy("order_id").agg(F.count("score").alias("reviews"),
+                                             F.sum("score").alias("score_sum"))
+    sales = (per_order.join(scores, "order_id", "left").groupBy("seller_id")
+             .agg(F.sum("lines").alias("item_count"), F.count("order_id").alias("order_count"),
+                  F.sum("goods").alias("goods_total"),
+                  ratio(F.sum("score_sum"), F.sum("reviews")).alias("avg_score"),
+                  ratio(F.sum("late"), F.sum("handed_over")).alias("late_handover_share")))
+    return (sellers.select("seller_id", "city", "state").join(sales, "seller_id", "left")
+            .fillna(0, ["item_count", "order_count", "goods_total"]))

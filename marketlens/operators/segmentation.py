@@ -8,7 +8,11 @@ run until no centre moves, so every row ends nearest the mean of its own cluster
 
 from __future__ import annotations
 
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,20 +79,35 @@ def cluster(df: DataFrame, key: str, features: tuple[str, ...] | list[str], k: i
     ``k`` labels and fewer when there are fewer distinct points.  An empty input
     gives an empty result.  Fails if centres still move after ``max_iter`` iterations.
     """
+    vectors = feature_vectors(df, key, features, partitions)
+    return label_clusters(vectors, key, k, seed, max_iter).drop("_features")
+
+
+def feature_vectors(df: DataFrame, key: str, features: tuple[str, ...] | list[str],
+                    partitions: int | None = None) -> DataFrame:
+    """``df`` with its features in the vector ``_features``, stored in the layout that
+    ``cluster`` describes.
+
+    One row per key, fitted over several passes, then labelled and numbered: storing it
+    once keeps the upstream plan from running for each pass."""
     partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(df.sparkSession)
-    # One row per key, fitted over several passes, then labelled and numbered:
-    # checkpointing it once keeps the upstream plan from running for each pass.
-    vectors = (assemble_features(df, features, "_features")
-               .repartition(partitions, key).sortWithinPartitions(key)
-               .checkpoint(eager=True))
+    return (assemble_features(df, features, "_features")
+            .repartition(partitions, key).sortWithinPartitions(key)
+            .checkpoint(eager=True))
+
+
+def label_clusters(vectors: DataFrame, key: str, k: int, seed: int = 1, max_iter: int = 500
+                   ) -> DataFrame:
+    """``vectors`` with their ``cluster`` among at most ``k`` (see ``cluster``)."""
     if vectors.isEmpty():
-        return vectors.drop("_features").withColumn("cluster", F.lit(None).cast("int"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features",
-                   predictionCol="_centre").fit(vectors)
+        return vectors.withColumn("cluster", F.lit(None).cast("int"))
+    # The block solver fails if seeding finds fewer than k centres, as with few distinct points.
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, solver="row",
+                   featuresCol="_features", predictionCol="_centre").fit(vectors)
     if model.summary.numIter >= max_iter:
         raise RuntimeError(f"k-means did not converge in {max_iter} iterations")
-    labelled = model.transform(vectors).drop("_features")
+    labelled = model.transform(vectors)
     # One row per non-empty cluster - at most k rows, so broadcasting it is bounded -
     # numbered by its first key.
     firsts = labelled.groupBy("_centre").agg(F.min(key).alias("_first"))
@@ -97,6 +116,33 @@ def cluster(df: DataFrame, key: str, features: tuple[str, ...] | list[str], k: i
     return labelled.join(F.broadcast(numbering), "_centre").drop("_centre")
 
 
+def cluster_count_study(profile: DataFrame, counts: range = range(2, 21), seed: int = 1,
+                        features: tuple[str, ...] = PROFILE_FEATURES, parallelism: int = 8
+                        ) -> DataFrame:
+    """(k, category, cluster, silhouette) of category profiles for each number of clusters.
+
+    The silhouette compares each category's mean squared distance to its own cluster with
+    that to the nearest other one; its mean over all categories is null if there is only one
+    cluster.
+    """
+    checkpoint_root(profile.sparkSession)
+    scaled = range_scale(profile.checkpoint(eager=True), features)
+    vectors = feature_vectors(scaled, "category", [f"{c}_scaled" for c in features])
+    evaluator = ClusteringEvaluator(featuresCol="_features", predictionCol="cluster")
+
+    def study(k: int) -> DataFrame:
+        labelled = label_clusters(vectors, "category", k, seed).select(
+            "category", "cluster", "_features").checkpoint(eager=True)
+        several = (labelled.agg(F.max("cluster")).first()[0] or 0) > 0
+        silhouette = evaluator.evaluate(labelled) if several else None
+        return labelled.select(F.lit(k).alias("k"), "category", "cluster",
+                               F.lit(silhouette).cast("double").alias("silhouette"))
+
+    # Each fit is a chain of short jobs, so several run at the same time.
+    with ThreadPool(parallelism) as pool:
+        return reduce(DataFrame.union, pool.map(study, counts))
+
+
 def cluster_profiles(profile: DataFrame, k: int = 14, seed: int = 1,
                      features: tuple[str, ...] = PROFILE_FEATURES,
                      range_from: dict[str, str] | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ run time, otherwise shuffling both sides on the key and splitting skewed keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import days_between
@@ -131,6 +131,13 @@ def order_lead_times(delivered: DataFrame) -> DataFrame:
             .where((F.col("logistics_days") > 0) & (F.col("delivery_days") > 0)))
 
 
+def valid_delivery_days() -> Column:
+    """The delivery time that ``order_lead_times`` gives an order, or null if it leaves it out."""
+    delivery = days_between("purchased_at", "delivered_at")
+    return F.when((F.col("order_status") == F.lit("delivered")) & (delivery > 0)
+                  & (days_between("purchased_at", "logistics_at") > 0), delivery)
+
+
 def late_deliveries(reviews_of_orders: DataFrame) -> DataFrame:
     """Reviews of delivered orders that arrived strictly after the estimated date,
     with the days late (elapsed seconds over 86,400) and the score as a double."""

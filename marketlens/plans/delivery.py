@@ -47,6 +47,32 @@ def seller_dispatch_days_by_state(spark: SparkSession, source_dir: str,
     return ind.seller_dispatch_days_by_state(timed, p.orders_located, p.sellers_located)
 
 
+def shipping_lanes(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Lines, freight, distance and delivery time from each seller state to each buyer state."""
+    src = Prepared.of(spark, source_dir, fmt).src
+    return ind.shipping_lanes(src.only("order_lines", "seller_id", "freight"), src.orders,
+                              src.shoppers, src.merchants, src.states, src.geo_points)
+
+
+SHIPPING_LANES_SQL = PREPARED_VIEWS_SQL + """,
+points AS (SELECT zip_prefix, avg(lat) AS lat, avg(lng) AS lng FROM geo_points GROUP BY zip_prefix),
+lanes AS (
+    SELECT sl.state AS seller_state, ol.state AS buyer_state, l.freight, lt.delivery_days,
+           2 * 6371 * asin(sqrt(pow(sin(radians(a.lat - b.lat) / 2), 2)
+               + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(a.lng - b.lng) / 2), 2)))
+               AS km
+    FROM lines_clean l
+    JOIN orders_located ol ON l.order_id = ol.order_id
+    JOIN sellers_located sl ON l.seller_id = sl.seller_id
+    JOIN merchants m ON l.seller_id = m.seller_id
+    JOIN shoppers s ON ol.customer_id = s.customer_id
+    LEFT JOIN points a ON m.zip_prefix = a.zip_prefix
+    LEFT JOIN points b ON s.zip_prefix = b.zip_prefix
+    LEFT JOIN order_lead_times lt ON l.order_id = lt.order_id)
+SELECT seller_state, buyer_state, count(*) AS line_count, avg(freight) AS avg_freight,
+       avg(km) AS avg_distance_km, avg(delivery_days) AS avg_delivery_days
+FROM lanes GROUP BY seller_state, buyer_state"""
+
 LATE_DELIVERY_SHARE_BY_STATE_SQL = PREPARED_VIEWS_SQL + """
 SELECT state, count(order_id) AS delivered_count,
        count(*) FILTER (WHERE delivered_at > estimated_at) AS late_count,

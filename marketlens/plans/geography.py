@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import indicators as ind
+from marketlens.operators.places import place_names
 from marketlens.plans.base_sql import PREPARED_VIEWS_SQL
 from marketlens.plans.common import Prepared
 
@@ -94,6 +95,33 @@ def repeat_buyers_by_state(spark: SparkSession, source_dir: str,
                                       p.src.states)
 
 
+def buyer_cohorts(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """People by the month of their first order, and how many buy again in later months."""
+    p = Prepared.of(spark, source_dir, fmt)
+    return ind.buyer_cohorts(p.src.only("shop_orders", "customer_id", "purchased_at"),
+                             p.src.shoppers, p.src.states)
+
+
+def city_spellings(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Every raw city spelling of shoppers, merchants and map points with its place name."""
+    src = Prepared.of(spark, source_dir, fmt).src
+    return place_names([src.raw(name) for name in ("shoppers", "merchants", "geo_points")])
+
+
+BUYER_COHORTS_SQL = PREPARED_VIEWS_SQL + """,
+bought AS (SELECT s.customer_unique_id AS person, ol.order_id,
+                  date_trunc('month', ol.purchased_at)::DATE AS month
+           FROM orders_located ol JOIN shoppers s ON ol.customer_id = s.customer_id),
+first_month AS (SELECT person, min(month) AS cohort_month FROM bought GROUP BY person),
+sizes AS (SELECT cohort_month, count(*) AS people FROM first_month GROUP BY cohort_month)
+SELECT f.cohort_month, date_diff('month', f.cohort_month, b.month)::INT AS months_later,
+       count(DISTINCT b.person) AS buyer_count, count(*) AS order_count,
+       count(DISTINCT b.person)::DOUBLE / any_value(z.people) AS buyer_share
+FROM bought b JOIN first_month f ON b.person = f.person
+JOIN sizes z ON f.cohort_month = z.cohort_month
+WHERE b.month IS NOT NULL
+GROUP BY f.cohort_month, b.month"""
+
 REPEAT_BUYERS_BY_STATE_SQL = PREPARED_VIEWS_SQL + """,
 per_person AS (
     SELECT ol.state, s.customer_unique_id, count(ol.order_id) AS orders

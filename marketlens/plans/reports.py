@@ -14,10 +14,12 @@ single-area jobs share it (the scorecard job reads what they saved), and
 
 from __future__ import annotations
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import indicators as ind
+from marketlens.operators import lateness
 from marketlens.operators import scorecards as sc
 from marketlens.operators import regression as reg
 from marketlens.plans import regression, segmentation
@@ -25,6 +27,7 @@ from marketlens.plans.common import Prepared
 from marketlens.session import checkpoint_root, shared_path, source_tag
 from marketlens.sources.load import load_sources as load_source_tables
 from marketlens.sources.reports import read_report, write_report
+from marketlens.sources.stored import written
 from marketlens.sources.tables import Sources
 
 REPORT_RESULT_SCHEMA = "report string, row_count bigint"
@@ -247,19 +250,51 @@ def regression_reports(spark: SparkSession, source_dir: str, output_dir: str | N
                 write_regression_reports)
 
 
-def detail_reports(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+def supplementary_reports(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                    fmt: str = "parquet") -> DataFrame:
     """Finer cuts beside the standard reports: installments by state, categories above the
     mean, categories in six clusters, and the city scorecard with one row per place."""
     from marketlens.plans import categories, payments, scorecards
 
-    run = ReportRun(spark, output_dir or default_output_dir(spark, source_dir), "detail_reports")
+    run = ReportRun(spark, output_dir or default_output_dir(spark, source_dir), "supplementary_reports")
     for query in (payments.installments_by_state, categories.categories_above_mean,
                   segmentation.cluster_categories_k6, scorecards.city_scorecard_by_state):
         run.write(query.__name__, query(spark, source_dir, fmt))
     return run.result()
 
 
+def seller_scorecard_report(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                            fmt: str = "parquet") -> DataFrame:
+    """Writes the seller scorecard as a CSV report and returns the saved rows."""
+    from marketlens.plans.scorecards import seller_scorecard
+
+    run = ReportRun(spark, output_dir or default_output_dir(spark, source_dir))
+    run.write("seller_scorecard", seller_scorecard(spark, source_dir, fmt))
+    return run.read("seller_scorecard")
+
+
+def late_delivery_reports(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                          fmt: str = "parquet") -> DataFrame:
+    """Chances of late delivery for the orders of the last three months, as known at purchase.
+
+    Writes them, and the area under the ROC curve that they reach, as CSV reports and
+    returns the saved predictions.  The area is null unless some orders were late and some
+    were not."""
+    run = ReportRun(spark, output_dir or default_output_dir(spark, source_dir))
+    p = Prepared.of(spark, source_dir, fmt)
+    lines = p.src.only("order_lines", "price", "freight").groupBy("order_id").agg(
+        F.sum("price").alias("goods_total"), F.sum("freight").alias("freight_total"))
+    orders = written(lateness.dated_deliveries(p.delivered_orders, lines), "dated-deliveries")
+    run.write("late_delivery_predictions", lateness.late_probabilities(orders))
+    saved = run.read("late_delivery_predictions")
+    both = saved.agg(F.count_distinct("late")).first()[0] == 2
+    area = BinaryClassificationEvaluator(
+        rawPredictionCol="late_probability", labelCol="label").evaluate(
+            saved.withColumn("label", F.col("late").cast("double"))) if both else None
+    run.write("late_delivery_auc", spark.createDataFrame([(area,)], "area_under_roc double"))
+    return saved
+
+
 def scorecard_reports(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                       fmt: str = "parquet") -> DataFrame:
     """The four scorecards, built from the indicator reports already saved under

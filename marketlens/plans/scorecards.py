@@ -76,6 +76,32 @@ def payment_scorecard(spark: SparkSession, source_dir: str, fmt: str = "parquet"
     return payment_scorecard_of(Prepared.of(spark, source_dir, fmt))
 
 
+def seller_scorecard(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """One row per registered seller: sales, review score and share of late hand-overs."""
+    p = Prepared.of(spark, source_dir, fmt)
+    lines = p.src.only("order_lines", "seller_id", "price", "shipping_limit_at")
+    return sc.seller_scorecard(p.sellers_located, lines, p.orders_located, p.src.reviews)
+
+
+SELLER_SCORECARD_SQL = PREPARED_VIEWS_SQL + """,
+sold AS (SELECT l.seller_id, l.order_id, l.price, ol.logistics_at, l.shipping_limit_at
+         FROM lines_clean l JOIN orders_located ol ON l.order_id = ol.order_id),
+sales AS (SELECT seller_id, count(*) AS item_count, count(DISTINCT order_id) AS order_count,
+                 sum(price) AS goods_total,
+                 avg(CASE WHEN logistics_at IS NULL THEN NULL
+                          WHEN logistics_at > shipping_limit_at THEN 1.0 ELSE 0.0 END)
+                     AS late_handover_share
+          FROM sold GROUP BY seller_id),
+scores AS (SELECT s.seller_id, avg(r.score) AS avg_score
+           FROM (SELECT DISTINCT seller_id, order_id FROM sold) s
+           JOIN order_reviews r ON s.order_id = r.order_id GROUP BY s.seller_id)
+SELECT sl.seller_id, sl.city, sl.state, coalesce(sales.item_count, 0) AS item_count,
+       coalesce(sales.order_count, 0) AS order_count,
+       coalesce(sales.goods_total, 0.0) AS goods_total, scores.avg_score,
+       sales.late_handover_share
+FROM sellers_located sl LEFT JOIN sales ON sl.seller_id = sales.seller_id
+LEFT JOIN scores ON sl.seller_id = scores.seller_id"""
+
 STATE_SCORECARD_SQL = PREPARED_VIEWS_SQL + """,
 ob AS (SELECT state, count(order_id) AS order_count FROM orders_located GROUP BY state),
 ov AS (SELECT state, avg(goods_total) AS avg_goods, avg(freight_total) AS avg_freight

@@ -65,6 +65,11 @@ def cluster_sizes(spark: SparkSession, source_dir: str, fmt: str = "parquet") ->
     return seg.cluster_sizes(cluster_categories(spark, source_dir, fmt))
 
 
+def cluster_count_study(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Category segmentations of 2 to 20 clusters with their silhouettes."""
+    return seg.cluster_count_study(profile_of(Prepared.of(spark, source_dir, fmt)))
+
+
 def cluster_summary_of(clustered: DataFrame) -> DataFrame:
     """Centres, sizes and sellers per line of one clustering."""
     return seg.cluster_summary(seg.cluster_centres(clustered), seg.cluster_sizes(clustered))

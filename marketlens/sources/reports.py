@@ -95,6 +95,19 @@ REPORT_SCHEMAS: dict[str, str] = {
                           "avg_freight double, seller_count bigint, cluster int, "
                           "avg_score double, sellers_per_item double",
     "payment_scorecard": "payment_type string, use_count bigint, avg_installments double",
+    "installments_by_state": "state string, avg_installments double",
+    "categories_above_mean": "category string, item_count bigint, avg_price double, "
+                             "avg_freight double",
+    "cluster_categories_k6": "category string, item_count bigint, avg_price double, "
+                             "avg_freight double, seller_count bigint, cluster int",
+    "city_scorecard_by_state": "state string, city string, order_count bigint, avg_goods double, "
+                               "avg_freight double, avg_score double, seller_count bigint, "
+                               "latitude double, longitude double, sellers_per_order double",
+    "seller_scorecard": "seller_id string, city string, state string, item_count bigint, "
+                        "order_count bigint, goods_total double, avg_score double, "
+                        "late_handover_share double",
+    "late_delivery_predictions": "order_id string, late boolean, late_probability double",
+    "late_delivery_auc": "area_under_roc double",
 }
 
 
