@@ -24,6 +24,7 @@ from marketlens.llm.text import Words, sequence_hashes, text_chunks
 SEED_WORDS = 4
 BLOCK_CHARS = 8_000_000
 LEAST_SCORE = 0.7
+ALIGNED_WORDS = 1 << 19
 _MARKS = b".,;:!?\"'()[]"
 
 
@@ -114,7 +115,9 @@ class _Block:
         key, pick = np.unique(key, axis=0, return_index=True)
         found: dict[tuple[int, int], float] = {}
         order = np.argsort(size[pick], kind="stable")
-        for part in np.array_split(order, max(1, -(-len(order) // 512))):
+        # Few pairs at a time, and fewer of long items, so that their tables stay small.
+        batch = np.arange(len(order)) // 512 + np.cumsum(size[pick][order]) // ALIGNED_WORDS
+        for part in np.split(order, np.flatnonzero(np.diff(batch)) + 1):
             if not len(part):
                 continue
             (row, item, band), n = key[part].T, size[pick[part]]

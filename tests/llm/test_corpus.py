@@ -156,3 +156,16 @@ def test_shards_are_even_and_gapless(spark, odd_docs, odd_rows, no_docs):
     odd = sharding.shard_rows(odd_docs, 3).collect()
     assert Counter(r[:4] for r in odd) == Counter(odd_rows)
     assert sharding.shard_rows(no_docs).count() == 0
+
+
+def test_long_items_are_aligned_in_smaller_batches(monkeypatch):
+    words = [f"w{i}" for i in range(3000)]
+    items = [" ".join(words[a:a + n]).encode() for a, n in ((0, 20), (100, 900), (1500, 1400))]
+    texts = [b"x y z " + items[1], items[0] + b" " + items[2], b"nothing of the kind"]
+    block = decontamination._Block(items)
+    block.keep_rare(np.ones(len(block.seeds), np.int64))
+    seeds = decontamination._Seeds(block.seeds)
+    found = sorted(block.matches(texts, seeds, 0.7))
+    assert found == [(0, 1, 1.0), (1, 0, 1.0), (1, 2, 1.0)]
+    monkeypatch.setattr(decontamination, "ALIGNED_WORDS", 1)
+    assert sorted(block.matches(texts, seeds, 0.7)) == found
