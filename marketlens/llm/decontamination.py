@@ -1,12 +1,11 @@
 """Passages of benchmark items in training documents, also edited ones.
 
-The corpus frequency of every n-gram of the items is counted; the rarer half of each
-item's n-grams are its seeds.  A seed found in a document marks a passage, which is
-aligned with the item by the Smith-Waterman method over words.  Case and punctuation do
-not count.
+Every n-gram of an item is a seed, as edits can spare any of them.  A seed found in a
+document marks a passage, which is aligned with the item by the Smith-Waterman method over
+words.  Case and punctuation do not count.
 
 Items are taken in blocks of bounded size, each sent to all executors, and the documents
-stream past once per block and step.
+stream past once per block.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ SEED_WORDS = 4
 BLOCK_CHARS = 8_000_000
 LEAST_SCORE = 0.7
 ALIGNED_WORDS = 1 << 19
+SEED_PAIRS = 1 << 20  # seeds in a text times items that have them, looked at together
 _MARKS = b".,;:!?\"'()[]"
 
 
@@ -79,49 +79,47 @@ class _Block:
     """Some items, ready to be looked up in documents."""
 
     def __init__(self, texts: list[bytes | None]):
-        words, self.hashes, self.grams, self.starts = _ngrams(texts)
+        words, self.hashes, grams, starts = _ngrams(texts)
         self.first = words.first
+        order = np.argsort(grams, kind="stable")
+        self.grams, self.starts = grams[order], starts[order]
         self.item = np.searchsorted(words.first, self.starts, side="right") - 1
         self.seeds = np.unique(self.grams)
 
-    def keep_rare(self, counts: np.ndarray) -> None:
-        """Keeps the rarer half of each item's n-grams, by corpus counts per seed."""
-        count = counts[np.searchsorted(self.seeds, self.grams)]
-        order = np.lexsort((count, self.item))
-        rank = np.arange(len(order)) - np.searchsorted(self.item[order], self.item[order])
-        total = np.bincount(self.item, minlength=len(self.first))
-        chosen = order[2 * rank < total[self.item[order]] + 1]
-        chosen = chosen[np.argsort(self.grams[chosen], kind="stable")]
-        self.grams, self.starts, self.item = (x[chosen] for x in (self.grams, self.starts, self.item))
-        self.seeds = np.unique(self.grams)
+    def _passages(self, first: np.ndarray, places: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """(text, item, band) of the passages around seeds, each once.  Seeds on nearly the
+        same diagonal share one band."""
+        low = np.searchsorted(self.grams, grams)
+        times = np.searchsorted(self.grams, grams, side="right") - low
+        found = [np.zeros((0, 3), np.int64)]
+        # Some seeds at a time, so that a phrase of many items needs little memory.
+        cuts = np.flatnonzero(np.diff(np.cumsum(times) // SEED_PAIRS)) + 1
+        for place, start, n in zip(*(np.split(x, cuts) for x in (places, low, times))):
+            own = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
+            place, item = np.repeat(place, n), self.item[own]
+            size = self.first[item + 1] - self.first[item]
+            row = np.searchsorted(first, place, side="right") - 1
+            diagonal = place - (self.starts[own] - self.first[item])
+            band = (diagonal - first[row] + size) // np.maximum(8, size // 4)
+            found.append(np.unique(np.stack([row, item, band], axis=1), axis=0))
+        return np.unique(np.concatenate(found), axis=0)
 
     def matches(self, texts: list[bytes | None], finder: _Seeds, least: float
                 ) -> list[tuple[int, int, float]]:
         """(text, item, score) of every text and item that align well enough."""
         words, hashes, grams, starts = _ngrams(texts)
         at, seed = finder.find(grams)
-        low = np.searchsorted(self.grams, finder.grams[seed])
-        high = np.searchsorted(self.grams, finder.grams[seed], side="right")
-        place = np.repeat(starts[at], high - low)
-        own = np.arange(len(place)) + np.repeat(low - np.cumsum(high - low) + (high - low), high - low)
-        item = self.item[own]
-        size = self.first[item + 1] - self.first[item]
-        slack = np.maximum(8, size // 4)
-        row = np.searchsorted(words.first, place, side="right") - 1
-        # Hits on nearly the same diagonal share one passage.
-        diagonal = place - (self.starts[own] - self.first[item])
-        band = (diagonal - words.first[row] + size) // slack
-        key = np.stack([row, item, band], axis=1)
-        key, pick = np.unique(key, axis=0, return_index=True)
+        key = self._passages(words.first, starts[at], finder.grams[seed])
+        size = self.first[key[:, 1] + 1] - self.first[key[:, 1]]
         found: dict[tuple[int, int], float] = {}
-        order = np.argsort(size[pick], kind="stable")
+        order = np.argsort(size, kind="stable")
         # Few pairs at a time, and fewer of long items, so that their tables stay small.
-        batch = np.arange(len(order)) // 512 + np.cumsum(size[pick][order]) // ALIGNED_WORDS
+        batch = np.arange(len(order)) // 512 + np.cumsum(size[order]) // ALIGNED_WORDS
         for part in np.split(order, np.flatnonzero(np.diff(batch)) + 1):
             if not len(part):
                 continue
-            (row, item, band), n = key[part].T, size[pick[part]]
-            gap = slack[pick[part]]
+            (row, item, band), n = key[part].T, size[part]
+            gap = np.maximum(8, n // 4)
             begin = words.first[row] - n + (band - 1) * gap
             reach = n + 3 * gap
             left = self._rows(self.hashes, self.first[item], self.first[item + 1], 0)
@@ -173,22 +171,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST
         block = _Block([row[1].encode() for row in rows])
         if not len(block.seeds):
             continue
-        every = spark.sparkContext.broadcast(block.seeds)
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            finder = _Seeds(every.value)
-            total = np.zeros(len(finder.grams), np.int64)
-            for batch in batches:
-                for _, part in text_chunks(batch.column(0)):
-                    total += np.bincount(finder.find(_ngrams(part)[2])[1], minlength=len(total))
-            seen = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["seed", "n"])
-
-        counts = np.zeros(len(block.seeds), np.int64)
-        for seed, n in (texts.select(text_col).mapInArrow(count, "seed long, n long")
-                        .groupBy("seed").agg(F.sum("n")).collect()):
-            counts[seed] = n
-        block.keep_rare(counts)
         sent = spark.sparkContext.broadcast(vars(block))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -129,6 +129,28 @@ def test_leaks_are_found_when_edited(spark, no_docs):
     assert decontamination.find_leaks(table, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("every", [8, 7, 6, 5])
+def test_leaks_are_found_when_every_few_words_differ(spark, every):
+    items = [[f"w{i}x{j}" for j in range(40)] for i in range(6)]
+    # Made-up copies with 12 to 20 % of their words replaced, beside whole copies.
+    edited = [[f"new{j}" if j % every == every - 1 else w for j, w in enumerate(x)] for x in items]
+    docs = [(i, " ".join(["before", *x, "after"])) for i, x in enumerate(edited + items * 3)]
+    found = decontamination.find_leaks(
+        spark.createDataFrame(docs, "doc_id int, text string"),
+        spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id int, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i % 6) for i in range(24)]
+
+
+def test_phrases_of_many_items_are_looked_up_in_parts(monkeypatch):
+    items = [f"which of the following is {i} a{i} b{i} c{i}".encode() for i in range(50)]
+    texts = [b"which of the following is it " * 9, items[7] + b" " + items[30]]
+    block = decontamination._Block(items)
+    found = sorted(block.matches(texts, decontamination._Seeds(block.seeds), 0.7))
+    assert [f[:2] for f in found] == [(1, 7), (1, 30)]
+    monkeypatch.setattr(decontamination, "SEED_PAIRS", 1)
+    assert sorted(block.matches(texts, decontamination._Seeds(block.seeds), 0.7)) == found
+
+
 def test_local_alignment_equals_the_recurrence():
     rng = np.random.default_rng(0)
     a, b = rng.integers(2, 6, (30, 9)).astype(np.uint64), rng.integers(2, 6, (30, 14)).astype(np.uint64)
@@ -163,7 +185,6 @@ def test_long_items_are_aligned_in_smaller_batches(monkeypatch):
     items = [" ".join(words[a:a + n]).encode() for a, n in ((0, 20), (100, 900), (1500, 1400))]
     texts = [b"x y z " + items[1], items[0] + b" " + items[2], b"nothing of the kind"]
     block = decontamination._Block(items)
-    block.keep_rare(np.ones(len(block.seeds), np.int64))
     seeds = decontamination._Seeds(block.seeds)
     found = sorted(block.matches(texts, seeds, 0.7))
     assert found == [(0, 1, 1.0), (1, 0, 1.0), (1, 2, 1.0)]
