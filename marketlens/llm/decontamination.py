@@ -23,6 +23,7 @@ from marketlens.llm.text import Words, sequence_hashes, text_chunks
 SEED_WORDS = 4
 BLOCK_CHARS = 8_000_000
 LEAST_SCORE = 0.7
+LONG_PASSAGE = 50  # alignment score in words that chance does not reach
 ALIGNED_WORDS = 1 << 19
 SEED_PAIRS = 1 << 20  # seeds in a text times items that have them, looked at together
 _MARKS = b".,;:!?\"'()[]"
@@ -104,8 +105,8 @@ class _Block:
             found.append(np.unique(np.stack([row, item, band], axis=1), axis=0))
         return np.unique(np.concatenate(found), axis=0)
 
-    def matches(self, texts: list[bytes | None], finder: _Seeds, least: float
-                ) -> list[tuple[int, int, float]]:
+    def matches(self, texts: list[bytes | None], finder: _Seeds, least: float,
+                long_passage: float = LONG_PASSAGE) -> list[tuple[int, int, float]]:
         """(text, item, score) of every text and item that align well enough."""
         words, hashes, grams, starts = _ngrams(texts)
         at, seed = finder.find(grams)
@@ -125,10 +126,10 @@ class _Block:
             left = self._rows(self.hashes, self.first[item], self.first[item + 1], 0)
             right = self._rows(hashes, np.maximum(begin, words.first[row]),
                                np.minimum(begin + reach, words.first[row + 1]), 1)
-            scores = local_alignment(left, right) / n
-            for r, i, score in zip(row.tolist(), item.tolist(), scores.tolist()):
-                if score >= least:
-                    found[r, i] = max(score, found.get((r, i), 0.0))
+            scores = local_alignment(left, right)
+            good = (scores / n >= least) | (scores >= long_passage)
+            for r, i, score in zip(row[good].tolist(), item[good].tolist(), (scores / n)[good].tolist()):
+                found[r, i] = max(score, found.get((r, i), 0.0))
         return [(r, i, score) for (r, i), score in found.items()]
 
     @staticmethod
@@ -153,11 +154,13 @@ def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list]:
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE,
                id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-               item_text_col: str = "text") -> DataFrame:
-    """(document id, item id, score) of every document that holds a benchmark item.
+               item_text_col: str = "text", long_passage: float = LONG_PASSAGE) -> DataFrame:
+    """(document id, item id, score) of every document that holds a benchmark item or a long
+    passage of one.
 
     ``score`` is the alignment score over the item's number of words, 1 for a word-by-word
-    copy.  Null texts hold nothing; items of fewer than ``SEED_WORDS`` words are too short to
+    copy.  It is at least ``least_score``, or the passage alone scores ``long_passage`` words.
+    Null texts hold nothing; items of fewer than ``SEED_WORDS`` words are too short to
     be told from chance and are never found.  Repeated documents and items are each listed.
     """
     spark = docs.sparkSession
@@ -179,7 +182,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST
             finder = _Seeds(own.seeds)
             for batch in batches:
                 for begin, part in text_chunks(batch.column(1)):
-                    if found := own.matches(part, finder, least_score):
+                    if found := own.matches(part, finder, least_score, long_passage):
                         row, item, score = zip(*found)
                         yield pa.RecordBatch.from_arrays(
                             [batch.column(0).take(pa.array(np.array(row) + begin)), pa.array(item, pa.int64()),

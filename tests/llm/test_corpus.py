@@ -141,6 +141,14 @@ def test_leaks_are_found_when_every_few_words_differ(spark, every):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i % 6) for i in range(24)]
 
 
+def test_long_passages_of_longer_items_are_found(spark):
+    item = [f"w{j}" for j in range(500)]
+    docs = [(0, "x y " + " ".join(item[100:400])), (1, " ".join(item[:49])), (2, " ".join(item[450:]))]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id int, text string"),
+                                       spark.createDataFrame([(7, " ".join(item))], "item_id int, text string"))
+    assert sorted(map(tuple, found.collect())) == [(0, 7, 0.6), (2, 7, 0.1)]
+
+
 def test_phrases_of_many_items_are_looked_up_in_parts(monkeypatch):
     items = [f"which of the following is {i} a{i} b{i} c{i}".encode() for i in range(50)]
     texts = [b"which of the following is it " * 9, items[7] + b" " + items[30]]
