@@ -24,7 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Every document, without later copies of runs of two lines or more."""
+    """Every document, without later copies of runs of two lines or more, or of one long line."""
     return lines.drop_repeated_lines(docs, min_lines=2).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 

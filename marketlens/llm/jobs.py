@@ -98,7 +98,7 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents without later copies of runs of two lines or more."""
+    """All documents without later copies of runs of two lines or more, or of one long line."""
     return lines.drop_repeated_lines(table(spark, source_dir, "documents"), removed_col="n_removed"
                                      ).select("doc_id", "text", "n_removed")
 

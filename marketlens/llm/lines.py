@@ -6,7 +6,8 @@ suffix that starts with the same 1, 2, 4, ... lines: suffixes of one name are an
 interval of the suffix array whose common prefix has at least that many lines, and the
 name is the place of the first copy.  A repeated run of ``min_lines`` lines or more is
 the union of its ``min_lines``-line windows, so doubling ends there, and a line goes if it
-lies in a window whose name is another place.
+lies in a window whose name is another place.  A long line is a passage in itself: it goes
+if its own name, from the first step, is another place.
 
 Every step is a grouped count or a join on narrow rows; lines that occur once drop out
 before the first join.
@@ -21,21 +22,32 @@ from marketlens.llm.columns import let
 from marketlens.sources.stored import written
 
 HAS_WORD = "[^\\x20\\x09-\\x0D]"
+LONG_LINE = 35  # words
 
 
 def _text(docs: DataFrame, text_col: str) -> Column:
     return F.coalesce(docs[text_col], F.lit(""))
 
 
-def numbered_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(place, id, content, line, line_id, left) for each line that has a word.
+def _has_words(line: Column, n: int) -> Column:
+    gap = "[\\x20\\x09-\\x0D]"
+    # Possessive, so that no line is searched twice; most are too short to be searched at all.
+    return (F.length(line) >= 2 * n - 1) & line.rlike(
+        f"^{gap}*+(?:{HAS_WORD}++{gap}++){{{n - 1}}}{HAS_WORD}")
+
+
+def numbered_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   long_line: int = LONG_LINE) -> DataFrame:
+    """(place, id, content, line, line_id, long, left) for each line that has a word.
 
     ``place`` counts on within a document and grows with the id; ``left`` is the number of
-    such lines from here to the document's end.  Rows equal in id and text count once.
+    such lines from here to the document's end; ``long`` marks lines of ``long_line`` words
+    or more.  Rows equal in id and text count once.
     """
     text = _text(docs, text_col)
     kept = F.filter(F.transform(F.split(text, "\n"), lambda x, i: F.struct(
-        i.alias("line"), F.when(x.rlike(HAS_WORD), F.xxhash64(x)).alias("line_id"))),
+        i.alias("line"), F.when(x.rlike(HAS_WORD), F.xxhash64(x)).alias("line_id"),
+        _has_words(x, long_line).alias("long"))),
         lambda e: e["line_id"].isNotNull())
     ordered = (docs.select(docs[id_col].alias("id"), F.xxhash64(text).alias("content"),
                            kept.alias("lines"))
@@ -43,21 +55,23 @@ def numbered_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = ordered.select("id", "content", F.size("lines").alias("n"), F.posexplode("lines"))
     return written(rows.select(
         F.monotonically_increasing_id().alias("place"), "id", "content", "col.line", "col.line_id",
-        (F.col("n") - F.col("pos")).alias("left")), "lines")
+        "col.long", (F.col("n") - F.col("pos")).alias("left")), "lines")
 
 
 def _named(suffixes: DataFrame, *key: str) -> DataFrame:
-    """(place, left, name) of the suffixes whose ``key`` occurs twice or more."""
+    """The suffixes whose ``key`` occurs twice or more, with a ``name`` in its place."""
     names = (suffixes.groupBy(*key).agg(F.min("place").alias("name"), F.count("*").alias("n"))
              .where("n > 1").drop("n"))
     # As a table of its own, so that the join can split a line that fills many rows.
     names = written(names, "repeated")
-    return suffixes.join(names, list(key)).select("place", "left", "name")
+    return suffixes.join(names, list(key)).drop(*key)
 
 
 def repeated_windows(lines: DataFrame, min_lines: int) -> DataFrame:
-    """(place, left, name) of every window of ``min_lines`` lines that occurs twice or more."""
-    named, size = written(_named(lines.select("place", "left", "line_id"), "line_id"), "names"), 1
+    """(place, name, size) of every window of ``min_lines`` lines, and of every long line, that
+    occurs twice or more."""
+    single = written(_named(lines.select("place", "left", "long", "line_id"), "line_id"), "names")
+    named, size = single.drop("long"), 1
     while size < min_lines:
         # The next name comes from two shorter ones, which overlap in the last step.
         step = min(size, min_lines - size)
@@ -65,27 +79,36 @@ def repeated_windows(lines: DataFrame, min_lines: int) -> DataFrame:
         longer = named.where(F.col("left") >= size + step).join(after, "place")
         named = written(_named(longer.withColumnRenamed("name", "here"), "here", "next"), "names")
         size += step
-    return named
+    return (named.select("place", "name", F.lit(min_lines).alias("size"))
+            .union(single.where("long").select("place", "name", F.lit(1))))
+
+
+def _later_copies(lines: DataFrame, min_lines: int) -> DataFrame:
+    """(place, shift) of each line in a later copy, which the first precedes by ``shift``."""
+    windows = repeated_windows(lines, min_lines).where("name < place")
+    return windows.select((F.col("place") - F.col("name")).alias("shift"), F.explode(
+        F.sequence("place", F.col("place") + F.col("size") - 1)).alias("place"))
 
 
 def repeated_runs(lines: DataFrame, min_lines: int = 2) -> DataFrame:
     """Maximal later copies: (id, content, first_line, last_line, copied_from), where the
     last is the place of the first copy's first line."""
-    later = (repeated_windows(lines, min_lines).where("name < place")
+    later = (_later_copies(lines, min_lines).distinct()
              .join(lines.select("place", "id", "content", "line"), "place"))
-    # Neighbouring windows that copy neighbouring places belong to one run.
-    by_shift = Window.partitionBy("id", "content", F.col("place") - F.col("name")).orderBy("place")
+    # Neighbouring lines that copy neighbouring places belong to one run.
+    by_shift = Window.partitionBy("id", "content", "shift").orderBy("place")
     runs = later.withColumn("run", F.col("place") - F.row_number().over(by_shift))
-    ends = (runs.groupBy("id", "content", (F.col("place") - F.col("name")).alias("shift"), "run")
-            .agg(F.min("line").alias("first_line"), F.min("name").alias("copied_from"),
-                 (F.max("place") + min_lines - 1).alias("place")))
-    return (ends.join(lines.select("place", F.col("line").alias("last_line")), "place")
-            .select("id", "content", "first_line", "last_line", "copied_from"))
+    return (runs.groupBy("id", "content", "shift", "run")
+            .agg(F.min("line").alias("first_line"), F.max("line").alias("last_line"),
+                 F.min(F.col("place") - F.col("shift")).alias("copied_from"))
+            .drop("shift", "run"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, id_col: str = "doc_id",
-                        text_col: str = "text", removed_col: str | None = None) -> DataFrame:
-    """``docs`` without the later copies of repeated runs of ``min_lines`` lines or more.
+                        text_col: str = "text", removed_col: str | None = None,
+                        long_line: int = LONG_LINE) -> DataFrame:
+    """``docs`` without the later copies of repeated runs of ``min_lines`` lines or more, and
+    of single lines of ``long_line`` words or more.
 
     The first copy, by id and then place in the text, stays.  Lines without a word stay and
     do not interrupt a run.  A text may become empty; its row stays.  Rows that repeat both
@@ -93,10 +116,9 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, id_col: str = "doc_
     id comes before all others.  ``removed_col`` names a column for the number of lines
     removed.
     """
-    lines = numbered_lines(docs, id_col, text_col)
-    later = repeated_windows(lines, min_lines).where("name < place")
-    gone = later.select(F.explode(F.sequence("place", F.col("place") + (min_lines - 1))).alias("place"))
-    gone = (gone.distinct().join(lines, "place").groupBy("id", "content")
+    lines = numbered_lines(docs, id_col, text_col, long_line)
+    gone = (_later_copies(lines, min_lines).select("place").distinct()
+            .join(lines, "place").groupBy("id", "content")
             .agg(F.collect_list("line").alias("gone")))
     key = F.struct(docs[id_col].alias("id"), F.xxhash64(_text(docs, text_col)).alias("content"))
 

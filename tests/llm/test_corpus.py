@@ -64,6 +64,17 @@ def test_line_runs_equal_brute_force(spark):
             assert row.text == expected.get(rows[row.doc_id]), (size, row)
 
 
+def test_one_long_line_is_a_run(spark):
+    passage, shorter = (" \t".join(f"{c}{i}" for i in range(n)) for c, n in (("p", 35), ("q", 34)))
+    texts = [f"{c}1\n{passage}\n{c}2\n{shorter}\n{c}3" for c in "abc"] + [passage]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for size in (2, 3):
+        found = dict(lines.drop_repeated_lines(docs, size).collect())
+        assert found == {0: texts[0], 1: f"b1\nb2\n{shorter}\nb3", 2: f"c1\nc2\n{shorter}\nc3", 3: ""}
+    runs = lines.repeated_runs(lines.numbered_lines(docs), 2).collect()
+    assert sorted((r.id, r.first_line, r.last_line) for r in runs) == [(1, 1, 1), (2, 1, 1), (3, 0, 0)]
+
+
 def test_repeated_runs_are_maximal(spark):
     docs = spark.createDataFrame([(1, "a\nb\nc\nd"), (2, "x\na\nb\nc\ny\nc\nd"), (3, "b\nq")], "doc_id int, text string")
     table = lines.numbered_lines(docs)
