@@ -1,8 +1,8 @@
 """URL verdicts from explicit rules and learned path templates.
 
 URLs without a rule are judged by a tree of path templates.  Per host, a path segment
-becomes a wildcard where it is a number or where the tree branches into too many values;
-branches of a host whose labelled pages do equally well, as far as a test on proportions
+becomes a wildcard where it is a number, or where the tree branches into many values and
+this one has few pages; branches of a host whose labelled pages do equally well, as far as a test on proportions
 can tell, are merged; and a template is blocked if its smoothed share of good pages is
 low.  All steps are grouped counts and joins.
 """
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from marketlens.sources.stored import written
 
 
-DEPTH = 4            # path segments told apart; deeper ones count as one wildcard
-MOST_BRANCHES = 20   # values of a segment below one node before it becomes a wildcard
+MOST_BRANCHES = 20   # values of a segment below one node before rare ones become wildcards
+FILLED_PAGES = 10    # pages that keep a value from becoming a wildcard
 PRIOR_WEIGHT = 10.0  # labelled pages that the overall share of good pages counts for
 LEAST_PURITY = 0.5
 SAME_BELOW_Z = 1.96
@@ -45,20 +45,32 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> t
 
 def _templates(pages: DataFrame) -> DataFrame:
     """Adds ``template``: the path with its variable segments as wildcards."""
-    parts = F.slice(F.array_remove(F.split("path", "/"), ""), 1, DEPTH)
     numeric = lambda x: F.when(x.rlike("^[^A-Za-z]*[0-9][^A-Za-z]*(\\.[a-z]{1,5})?$"), "*").otherwise(x)
-    tree = pages.withColumns({"parts": F.transform(parts, numeric), "template": F.lit("")})
-    for depth in range(DEPTH):
-        at = F.get("parts", F.lit(depth))
-        # Values first, then their number: a host with most of the pages costs no more.  As
-        # a table of its own, so that the join can split such a host.
-        wide = written(tree.where(at.isNotNull()).select("host", "template", at.alias("value")).distinct()
-                .groupBy("host", "template").count().where(F.col("count") > MOST_BRANCHES)
-                .select("host", "template", F.lit(True).alias("wide")), "branches")
-        tree = tree.join(wide, ["host", "template"], "left").withColumn("template", F.when(
-            at.isNull(), F.col("template")).otherwise(F.concat(
-                "template", F.lit("/"), F.when(F.col("wide"), "*").otherwise(at)))).drop("wide")
-    return tree.drop("parts")
+    tree = pages.withColumns({"parts": F.transform(F.array_remove(F.split("path", "/"), ""), numeric),
+                              "template": F.lit("")})
+    done, tree, depth = tree.where(F.size("parts") == 0).drop("parts"), tree.where(F.size("parts") > 0), 0
+    while not tree.isEmpty():
+        tree = tree.withColumn("value", F.get("parts", F.lit(depth)))
+        # Counts first: a host with most of the pages costs no more.  As tables of their own,
+        # so that the joins can split such a host.
+        values = written(tree.groupBy("host", "template", "value").count(), "values")
+        nodes = written(values.groupBy("host", "template").agg(
+            F.sum("count").alias("n"), (F.count("*") > MOST_BRANCHES).alias("wide"))
+            .where(F.col("n") > MOST_BRANCHES).drop("n"), "branches")
+        filled = values.where(F.col("count") >= FILLED_PAGES).select(
+            "host", "template", "value", F.lit(True).alias("filled"))
+        # Nodes of few pages cannot branch widely further down: the rest of the path stays.
+        rest = F.array_join(F.slice("parts", depth + 1, F.size("parts")), "/")
+        segment = F.when(F.col("wide") & F.col("filled").isNull(), "*").otherwise(F.col("value"))
+        more = F.col("wide").isNotNull() & (F.size("parts") > depth + 1)
+        tree = written(tree.join(nodes, ["host", "template"], "left")
+                       .join(filled, ["host", "template", "value"], "left")
+                       .select(*pages.columns, F.when(more, F.col("parts")).alias("parts"), F.concat(
+                           "template", F.lit("/"), F.when(F.col("wide").isNull(), rest).otherwise(segment)
+                       ).alias("template")), "templates")
+        done = done.union(tree.where("parts is null").select(*done.columns))
+        tree, depth = tree.where("parts is not null"), depth + 1
+    return done
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str]],

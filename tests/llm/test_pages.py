@@ -64,3 +64,16 @@ def test_learned_templates_block_bad_branches(spark):
     rows = urls.judge_urls(spark.createDataFrame(pages, "page_id int, url string"), labels, []).collect()
     assert {r.template for r in rows} == {"/offers/*", "/news/*"}
     assert {(r.page_id % 2, r.verdict) for r in rows} == {(0, "allow"), (1, "block")}
+
+
+def test_bad_branches_are_blocked_deep_down_and_among_many(spark):
+    deep = [f"http://deep.org/a/b/c/d/{'offers' if i % 2 else 'news'}/page-{i}" for i in range(80)]
+    wide = [f"http://wide.org/section-{chr(97 + i % 25)}/page-{i}" for i in range(1000)]
+    few = ["http://few.org/a/b/c/d/e/f", "http://few.org/"]
+    pages = list(enumerate(deep + wide + few))
+    bad = {i for i, url in pages if "/offers/" in url or "/section-c/" in url}
+    labels = spark.createDataFrame([(i, i not in bad) for i, _ in pages], "id int, good boolean")
+    rows = urls.judge_urls(spark.createDataFrame(pages, "page_id int, url string"), labels, []).collect()
+    assert {r.page_id for r in rows if r.verdict == "block"} == bad and len(rows) == len(pages)
+    assert {r.template for r in rows} == {"/a/b/c/d/offers/*", "/a/b/c/d/news/*", "/a/b/c/d/e/f", ""} | {
+        f"/section-{chr(97 + i)}/*" for i in range(25)}
