@@ -4,8 +4,9 @@ Rows are ordered by a 64-bit key whose upper bits come from the text and whose l
 bits from the id, so equal texts lie side by side and a text that fills many rows can
 still be cut.  A size-weighted sample of keys gives quantile boundaries of many small
 ranges; their true sizes are then measured, ranges that turn out too full are cut
-again, and consecutive ranges are dealt to the shards.  Only keys and sizes are
-shuffled, never texts.
+again, and consecutive ranges are dealt to the shards.  Rows of one key that overfill a
+range are numbered and cut by a hash of their number.  Only keys and sizes are shuffled,
+never texts.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.sources.stored import written
+
 RANGES_PER_SHARD = 64
 SAMPLES_PER_RANGE = 16
 _SIDE = 32  # bounds searched at once
@@ -82,17 +85,27 @@ def shard_rows(docs: DataFrame, n_shards: int = 8, id_col: str = "doc_id", text_
         bounds = sorted({*bounds, *new})
         ranges = _measured(narrow, bounds)
 
-    shards, slots, before, counted = {}, {}, 0, [0] * n_shards
-    for r in ranges:
-        shard = min(n_shards - 1, int((before + r["bytes"] / 2) * n_shards / total))
-        shards[r["range"]], slots[r["range"]] = shard, counted[shard]
-        before += r["bytes"]
-        counted[shard] += r["rows"]
-    plan = docs.sparkSession.createDataFrame(
-        [(r, shards[r], slots[r]) for r in shards], "_range int, _shard int, _first long")
-    placed = keyed.withColumn("_range", _range_of(F.col("_key"), bounds))
-    order = Window.partitionBy("_range").orderBy("_key", id_col, "_size")
+    placed = keyed.withColumns({"_range": _range_of(F.col("_key"), bounds), "_part": F.lit(0)})
+    parts = [(r["range"], 0, r["rows"], r["bytes"]) for r in ranges]
+    if same := {r["range"]: min(r["rows"], round(2 * r["bytes"] / most))
+                for r in ranges if r["bytes"] > most and r["rows"] > 1}:
+        pieces = docs.sparkSession.createDataFrame(list(same.items()), "_range int, _pieces int")
+        # Stored with their numbers, so that a row has the same one whenever it is read.
+        numbered = written(placed.withColumn("_part", F.monotonically_increasing_id()), "numbered")
+        placed = numbered.join(F.broadcast(pieces), "_range", "left").withColumn("_part", F.coalesce(
+            F.pmod(F.xxhash64("_part"), "_pieces").cast("int"), F.lit(0))).drop("_pieces")
+        parts = (placed.groupBy("_range", "_part").agg(F.count("*"), F.sum("_size"))
+                 .orderBy("_range", "_part").collect())
+
+    plan, before, counted = [], 0, [0] * n_shards
+    for number, part, rows, size in parts:
+        shard = min(n_shards - 1, int((before + size / 2) * n_shards / total))
+        plan.append((number, part, shard, counted[shard]))
+        before += size
+        counted[shard] += rows
+    plan = docs.sparkSession.createDataFrame(plan, "_range int, _part int, _shard int, _first long")
+    order = Window.partitionBy("_range", "_part").orderBy("_key", id_col, "_size")
     return (placed.withColumn("_place", F.row_number().over(order))
-            .join(F.broadcast(plan), "_range")
+            .join(F.broadcast(plan), ["_range", "_part"])
             .withColumn("_slot", F.col("_first") + F.col("_place") - 1)
-            .drop("_key", "_range", "_first", "_place"))
+            .drop("_key", "_range", "_part", "_first", "_place"))

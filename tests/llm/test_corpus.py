@@ -199,6 +199,21 @@ def test_shards_are_even_and_gapless(spark, odd_docs, odd_rows, no_docs):
     assert sharding.shard_rows(no_docs).count() == 0
 
 
+def test_rows_equal_in_id_and_text_are_spread_over_shards(spark):
+    same = F.col("n") % 3 == 0
+    docs = spark.range(9000).withColumnRenamed("id", "n").select(
+        F.when(same, 7).otherwise(F.col("n") + 10).alias("id"),
+        F.when(same, "the same text").otherwise(F.concat(F.lit("text "), "n")).alias("text"), "n")
+    rows = sharding.shard_rows(docs, 8, id_col="id").collect()
+    assert sorted(r.n for r in rows) == list(range(9000))
+    size, slots = Counter(), {}
+    for r in rows:
+        size[r._shard] += r._size
+        slots.setdefault(r._shard, []).append(r._slot)
+    assert len(size) == 8 and max(size.values()) < 1.05 * min(size.values())
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_long_items_are_aligned_in_smaller_batches(monkeypatch):
     words = [f"w{i}" for i in range(3000)]
     items = [" ".join(words[a:a + n]).encode() for a, n in ((0, 20), (100, 900), (1500, 1400))]
