@@ -13,6 +13,9 @@ of a corpus folder.
 * ``urls``            - URL verdicts from rules and learned path templates.
 * ``decontamination`` - passages of benchmark items in training documents.
 * ``sharding``        - even shards from sampled split points.
+* ``search``          - the best documents for each query, from an index of all texts.
+* ``chat``            - conversations as training text, by compiled templates.
+* ``spellings``       - spelling variants of frequent words.
 """
 
 import sys

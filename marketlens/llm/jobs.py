@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (decontamination, lines, pieces, quality, secrets, sharding, simhash,
+from marketlens.llm import (decontamination, lines, pieces, quality, search, secrets, sharding, simhash,
                             substrings, urls, warc)
 from marketlens.session import shared_path
 
@@ -113,3 +113,9 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
     """Removes every sequence of 35 words that occurs more than once from all documents."""
     found = substrings.remove_repeats(table(spark, source_dir, "documents"), window=35)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best, by BM25 over all documents."""
+    index = search.build_index(table(spark, source_dir, "documents"))
+    return search.search(index, table(spark, source_dir, "benchmark"), k=20)
