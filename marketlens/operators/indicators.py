@@ -325,14 +325,37 @@ def seller_dispatch_days_by_state(timed_lines: DataFrame, located: DataFrame,
 def freight_share_by_category(categorised: DataFrame) -> DataFrame:
     """Total freight over total goods value of each category's lines; null without value."""
     return categorised.groupBy("category").agg(
-        F.count(F.lit(1)).alias("item_count"),
         ratio(F.sum("freight"), F.sum("price")).alias("freight_share"))
 
 
 def review_score_by_late_days(late: DataFrame) -> DataFrame:
-    """Number and mean score of reviews per whole number of days late, begun days not counted."""
+    """Mean score and number of reviews per whole number of days late, begun days not counted."""
     return late.groupBy(F.floor("days_late").alias("late_days")).agg(
-        F.count("score").alias("review_count"), F.avg("score").alias("avg_score"))
+        F.avg("score").alias("avg_score"), F.count("score").alias("review_count"))
+
+
+def delivery_time_curves(located: DataFrame) -> DataFrame:
+    """Share of each state's orders still awaited after every day since purchase on which some
+    arrive, by the Kaplan-Meier estimate.
+
+    An order without a delivery time counts as awaited up to the latest time known from any
+    order.  Left out are orders that won't arrive (canceled, unavailable), and those whose
+    arrival is unknown: delivered ones without a time, and times not after the purchase.
+    """
+    status, arrived = F.col("order_status"), F.col("delivered_at").isNotNull()
+    latest = located.agg(F.greatest(F.max("purchased_at"), F.max("delivered_at"))).first()[0]
+    end = F.coalesce("delivered_at", F.lit(latest).cast("timestamp_ntz"))
+    known = (~status.isin("canceled", "unavailable")
+             & F.when(arrived, F.col("delivered_at") > F.col("purchased_at")).otherwise(status != F.lit("delivered")))
+    per_day = (located.where(known)
+               .groupBy("state", F.floor(days_between(F.col("purchased_at"), end)).cast("int").alias("day"))
+               .agg(F.count(F.lit(1)).alias("orders"), F.count("delivered_at").alias("arrived_count")))
+    # One row per state and day from here on.
+    by_day = Window.partitionBy("state").orderBy("day")
+    onward = by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    waiting = F.product(1 - F.col("arrived_count") / F.col("at_risk")).over(by_day)
+    return (per_day.withColumn("at_risk", F.sum("orders").over(onward)).where(F.col("arrived_count") > 0)
+            .select("state", "day", "at_risk", "arrived_count", waiting.alias("waiting_share")))
 
 
 def buyer_cohorts(orders: DataFrame, shoppers: DataFrame, states: DataFrame) -> DataFrame:

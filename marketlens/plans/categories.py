@@ -19,7 +19,8 @@ def category_sales(spark: SparkSession, source_dir: str, fmt: str = "parquet") -
 def freight_share_by_category(spark: SparkSession, source_dir: str,
                               fmt: str = "parquet") -> DataFrame:
     """Freight as a share of goods value per English category."""
-    return ind.freight_share_by_category(Prepared.of(spark, source_dir, fmt).items_categorized)
+    return (ind.freight_share_by_category(Prepared.of(spark, source_dir, fmt).items_with_sellers)
+            .orderBy(F.desc("freight_share"), "category"))
 
 
 def category_sellers(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -61,6 +62,10 @@ CATEGORY_SALES_SQL = PREPARED_VIEWS_SQL + """
 SELECT category, count(*) AS item_count, avg(price) AS avg_price, avg(freight) AS avg_freight
 FROM items_with_sellers GROUP BY category ORDER BY item_count DESC, category"""
 
+FREIGHT_SHARE_BY_CATEGORY_SQL = PREPARED_VIEWS_SQL + """
+SELECT category, sum(freight) / nullif(sum(price), 0) AS freight_share
+FROM items_with_sellers GROUP BY category ORDER BY freight_share DESC, category"""
+
 CATEGORY_SELLERS_SQL = PREPARED_VIEWS_SQL + """
 SELECT category, count(DISTINCT seller_id) AS seller_count
 FROM items_with_sellers GROUP BY category"""

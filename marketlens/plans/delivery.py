@@ -26,6 +26,11 @@ def review_score_by_late_days(spark: SparkSession, source_dir: str,
     return ind.review_score_by_late_days(Prepared.of(spark, source_dir, fmt).late_deliveries)
 
 
+def delivery_time_curves(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Share of orders still awaited after each day since purchase, per customer state."""
+    return ind.delivery_time_curves(Prepared.of(spark, source_dir, fmt).stored("orders_located").orders_located)
+
+
 def delivery_days_quantiles_by_state(spark: SparkSession, source_dir: str,
                                      fmt: str = "parquet") -> DataFrame:
     """Approximate median and 90th percentile of delivery days per customer state."""
@@ -73,6 +78,26 @@ SELECT seller_state, buyer_state, count(*) AS line_count, avg(freight) AS avg_fr
        avg(km) AS avg_distance_km, avg(delivery_days) AS avg_delivery_days
 FROM lanes GROUP BY seller_state, buyer_state"""
 
+REVIEW_SCORE_BY_LATE_DAYS_SQL = PREPARED_VIEWS_SQL + """
+SELECT CAST(floor(days_late) AS BIGINT) AS late_days, avg(score) AS avg_score, count(*) AS review_count
+FROM late_deliveries GROUP BY late_days"""
+
+DELIVERY_TIME_CURVES_SQL = PREPARED_VIEWS_SQL + """,
+observed AS (
+    SELECT state, delivered_at IS NOT NULL AS arrived,
+           (epoch_us(coalesce(delivered_at, (SELECT greatest(max(purchased_at), max(delivered_at))
+                                             FROM orders_located))) - epoch_us(purchased_at))
+               // 86400000000 AS day
+    FROM orders_located
+    WHERE order_status NOT IN ('canceled', 'unavailable')
+          AND CASE WHEN delivered_at IS NULL THEN order_status <> 'delivered' ELSE delivered_at > purchased_at END),
+days AS (SELECT state, day, count(*) AS arrived_count FROM observed WHERE arrived GROUP BY state, day),
+risk AS (SELECT d.state, d.day, d.arrived_count, count(*) AS at_risk
+         FROM days d JOIN observed o ON o.state = d.state AND o.day >= d.day GROUP BY ALL)
+SELECT state, CAST(day AS INTEGER) AS day, at_risk, arrived_count,
+       product(1 - arrived_count / at_risk) OVER (PARTITION BY state ORDER BY day) AS waiting_share
+FROM risk"""
+
 LATE_DELIVERY_SHARE_BY_STATE_SQL = PREPARED_VIEWS_SQL + """
 SELECT state, count(order_id) AS delivered_count,
        count(*) FILTER (WHERE delivered_at > estimated_at) AS late_count,

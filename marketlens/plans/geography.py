@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import indicators as ind
+from marketlens.operators import nearest
 from marketlens.operators.places import place_names
 from marketlens.plans.base_sql import PREPARED_VIEWS_SQL
 from marketlens.plans.common import Prepared
@@ -108,6 +109,12 @@ def city_spellings(spark: SparkSession, source_dir: str, fmt: str = "parquet") -
     return place_names([src.raw(name) for name in ("shoppers", "merchants", "geo_points")])
 
 
+def nearest_sellers(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The five sellers nearest to each shopper, by their postcodes."""
+    src = Prepared.of(spark, source_dir, fmt).src
+    return nearest.nearest_sellers(src.shoppers, src.merchants, src.geo_points)
+
+
 BUYER_COHORTS_SQL = PREPARED_VIEWS_SQL + """,
 bought AS (SELECT s.customer_unique_id AS person, ol.order_id,
                   date_trunc('month', ol.purchased_at)::DATE AS month
@@ -169,3 +176,14 @@ SELECT state, count(seller_id) AS seller_count FROM sellers_located
 GROUP BY state ORDER BY seller_count DESC, state"""
 
 CITY_CENTROIDS_SQL = PREPARED_VIEWS_SQL + "SELECT * FROM city_centroids"
+
+NEAREST_SELLERS_SQL = """
+WITH points AS (SELECT zip_prefix, avg(lat) AS lat, avg(lng) AS lng FROM geo_points GROUP BY zip_prefix),
+pairs AS (
+    SELECT s.customer_id, m.seller_id, 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(b.lat - a.lat) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lng - a.lng) / 2), 2)))) AS distance_km
+    FROM shoppers s JOIN points a ON s.zip_prefix = a.zip_prefix
+    CROSS JOIN (merchants m JOIN points b ON m.zip_prefix = b.zip_prefix)),
+ranked AS (SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY distance_km, seller_id)
+                                    AS INTEGER) AS rank, seller_id, distance_km FROM pairs)
+SELECT * FROM ranked WHERE rank <= 5"""

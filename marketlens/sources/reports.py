@@ -37,6 +37,7 @@ READ_OPTIONS = {
 
 # Declared columns of every saved report, for reading them back typed.
 REPORT_SCHEMAS: dict[str, str] = {
+    "recommendation_quality": "method string, people bigint, hit_share double",
     "orders_by_state": "state string, order_count bigint",
     "cities_above_mean": "city string, order_count bigint",
     "order_value_overall": "avg_goods double, avg_freight double",

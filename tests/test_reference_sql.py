@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import pytest
 
-from marketlens.plans import (audit, categories, delivery, geography, payments, regression, reviews,
+from marketlens.plans import (audit, categories, delivery, geography, payments, products, regression, reviews,
                               scorecards, segmentation, views)
 from tests.conftest import duck_on, rows_close
 
 MODULES = [views, geography, categories, reviews, payments, delivery, scorecards,
-           segmentation, regression, audit]
+           segmentation, regression, audit, products]
 
 
 def _cases():
