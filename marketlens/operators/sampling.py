@@ -5,15 +5,17 @@ the sample is the ``n`` rows of smallest rank: the same seed and rows give the s
 sample whatever the partitioning, and different seeds give independent draws.
 
 Sorting the whole table for ``n`` rows would send ``n`` rows from every partition
-to one task.  Instead, one pass over the keys counts, for every power-of-two rank
-threshold, how many rows fall below it; the smallest threshold that keeps at least
-``n`` rows is exact (the ``n`` smallest ranks all lie below it) and keeps fewer than
+to one task.  Instead, one pass over the keys counts the rows by the bits of their rank,
+which tells how many fall below every power of two; the smallest such threshold that keeps
+at least ``n`` rows is exact (the ``n`` smallest ranks all lie below it) and keeps fewer than
 about ``2n`` rows.  Only those candidates are stored and ordered.  As the rank follows
 from the key, Spark applies the threshold below the joins that made the input.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,6 @@ from marketlens.sources.stored import written
 RANK_BITS = 53
 
 
-def _thresholds() -> list[int]:
-    """Rank thresholds 2^53, 2^52, ..., 1."""
-    return [1 << (RANK_BITS - j) for j in range(RANK_BITS + 1)]
-
-
 def draw_samples(df: DataFrame, n: int, key: list[str] | tuple[str, ...],
                  seeds: list[int] | tuple[int, ...], disjoint: bool = False) -> list[DataFrame]:
     """One sample of ``min(n, rows)`` rows of ``df`` per seed, drawn independently
@@ -47,16 +44,15 @@ def draw_samples(df: DataFrame, n: int, key: list[str] | tuple[str, ...],
     ranks = [f"_rank{i}" for i in range(len(seeds))]
     ranked = df.withColumns({r: uniform_hash(s, *key) for r, s in zip(ranks, seeds)})
 
-    thresholds = _thresholds()
-    counts = [F.count_if(F.col(r) < F.lit(t)).alias(f"{r}_{j}")
-              for r in ranks for j, t in enumerate(thresholds)]
-    row = ranked.agg(*counts).first()  # one row of bounded size
-
+    bits = F.array(*[F.length(F.bin(r)) for r in ranks])
+    counts = (ranked.select(F.posexplode(bits).alias("draw", "bits"))
+              .groupBy("draw", "bits").count().collect())  # at most one row per seed and bit
     chosen = []
-    for i, r in enumerate(ranks):
+    for i in range(len(ranks)):
         need = 2 * n if disjoint and i == 1 else n
-        ok = [j for j, _ in enumerate(thresholds) if row[f"{r}_{j}"] >= need]
-        chosen.append(thresholds[max(ok)] if ok else thresholds[0])
+        own = {row["bits"]: row["count"] for row in counts if row["draw"] == i}
+        below = accumulate(own.get(b, 0) for b in range(1, RANK_BITS + 1))
+        chosen.append(1 << next((b for b, rows in enumerate(below, 1) if rows >= need), RANK_BITS))
 
     keep = None
     for r, t in zip(ranks, chosen):
