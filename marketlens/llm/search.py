@@ -30,7 +30,7 @@ from marketlens.llm.text import Words, text_chunks
 from marketlens.sources.stored import written
 
 BLOCK = 128             # postings
-SHARD_TERMS = 1 << 22   # term occurrences that fill a shard
+SHARD_TERMS = 1 << 21   # term occurrences that fill a shard
 SHARD_DOCS = 1 << 16
 QUERY_CHARS = 4_000_000  # of the queries searched for at once
 
@@ -76,10 +76,12 @@ class _ShardBuilder:
         if not full.any():
             return
         keys, at, same = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        terms = [words.data[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
+        terms = pa.array([words.data[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())],
+                         pa.binary())
         doc = np.repeat(np.cumsum(full) - 1, length)
         pair, times = np.unique(same * full.sum() + doc, return_counts=True)
-        self.parts.append((keys, terms, pair // full.sum(), pair % full.sum() + self.n_docs, times))
+        self.parts.append((keys, terms, *(x.astype(np.int32) for x in (
+            pair // full.sum(), pair % full.sum() + self.n_docs, times))))
         self.ids.append(ids.filter(pa.array(full)))
         self.lengths.append(length[full])
         self.n_docs += int(full.sum())
@@ -101,9 +103,10 @@ class _ShardBuilder:
         keys, terms, which, docs, times = zip(*self.parts)
         shift = np.cumsum([0] + [len(k) for k in keys[:-1]])
         _, at, same = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        terms = [t for part in terms for t in part]
+        terms = pa.concat_arrays(terms).take(pa.array(at)).cast(pa.string())
         term = same[np.concatenate([w + s for w, s in zip(which, shift)])]
         doc, times = number[np.concatenate(docs)], np.concatenate(times)
+        self.parts = []
         order = np.argsort(term * self.n_docs + doc)
         term, doc, times = term[order], doc[order], times[order]
 
@@ -122,8 +125,8 @@ class _ShardBuilder:
              as_int(byte_edges[ends] - byte_edges[heads[own]])], fields=list(schema.field("blocks").type.value_type))
         n = len(heads)
         yield pa.RecordBatch.from_arrays([
-            pa.array(np.full(n, shard)), pa.array([terms[i] for i in at.tolist()], pa.binary()).cast(pa.string()),
-            pa.array(sizes), pa.array(np.add.reduceat(times, heads)),
+            pa.array(np.full(n, shard)), terms, pa.array(sizes),
+            pa.array(np.add.reduceat(times, heads, dtype=np.int64)),
             pa.ListArray.from_arrays(as_int(np.append(np.searchsorted(starts, heads), len(starts))), blocks),
             pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(
                 byte_edges[np.append(heads, len(term))].astype(np.int32)), pa.py_buffer(data)]),
