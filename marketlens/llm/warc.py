@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.sources.stored import written
+
 CHUNK_BYTES = 1 << 20
 VERSION = b"WARC/1.1\r\n"
 DATE = "1970-01-01T00:00:00Z"
@@ -89,7 +91,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                                  F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))))
     first = (rows.select("payload_digest", F.col("page").cast(id_type).alias("id"))
              .groupBy("payload_digest").agg(F.min("id").cast("string").alias("refers_to")))
-    linked = rows.join(first, "payload_digest")
+    # As a table of its own, so that the join can split a payload that many pages share.
+    linked = rows.join(written(first, "payloads"), "payload_digest")
     again = (F.col("total_bytes") >= least_bytes) & ~F.col("page").eqNullSafe(F.col("refers_to"))
     records = linked.select(
         "page", "url", "total_bytes", "payload_digest",
@@ -121,11 +124,11 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                         "Page-ID": row["page"],
                         "Refers-To-Page": row["refers_to"],
                         "Content-Type": "text/html",
-                        "Content-Length": len(chunk)})[len(VERSION):] + chunk + b"\r\n\r\n"],
+                        "Content-Length": len(chunk)}) + chunk],
                         pa.binary())], ["value"])
 
     (records.mapInArrow(write, "value binary").select(F.col("value").cast("string"))
-     .write.option("lineSep", VERSION.decode()).option("compression", "gzip").text(path))
+     .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

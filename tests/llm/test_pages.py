@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import glob
+import gzip
+
 from marketlens.llm import urls, warc
 from tests.llm import brute
 
@@ -33,6 +36,44 @@ def test_archives_round_trip(spark, scratch):
         ("8", "response", None)}
 
 
+def test_archives_hold_whole_records(spark, scratch):
+    """Read by the format's own rules: a version line, headers, and as many bytes as they say."""
+    pages = spark.createDataFrame(PAGES, "page_id int, url string, html string")
+    warc.write_archives(pages, f"{scratch}/warc", chunk_bytes=999)
+    found = 0
+    for name in glob.glob(f"{scratch}/warc/*.gz"):
+        with gzip.open(name) as file:
+            while line := file.readline():
+                assert line == b"WARC/1.1\r\n"
+                fields = dict(x.rstrip(b"\r\n").split(b": ", 1) for x in iter(file.readline, b"\r\n"))
+                assert {b"WARC-Type", b"WARC-Record-ID", b"WARC-Date"} <= set(fields)
+                file.read(int(fields[b"Content-Length"]))
+                assert file.read(4) == b"\r\n\r\n"
+                found += 1
+    assert found == warc.read_archives(spark, f"{scratch}/warc").count() > len(PAGES)
+
+
+def test_a_payload_of_many_pages_is_split(spark, scratch):
+    """The join finds the pages of one payload in several tasks if joins of large tables may
+    be split."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    pages = spark.range(4000).selectExpr("id as page_id", "'u' as url", "if(id % 2 = 0, 'same', 'x' || id) as html")
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        warc.write_archives(pages.repartition(16), f"{scratch}/warc")
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
+    sizes = [r["count"] for r in spark.read.option("lineSep", warc.VERSION.decode()).text(f"{scratch}/warc")
+             .where("value like '%revisit%'").groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 1999 and max(sizes) < 1000
+
+
 def test_small_payloads_can_be_stored_each(spark, scratch):
     pages = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab")], "page_id int, url string, html string")
     warc.write_archives(pages, f"{scratch}/warc", least_bytes=3)
