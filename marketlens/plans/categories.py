@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import indicators as ind
+from marketlens.operators.forecast import weekly_forecast
 from marketlens.plans.base_sql import PREPARED_VIEWS_SQL
 from marketlens.plans.common import Prepared
 
@@ -23,6 +24,14 @@ def freight_share_by_category(spark: SparkSession, source_dir: str,
             .orderBy(F.desc("freight_share"), "category"))
 
 
+def weekly_sales_forecast(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Weekly lines per category for the last four full weeks and the coming four, with forecasts."""
+    p = Prepared.of(spark, source_dir, fmt)
+    lines = p.items_categorized.select("order_id", "category").join(
+        p.src.only("shop_orders", "purchased_at"), "order_id")
+    return weekly_forecast(lines)
+
+
 def category_sellers(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     """Exact distinct sellers per English category."""
     return ind.category_sellers(Prepared.of(spark, source_dir, fmt).items_with_sellers)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import indicators as ind
 from marketlens.operators import nearest
-from marketlens.operators.places import place_names
+from marketlens.operators.places import place_names, repaired_places
 from marketlens.plans.base_sql import PREPARED_VIEWS_SQL
 from marketlens.plans.common import Prepared
 
@@ -109,6 +109,12 @@ def city_spellings(spark: SparkSession, source_dir: str, fmt: str = "parquet") -
     return place_names([src.raw(name) for name in ("shoppers", "merchants", "geo_points")])
 
 
+def city_repairs(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Every place name with the town that it stands for, so that misspelt ones count there."""
+    src = Prepared.of(spark, source_dir, fmt).src
+    return repaired_places([src.shoppers, src.merchants, src.geo_points])
+
+
 def nearest_sellers(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     """The five sellers nearest to each shopper, by their postcodes."""
     src = Prepared.of(spark, source_dir, fmt).src

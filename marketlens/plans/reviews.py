@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import indicators as ind
+from marketlens.operators import terms
 from marketlens.plans.base_sql import PREPARED_VIEWS_SQL
 from marketlens.plans.common import Prepared
 
@@ -34,6 +35,13 @@ def review_score_by_category(spark: SparkSession, source_dir: str,
     return ind.review_score_by_category(p.items_categorized, p.src.reviews)
 
 
+def review_terms(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Words and phrases of review texts with their reviews and mean score."""
+    p = Prepared.of(spark, source_dir, fmt)
+    texts = p.src.only("reviews", "score", "comment_title", "comment_message")
+    return terms.review_terms(texts.join(p.order_places.select("order_id"), "order_id"))
+
+
 def review_answer_days_by_state(spark: SparkSession, source_dir: str,
                                 fmt: str = "parquet") -> DataFrame:
     """Mean days from review creation to answer per customer state."""
@@ -61,3 +69,13 @@ SELECT city, avg(score) AS avg_score FROM order_reviews GROUP BY city"""
 
 REVIEW_SCORE_BY_CATEGORY_SQL = PREPARED_VIEWS_SQL + """
 SELECT category, avg(score) AS avg_score FROM item_reviews GROUP BY category"""
+
+REVIEW_TERMS_SQL = PREPARED_VIEWS_SQL + """,
+texts AS (SELECT DISTINCT r.review_id, r.order_id, r.score, t.place, regexp_extract_all(
+              nfc_normalize(lower(CASE t.place WHEN 1 THEN r.comment_title ELSE r.comment_message END)),
+              '[\\p{L}\\p{M}]+') AS words
+          FROM reviews_clean r JOIN orders_located o ON r.order_id = o.order_id, (VALUES (1), (2)) t(place)),
+terms AS (SELECT review_id, order_id, score, unnest(words) AS term FROM texts
+          UNION SELECT review_id, order_id, score, unnest(list_transform(
+              range(1, len(words)), lambda i: words[i] || ' ' || words[i + 1])) FROM texts)
+SELECT term, count(*) AS review_count, avg(score) AS avg_score FROM terms GROUP BY term"""
