@@ -66,9 +66,12 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Secrets found in every document, as counts and spans."""
-    ledger = shared_path(spark, "llm", f"secret-ledger-{uuid.uuid4().hex}")
+def document_secrets(spark: SparkSession, source_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets found in every document, as counts and spans.
+
+    Pass the same ``ledger`` folder each time, and only texts new to it are scanned.
+    """
+    ledger = ledger or shared_path(spark, "llm", f"secret-ledger-{uuid.uuid4().hex}")
     found = secrets.scan_texts(table(spark, source_dir, "documents").select("doc_id", "text"), ledger)
     base = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
