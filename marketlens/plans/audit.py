@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.audit import REFERENCES, failed_checks
@@ -32,18 +32,16 @@ def source_audit(spark: SparkSession, source_dir: str, output_dir: str | None =
         if table not in KEEP_REPEATS:
             rows = rows.distinct()
         flagged, checks = failed_checks(rows, table, known)
-        flagged = written(flagged, f"audited-{table}")
-        (flagged.where(F.size("failed") > 0).withColumn("check_name", F.explode("failed"))
-         .drop("failed").write.mode("overwrite").parquet(f"{out}/{table}"))
+        # Counted in the pass that writes the failing rows; no others are stored.
+        seen = Observation()
         failing = [F.count_if(F.array_contains("failed", c)).alias(c) for c in checks]
-        counts.append(flagged.agg(F.count(F.lit(1)).alias("rows_checked"), *failing).select(
-            F.inline(F.array(*[F.struct(F.lit(c).alias("check_name"), F.lit(table).alias("table_name"),
-                                        "rows_checked", F.col(c).alias("rows_failing"))
-                               for c in checks]))))
-    result = counts[0]
-    for other in counts[1:]:
-        result = result.union(other)
-    return result
+        (flagged.observe(seen, F.count(F.lit(1)).alias("rows_checked"), *failing)
+         .withColumn("check_name", F.explode("failed")).drop("failed")
+         .write.mode("overwrite").parquet(f"{out}/{table}"))
+        found = seen.get  # without any value if an empty table needed no task
+        counts += [(c, table, found.get("rows_checked", 0), found.get(c, 0)) for c in checks]
+    return spark.createDataFrame(
+        counts, "check_name string, table_name string, rows_checked bigint, rows_failing bigint")
 
 
 SOURCE_AUDIT_SQL = """

@@ -13,6 +13,7 @@ from marketlens.operators import segmentation as seg
 from marketlens.operators.places import place_name
 from marketlens.plans import audit, delivery, geography, reports
 from marketlens.sources.reports import read_report
+from marketlens.sources.schemas import TABLE_NAMES
 from tests.hand_fixture import write_fixture
 
 
@@ -127,3 +128,10 @@ def test_audit_sets_failing_rows_aside(spark, market, scratch):
 def test_supplementary_reports_read_back(spark, market, scratch):
     for row in reports.supplementary_reports(spark, market, scratch).collect():
         assert read_report(spark, f"{scratch}/{row.report}").count() == row.row_count
+
+
+def test_audit_of_empty_tables(spark, market, tmp_path, scratch):
+    for name in TABLE_NAMES:
+        spark.read.parquet(f"{market}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = audit.source_audit(spark, str(tmp_path), scratch).collect()
+    assert len(rows) == 11 and {(r.rows_checked, r.rows_failing) for r in rows} == {(0, 0)}
