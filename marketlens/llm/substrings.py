@@ -248,8 +248,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     anchors = written(anchors, "anchors")
     shards = _cut_segments(texts.select("a", "b", "text"), distinct.join(anchors, "anchor"), window)
     masks = written(_match(shards, window).union(_count_windows(shards)), "masks")
-    known = (items.select("a", "b", "segment").join(masks, "segment").groupBy("a", "b")
-             .agg(F.collect_set(F.struct("segment", "mask")).alias("masks")))
+    # As a table of its own, so that the join can split a text that fills many rows.
+    known = written(items.select("a", "b", "segment").join(masks, "segment").groupBy("a", "b")
+                    .agg(F.collect_set(F.struct("segment", "mask")).alias("masks")), "known")
     schema = StructType([StructField(id_col, docs.schema[id_col].dataType), StructField("text", StringType()),
                          StructField("n_words", LongType()), StructField("n_removed", LongType())])
 
