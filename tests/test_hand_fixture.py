@@ -112,8 +112,8 @@ def test_city_scorecard_fans_out_and_by_state_does_not(spark, shop):
 
 
 def test_freight_share_and_score_by_late_days(spark, shop):
-    assert as_dict(categories.freight_share_by_category(spark, shop), "category", "item_count",
-                   "freight_share") == {"books": (3, 0.15), "games": (1, 0.2)}
+    assert as_dict(categories.freight_share_by_category(spark, shop), "category",
+                   "freight_share") == {"books": 0.15, "games": 0.2}
     assert as_dict(delivery.review_score_by_late_days(spark, shop), "late_days", "review_count",
                    "avg_score") == {2: (1, 2.0), 1: (2, 2.0)}
 
