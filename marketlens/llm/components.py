@@ -12,7 +12,8 @@ def _stars(links: DataFrame, small: bool) -> DataFrame:
     """Ties the neighbours of each node to the smallest node among them: only those
     below the node (``small``), or only those above it."""
     both = links if small else links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    lowest = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+    # As a table of its own, so that the join can split a node with very many links.
+    lowest = written(both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m")), "lowest")
     tied = both.join(lowest, "u")
     if small:  # every v is below u
         out = tied.select(F.col("v").alias("u"), F.col("m").alias("v")).union(

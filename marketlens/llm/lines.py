@@ -1,24 +1,24 @@
 """Removal of later copies of repeated line runs.
 
-All lines of the corpus, numbered in document order, form one sequence of line ids that
-is never matched across documents.  Prefix doubling names each suffix by the first
-suffix that starts with the same 1, 2, 4, ... lines: suffixes of one name are an
-interval of the suffix array whose common prefix has at least that many lines, and the
-name is the place of the first copy.  A repeated run of ``min_lines`` lines or more is
-the union of its ``min_lines``-line windows, so doubling ends there, and a line goes if it
-lies in a window whose name is another place.  A long line is a passage in itself: it goes
-if its own name, from the first step, is another place.
-
-Every step is a grouped count or a join on narrow rows; lines that occur once drop out
-before the first join.
+The line ids of all documents form one sequence, in document order and with a gap after each
+document.  Prefix doubling names every suffix by the first suffix that starts with the same
+1, 2, 4, ... lines.  Suffixes of one name are an interval of the suffix array with that
+common prefix.  Doubling goes on until all names are unique, so the last interval in which a
+suffix is not the first tells where its longest earlier copy begins.  The common prefix of
+the two is measured with the same names, longest first, and is a maximal repeated run.  The
+lines of these runs are deleted.  A long line is a passage in itself: it goes if its own
+name is another place.
+
+Every step is a grouped count or a join on narrow rows; suffixes whose start occurs once drop
+out, so each step has fewer rows than the one before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.columns import let
+from marketlens.llm.columns import free_names, let
 from marketlens.sources.stored import written
 
 HAS_WORD = "[^\\x20\\x09-\\x0D]"
@@ -38,11 +38,11 @@ def _has_words(line: Column, n: int) -> Column:
 
 def numbered_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    long_line: int = LONG_LINE) -> DataFrame:
-    """(place, id, content, line, line_id, long, left) for each line that has a word.
+    """(place, id, content, line, line_id, long) for each line that has a word.
 
-    ``place`` counts on within a document and grows with the id; ``left`` is the number of
-    such lines from here to the document's end; ``long`` marks lines of ``long_line`` words
-    or more.  Rows equal in id and text count once.
+    ``place`` counts on within a document, grows with the id and skips one number after each
+    document; ``long`` marks lines of ``long_line`` words or more.  Rows equal in id and text
+    count once.
     """
     text = _text(docs, text_col)
     kept = F.filter(F.transform(F.split(text, "\n"), lambda x, i: F.struct(
@@ -52,10 +52,10 @@ def numbered_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ordered = (docs.select(docs[id_col].alias("id"), F.xxhash64(text).alias("content"),
                            kept.alias("lines"))
                .dropDuplicates(["id", "content"]).orderBy("id", "content"))
-    rows = ordered.select("id", "content", F.size("lines").alias("n"), F.posexplode("lines"))
-    return written(rows.select(
-        F.monotonically_increasing_id().alias("place"), "id", "content", "col.line", "col.line_id",
-        "col.long", (F.col("n") - F.col("pos")).alias("left")), "lines")
+    gap = F.array(F.lit(None))
+    rows = ordered.select("id", "content", F.explode(F.concat("lines", gap)).alias("e"))
+    return written(rows.select(F.monotonically_increasing_id().alias("place"), "id", "content", "e.*")
+                   .where("line is not null"), "lines")
 
 
 def _named(suffixes: DataFrame, *key: str) -> DataFrame:
@@ -64,44 +64,64 @@ def _named(suffixes: DataFrame, *key: str) -> DataFrame:
              .where("n > 1").drop("n"))
     # As a table of its own, so that the join can split a line that fills many rows.
     names = written(names, "repeated")
-    return suffixes.join(names, list(key)).drop(*key)
+    return written(suffixes.join(names, list(key)).drop(*key), "names")
 
 
-def repeated_windows(lines: DataFrame, min_lines: int) -> DataFrame:
-    """(place, name, size) of every window of ``min_lines`` lines, and of every long line, that
-    occurs twice or more."""
-    single = written(_named(lines.select("place", "left", "long", "line_id"), "line_id"), "names")
-    named, size = single.drop("long"), 1
-    while size < min_lines:
-        # The next name comes from two shorter ones, which overlap in the last step.
-        step = min(size, min_lines - size)
-        after = named.select((F.col("place") - step).alias("place"), F.col("name").alias("next"))
-        longer = named.where(F.col("left") >= size + step).join(after, "place")
-        named = written(_named(longer.withColumnRenamed("name", "here"), "here", "next"), "names")
-        size += step
-    return (named.select("place", "name", F.lit(min_lines).alias("size"))
-            .union(single.where("long").select("place", "name", F.lit(1))))
-
+def prefix_intervals(lines: DataFrame, min_lines: int) -> list[tuple[int, DataFrame]]:
+    """(size, suffixes) for prefixes of 1, 2, 4, ... lines up to ``min_lines``, then of twice as
+    many each time, until no two suffixes share one.
 
-def _later_copies(lines: DataFrame, min_lines: int) -> DataFrame:
-    """(place, shift) of each line in a later copy, which the first precedes by ``shift``."""
-    windows = repeated_windows(lines, min_lines).where("name < place")
-    return windows.select((F.col("place") - F.col("name")).alias("shift"), F.explode(
-        F.sequence("place", F.col("place") + F.col("size") - 1)).alias("place"))
+    ``suffixes`` has the ``place`` of every suffix whose first ``size`` lines occur twice or
+    more, and as ``name`` the first place where they do.
+    """
+    named, size = _named(lines.select("place", "long", "line_id"), "line_id"), 1
+    levels = []
+    while not named.isEmpty():
+        levels.append((size, named))
+        # The next name comes from two shorter ones, which overlap where min_lines is reached.
+        step = min(size, min_lines - size) if size < min_lines else size
+        after = named.select((F.col("place") - step).alias("place"), F.col("name").alias("next"))
+        longer = named.select("place", F.col("name").alias("here")).join(after, "place")
+        named, size = _named(longer, "here", "next"), size + step
+    return levels
+
+
+def _runs(lines: DataFrame, min_lines: int) -> DataFrame:
+    """(place, name, length) of each maximal later copy: ``length`` lines from ``place`` on equal
+    those from ``name`` on.  Long lines that start no such copy are listed with length 1."""
+    levels = prefix_intervals(lines, min_lines)
+    runs = lines.select("place", F.col("place").alias("name"), F.lit(0).alias("length")).limit(0)
+    long_lines = runs
+    if levels:
+        long_lines = levels[0][1].where("long and name < place").select("place", "name", F.lit(1).alias("length"))
+    for size, suffixes in levels:
+        if size >= min_lines:
+            runs = runs.union(suffixes.where("name < place").select("place", "name", F.lit(size)))
+    longest = written(runs.groupBy("place").agg(F.max(F.struct("length", "name")).alias("last"))
+                      .select("place", "last.name", "last.length"), "copies")
+    # A copy that only continues the one a line before is part of it.
+    before = longest.where("length > 1").select((F.col("place") + 1).alias("place"), (F.col("name") + 1).alias("name"))
+    runs = longest.join(before, ["place", "name"], "left_anti").withColumn("from_size", F.col("length"))
+    for size, suffixes in reversed(levels[:-1]):
+        here = suffixes.select(F.col("place").alias("here"), F.col("name").alias("here_name"))
+        there = suffixes.select(F.col("place").alias("there"), F.col("name").alias("there_name"))
+        same = (F.col("from_size") > size) & (F.col("here_name") == F.col("there_name"))
+        runs = written(
+            runs.join(here, F.col("place") + F.col("length") == F.col("here"), "left")
+            .join(there, F.col("name") + F.col("length") == F.col("there"), "left")
+            .select("place", "name", (F.col("length") + F.when(same, size).otherwise(0)).alias("length"),
+                    "from_size"), "runs")
+    return runs.drop("from_size").union(long_lines.join(longest, "place", "left_anti"))
 
 
 def repeated_runs(lines: DataFrame, min_lines: int = 2) -> DataFrame:
     """Maximal later copies: (id, content, first_line, last_line, copied_from), where the
-    last is the place of the first copy's first line."""
-    later = (_later_copies(lines, min_lines).distinct()
-             .join(lines.select("place", "id", "content", "line"), "place"))
-    # Neighbouring lines that copy neighbouring places belong to one run.
-    by_shift = Window.partitionBy("id", "content", "shift").orderBy("place")
-    runs = later.withColumn("run", F.col("place") - F.row_number().over(by_shift))
-    return (runs.groupBy("id", "content", "shift", "run")
-            .agg(F.min("line").alias("first_line"), F.max("line").alias("last_line"),
-                 F.min(F.col("place") - F.col("shift")).alias("copied_from"))
-            .drop("shift", "run"))
+    last is the place of the earlier copy's first line.  Runs may overlap."""
+    last = lines.select(F.col("place").alias("last"), F.col("line").alias("last_line"))
+    return (_runs(lines, min_lines).join(lines, "place")
+            .join(last, F.col("place") + F.col("length") - 1 == F.col("last"))
+            .select("id", "content", F.col("line").alias("first_line"), "last_line",
+                    F.col("name").alias("copied_from")))
 
 
 def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, id_col: str = "doc_id",
@@ -117,21 +137,23 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, id_col: str = "doc_
     removed.
     """
     lines = numbered_lines(docs, id_col, text_col, long_line)
-    gone = (_later_copies(lines, min_lines).select("place").distinct()
+    copied = F.explode(F.sequence("place", F.col("place") + F.col("length") - 1)).alias("place")
+    gone_col, key_col, found_key = free_names(docs, "gone", "key", "found_key")
+    gone = (_runs(lines, min_lines).select(copied).distinct()
             .join(lines, "place").groupBy("id", "content")
-            .agg(F.collect_list("line").alias("gone")))
+            .agg(F.collect_list("line").alias(gone_col)))
     key = F.struct(docs[id_col].alias("id"), F.xxhash64(_text(docs, text_col)).alias("content"))
 
     def rest(all_lines: Column) -> Column:
-        places = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("_gone"))
+        places = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col(gone_col))
         return F.array_join(F.transform(places, lambda i: F.get(all_lines, i)), "\n")
 
-    found = gone.select(F.struct("id", "content").alias("_gone_key"), F.col("gone").alias("_gone"))
-    joined = docs.withColumn("_key", key).join(
-        found, F.col("_key").eqNullSafe(F.col("_gone_key")), "left")
-    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(
+    found = gone.select(F.struct("id", "content").alias(found_key), gone_col)
+    joined = docs.withColumn(key_col, key).join(
+        found, F.col(key_col).eqNullSafe(F.col(found_key)), "left")
+    text = F.when(F.col(gone_col).isNull(), F.col(text_col)).otherwise(
         let(F.split(F.col(text_col), "\n"), rest))
     columns = [text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
     if removed_col:
-        columns.append(F.coalesce(F.size("_gone"), F.lit(0)).alias(removed_col))
+        columns.append(F.coalesce(F.size(gone_col), F.lit(0)).alias(removed_col))
     return joined.select(*columns)

@@ -5,8 +5,8 @@ bits from the id, so equal texts lie side by side and a text that fills many row
 still be cut.  A size-weighted sample of keys gives quantile boundaries of many small
 ranges; their true sizes are then measured, ranges that turn out too full are cut
 again, and consecutive ranges are dealt to the shards.  Rows of one key that overfill a
-range are numbered and cut by a hash of their number.  Only keys and sizes are shuffled,
-never texts.
+range are numbered and cut by a hash of their number.  Keys and sizes alone decide; the rows
+themselves are shuffled once, for their slots, with the columns that the caller keeps.
 """
 
 from __future__ import annotations
@@ -14,11 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.columns import free_names
 from marketlens.sources.stored import written
 
 RANGES_PER_SHARD = 64
 SAMPLES_PER_RANGE = 16
 _SIDE = 32  # bounds searched at once
+_OWN_COLUMNS = {"_key", "_range", "_part", "_pieces", "_first", "_place"}
 
 
 def _range_of(key: Column, bounds: list[int]) -> Column:
@@ -47,9 +49,15 @@ def shard_rows(docs: DataFrame, n_shards: int = 8, id_col: str = "doc_id", text_
 
     A row's size is its text's UTF-8 bytes plus one; a null text counts as empty.  Shards
     differ in bytes by about one range, ``1 / ranges_per_shard`` of a shard, or by the
-    longest text if that is more.  Rows equal in id and text are interchangeable.  The
-    driver sees one row per range.  An empty table stays empty.
+    longest text if that is more.  Columns of these three names are replaced, all others stay.
+    Rows equal in id and text are interchangeable.  The driver sees one row per range.  An
+    empty table stays empty.
     """
+    taken = [c for c in docs.columns if c.lower() in _OWN_COLUMNS]
+    hidden = dict(zip(taken, free_names(docs, *taken)))
+    shown = {new: old for old, new in hidden.items()}
+    docs = docs.withColumnsRenamed(hidden)
+    id_col, text_col = hidden.get(id_col, id_col), hidden.get(text_col, text_col)
     text = F.coalesce(docs[text_col], F.lit(""))
     by_text = F.xxhash64(text).bitwiseAND(F.lit(~((1 << 24) - 1)))
     by_id = F.shiftrightunsigned(F.xxhash64(docs[id_col].cast("string"), F.lit("id")), 40)
@@ -60,7 +68,7 @@ def shard_rows(docs: DataFrame, n_shards: int = 8, id_col: str = "doc_id", text_
     total = narrow.agg(F.sum("_size")).first()[0] or 0
     if not total:
         return (keyed.withColumns({"_shard": F.lit(0), "_slot": F.lit(0).cast("long")})
-                .drop("_key"))
+                .drop("_key").withColumnsRenamed(shown))
 
     def splitters(rows: DataFrame, size: int, pieces: int) -> list[int]:
         """Quantiles of a sample that takes a row with a chance in proportion to its size."""
@@ -108,4 +116,4 @@ def shard_rows(docs: DataFrame, n_shards: int = 8, id_col: str = "doc_id", text_
     return (placed.withColumn("_place", F.row_number().over(order))
             .join(F.broadcast(plan), ["_range", "_part"])
             .withColumn("_slot", F.col("_first") + F.col("_place") - 1)
-            .drop("_key", "_range", "_part", "_first", "_place"))
+            .drop("_key", "_range", "_part", "_first", "_place").withColumnsRenamed(shown))

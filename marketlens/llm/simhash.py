@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from marketlens.llm.columns import free_names
 from marketlens.llm.components import components
 from marketlens.llm.text import Words, text_chunks
 from marketlens.sources.stored import written
@@ -102,7 +103,8 @@ def _grouped(rows: DataFrame, id_col: str, max_bits: int) -> DataFrame:
     links = components(close_pairs(distinct.select("fingerprint"), max_bits, segments))
     rooted = distinct.join(links, distinct["fingerprint"] == links["node"], "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    # As a table of its own, so that the join can split a very large component.
+    least = written(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "components")
     return rows.join(rooted.join(least, "root").drop("least"), "fingerprint")
 
 
@@ -126,13 +128,13 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_co
     A row without an id stays only if its whole group has none.  Of rows that share the
     smallest id, one stays.
     """
-    keyed = docs.withColumn("_text_hash", F.xxhash64(F.coalesce(docs[text_col], F.lit(""))))
+    text_hash, chosen_id, chosen_hash = free_names(docs, "text_hash", "id", "hash")
+    keyed = docs.withColumn(text_hash, F.xxhash64(F.coalesce(docs[text_col], F.lit(""))))
     # The fingerprint follows from the text, so id and text hash name a row.
     ids = keyed.select(F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"),
-                                F.col("_text_hash").alias("hash")).alias("key"), text_col)
-    rows = written(fingerprints(ids, shingle, "key", text_col), "fingerprints")
+                                F.col(text_hash).alias("hash")).alias("key"), F.col(text_col).alias("text"))
+    rows = written(fingerprints(ids, shingle, "key", "text"), "fingerprints")
     chosen = _grouped(rows, "key", max_bits).select(
-        F.col("component_id.id").alias("_id"), F.col("component_id.hash").alias("_hash")).distinct()
-    return (keyed.join(chosen, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")),
-                       "left_semi")
-            .dropDuplicates([id_col, "_text_hash"]).drop("_text_hash"))
+        F.col("component_id.id").alias(chosen_id), F.col("component_id.hash").alias(chosen_hash)).distinct()
+    same = F.col(id_col).eqNullSafe(F.col(chosen_id)) & (F.col(text_hash) == F.col(chosen_hash))
+    return keyed.join(chosen, same, "left_semi").dropDuplicates([id_col, text_hash]).drop(text_hash)

@@ -224,3 +224,34 @@ def test_long_items_are_aligned_in_smaller_batches(monkeypatch):
     assert found == [(0, 1, 1.0), (1, 0, 1.0), (1, 2, 1.0)]
     monkeypatch.setattr(decontamination, "ALIGNED_WORDS", 1)
     assert sorted(block.matches(texts, seeds, 0.7)) == found
+
+
+@pytest.mark.parametrize("size", [2, 5, 12, 50])
+def test_long_line_runs_equal_brute_force(spark, size):
+    rng = random.Random(size)
+    shared = [[f"{rng.choice('abc')} {rng.randrange(9)}" for _ in range(n)] for n in (3, 20, 50, 130)]
+    rows = []
+    for i in range(40):
+        parts = []
+        for _ in range(rng.randrange(4)):
+            passage = rng.choice(shared)
+            start = rng.randrange(len(passage))
+            parts += passage[start:start + rng.choice([2, 7, 60, 130])] + [f"own {i}"] * rng.randrange(3)
+        rows.append((i, "\n".join(parts)))
+    rows += [(40, "\n".join(["again"] * 300)), (41, "\n".join(["again"] * 120)), (42, rows[3][1])]
+    expected = brute.without_repeated_lines(rows, size)
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    for row in lines.drop_repeated_lines(docs, size).collect():
+        assert row.text == expected[rows[row.doc_id]], (size, row.doc_id)
+
+
+def test_columns_of_any_name_are_kept(spark):
+    names = ["_key", "_gone", "_gone_key", "_text_hash", "_id", "_hash", "_range", "_part", "_first", "_place",
+             "_pieces", "id", "text_hash", "place", "key"]
+    docs = spark.createDataFrame([(i, f"a b\nc d\n{i // 2}", *(f"{n}{i}" for n in names)) for i in range(6)],
+                                 ["doc_id", "text", *names])
+    for result, count in ((lines.drop_repeated_lines(docs), 6), (simhash.keep_one_of_each(docs), None),
+                          (sharding.shard_rows(docs, 2), 6)):
+        rows = result.collect()
+        assert count in (None, len(rows)) and result.columns[:len(docs.columns)] == docs.columns
+        assert all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
