@@ -1,22 +1,21 @@
 """URL verdicts from explicit rules and learned path templates.
 
 URLs without a rule are judged by a tree of path templates.  Per host, a path segment
-becomes a wildcard where it is a number, or where the tree branches into many values and
-this one has few pages; branches of a host whose labelled pages do equally well, as far as a test on proportions
+becomes a wildcard where it is a number, leads to one page only, or has no sure share of the
+pages of its node, which a test on proportions decides at any size of the crawl; branches of a host whose labelled pages do equally well, as far as a test on proportions
 can tell, are merged; and a template is blocked if its smoothed share of good pages is
 low.  All steps are grouped counts and joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.sources.stored import written
 
 
-MOST_BRANCHES = 20   # values of a segment below one node before rare ones become wildcards
-FILLED_PAGES = 10    # pages that keep a value from becoming a wildcard
+LEAST_SHARE = 0.01   # of a node's pages that a segment must surely have to stay apart
 PRIOR_WEIGHT = 10.0  # labelled pages that the overall share of good pages counts for
 LEAST_PURITY = 0.5
 SAME_BELOW_Z = 1.96
@@ -44,33 +43,44 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> t
 
 
 def _templates(pages: DataFrame) -> DataFrame:
-    """Adds ``template``: the path with its variable segments as wildcards."""
+    """Adds ``template``: the path with its variable segments as wildcards.
+
+    All levels of the tree are counted in one pass over the distinct paths, so deep paths
+    take no more steps than short ones.
+    """
     numeric = lambda x: F.when(x.rlike("^[^A-Za-z]*[0-9][^A-Za-z]*(\\.[a-z]{1,5})?$"), "*").otherwise(x)
-    tree = pages.withColumns({"parts": F.transform(F.array_remove(F.split("path", "/"), ""), numeric),
-                              "template": F.lit("")})
-    done, tree, depth = tree.where(F.size("parts") == 0).drop("parts"), tree.where(F.size("parts") > 0), 0
-    while not tree.isEmpty():
-        tree = tree.withColumn("value", F.get("parts", F.lit(depth)))
-        # Counts first: a host with most of the pages costs no more.  As tables of their own,
-        # so that the joins can split such a host.
-        values = written(tree.groupBy("host", "template", "value").count(), "values")
-        nodes = written(values.groupBy("host", "template").agg(
-            F.sum("count").alias("n"), (F.count("*") > MOST_BRANCHES).alias("wide"))
-            .where(F.col("n") > MOST_BRANCHES).drop("n"), "branches")
-        filled = values.where(F.col("count") >= FILLED_PAGES).select(
-            "host", "template", "value", F.lit(True).alias("filled"))
-        # Nodes of few pages cannot branch widely further down: the rest of the path stays.
-        rest = F.array_join(F.slice("parts", depth + 1, F.size("parts")), "/")
-        segment = F.when(F.col("wide") & F.col("filled").isNull(), "*").otherwise(F.col("value"))
-        more = F.col("wide").isNotNull() & (F.size("parts") > depth + 1)
-        tree = written(tree.join(nodes, ["host", "template"], "left")
-                       .join(filled, ["host", "template", "value"], "left")
-                       .select(*pages.columns, F.when(more, F.col("parts")).alias("parts"), F.concat(
-                           "template", F.lit("/"), F.when(F.col("wide").isNull(), rest).otherwise(segment)
-                       ).alias("template")), "templates")
-        done = done.union(tree.where("parts is null").select(*done.columns))
-        tree, depth = tree.where("parts is not null"), depth + 1
-    return done
+    pages = pages.withColumn("parts", F.transform(F.array_remove(F.split("path", "/"), ""), numeric))
+    shapes = written(pages.groupBy("host", "parts").agg(F.count("*").alias("n"))
+                     .withColumn("shape", F.monotonically_increasing_id()), "path-shapes")
+    # A branch is known by the combined hashes of its host and of all segments down to it,
+    # each hashed with its place; without the last segment, that is the node it leaves.
+    down = Window.partitionBy("shape").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    steps = written(
+        shapes.select("shape", "n", F.xxhash64("host").alias("root"), F.posexplode("parts").alias("place", "value"))
+        .withColumn("step", F.xxhash64("place", "value"))
+        .withColumn("branch", F.bit_xor("step").over(down).bitwiseXOR(F.col("root")))
+        .select("shape", "n", "place", "branch", F.col("branch").bitwiseXOR(F.col("step")).alias("node")), "path-steps")
+    # As tables of their own, so that the joins can split a host with most of the pages.
+    branches = written(steps.groupBy("node", "branch").agg(F.sum("n").alias("pages")), "branches")
+    nodes = written(branches.groupBy("node").agg(F.sum("pages").alias("node_pages")), "nodes")
+    kinds = branches.join(nodes, "node").select(
+        "branch", ((F.col("pages") > 1) & (_least_share(F.col("pages"), F.col("node_pages")) >= LEAST_SHARE)
+                   ).alias("fixed"), (F.col("node_pages") == 1).alias("alone"))
+    marks = steps.join(kinds, "branch").groupBy("shape").agg(
+        F.sort_array(F.collect_list(F.struct("place", "fixed"))).alias("marks"),
+        F.bool_or(F.col("alone") & (F.col("place") == 0)).alias("alone"))
+    named = F.transform("parts", lambda x, i: F.when(
+        F.col("alone") | F.get("marks", i)["fixed"], x).otherwise("*"))
+    templates = shapes.join(marks, "shape", "left").select("host", "parts", F.when(
+        F.size("parts") == 0, "").otherwise(F.concat(F.lit("/"), F.array_join(named, "/"))).alias("template"))
+    return written(pages.join(templates, ["host", "parts"]).drop("parts"), "templates")
+
+
+def _least_share(part: Column, whole: Column) -> Column:
+    """Lower end of the 95% interval (Wilson's) of a share."""
+    share, z2 = part / whole, SAME_BELOW_Z ** 2
+    spread = SAME_BELOW_Z * F.sqrt(share * (1 - share) / whole + z2 / (4 * whole * whole))
+    return (share + z2 / (2 * whole) - spread) / (1 + z2 / whole)
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str]],
@@ -80,7 +90,8 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str]]
     ``labels`` has an ``id`` and a boolean ``good`` for some pages; of contradictory ones
     each counts.  ``verdict`` is the longest fitting rule's, else ``block`` for templates
     whose purity is below ``LEAST_PURITY``.  Without any labels, nothing else is blocked.
-    A null URL, or one without a host, has an empty host and path.
+    A null URL, or one without a host, has an empty host and path.  The only page of a host
+    keeps its path as the template.
     """
     host, path = url_parts(pages[url_col])
     tree = _templates(pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path")))

@@ -170,6 +170,32 @@ def test_phrases_of_many_items_are_looked_up_in_parts(monkeypatch):
     assert sorted(block.matches(texts, decontamination._Seeds(block.seeds), 0.7)) == found
 
 
+def test_rare_words_lose_no_match_of_shared_phrases(monkeypatch):
+    rng = random.Random(5)
+    phrase = "which of the following is true about".split()
+    items = [phrase * rng.choice([0, 1, 1]) + [f"w{rng.randrange(300)}" for _ in range(rng.choice([2, 6, 25, 90]))]
+             for _ in range(400)]
+    edited = lambda words: [f"new{rng.randrange(99)}" if rng.random() < 0.12 else w for w in words]
+    texts = [" ".join(phrase + edited(rng.choice(items)) + edited(rng.choice(items))).encode() for _ in range(150)]
+    matches = {}
+    for shared in (0, decontamination.SHARED_SEED, 10**9):
+        monkeypatch.setattr(decontamination, "SHARED_SEED", shared)
+        block = decontamination._Block([" ".join(x).encode() for x in items])
+        matches[shared] = sorted(block.matches(texts, decontamination._Seeds(block.seeds), 0.7))
+    plain = matches.pop(10**9)
+    assert len(plain) > 100 and all(found == plain for found in matches.values())
+
+
+def test_short_items_are_found_word_by_word(spark):
+    docs = spark.createDataFrame([(0, "It is Blue, whale!"), (1, "blue"), (2, "whale blue"), (3, None), (4, "")],
+                                 "doc_id int, text string")
+    items = spark.createDataFrame([(0, "blue whale"), (1, "Blue"), (2, "is blue whale"), (3, "blue blue"), (4, ""),
+                                   (5, "blue whale")], "item_id int, text string")
+    found = decontamination.find_leaks(docs, items).collect()
+    assert sorted(map(tuple, found)) == [(0, 0, 1.0), (0, 1, 1.0), (0, 2, 1.0), (0, 5, 1.0), (1, 1, 1.0), (2, 1, 1.0)]
+    assert [tuple(r) for r in decontamination.find_leaks(docs, items, least_words=3).collect()] == [(0, 2, 1.0)]
+
+
 def test_local_alignment_equals_the_recurrence():
     rng = np.random.default_rng(0)
     a, b = rng.integers(2, 6, (30, 9)).astype(np.uint64), rng.integers(2, 6, (30, 14)).astype(np.uint64)

@@ -118,3 +118,15 @@ def test_bad_branches_are_blocked_deep_down_and_among_many(spark):
     assert {r.page_id for r in rows if r.verdict == "block"} == bad and len(rows) == len(pages)
     assert {r.template for r in rows} == {"/a/b/c/d/offers/*", "/a/b/c/d/news/*", "/a/b/c/d/e/f", ""} | {
         f"/section-{chr(97 + i)}/*" for i in range(25)}
+
+
+def test_templates_do_not_change_with_the_size_of_the_crawl(spark):
+    templates = []
+    for size in (1, 40):
+        pages = [(i, f"http://h.org/{'shop' if i % 3 else 'blog'}/{'/'.join('abcdefgh' * 5)}/"
+                     f"{'new' if i % 2 else 'old'}/{chr(97 + i % 26)}{'x' * i}/end") for i in range(30 * size)]
+        labels = spark.createDataFrame([], "id int, good boolean")
+        rows = urls.judge_urls(spark.createDataFrame(pages, "page_id int, url string"), labels, []).collect()
+        templates.append({r.template for r in rows})
+    deep = "/".join("abcdefgh" * 5)
+    assert templates[0] == templates[1] == {f"/{a}/{deep}/{b}/*/*" for a in ("shop", "blog") for b in ("new", "old")}
