@@ -35,10 +35,10 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, source_dir: st
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item, but for items so short that any text may hold them."""
     keyed = docs.withColumn("_text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
     leaks = decontamination.find_leaks(keyed, jobs.table(spark, source_dir, "benchmark"),
-                                       id_col="_text_hash")
+                                       id_col="_text_hash", least_words=decontamination.SEED_WORDS)
     return keyed.join(leaks.select("_text_hash").distinct(), "_text_hash", "left_anti").drop("_text_hash")
 
 
