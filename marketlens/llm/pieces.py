@@ -25,6 +25,14 @@ MARKER = "▁"
 KNOWN_UNITS = 1_000_000
 
 
+def _made_by_merges(path: str) -> bool:
+    from sentencepiece import sentencepiece_model_pb2 as model_format
+
+    with open(path, "rb") as file:
+        spec = model_format.ModelProto.FromString(file.read()).trainer_spec
+    return spec.model_type == model_format.TrainerSpec.BPE
+
+
 @dataclass
 class PieceModel:
     """A vocabulary: bytes of each id, log scores, and the trie of its ordinary pieces.
@@ -75,7 +83,7 @@ class PieceModel:
         byte_ids = {int(model.id_to_piece(i)[3:-1], 16): i for i in ids if model.is_byte(i)}
         scores = np.array([model.get_score(i) for i in ids])
         ordinary = np.array([i not in special and not model.is_byte(i) for i in ids])
-        if np.all(scores[ordinary] == np.round(scores[ordinary])):
+        if _made_by_merges(path):
             scores = np.where(ordinary, -np.log(np.maximum(-scores, 0) + 2), 0.0)
         return cls.build([(model.id_to_piece(i), float(scores[i])) for i in ids], byte_ids, special)
 
