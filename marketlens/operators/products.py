@@ -1,7 +1,9 @@
-"""Products bought together, recommendations, and prices at a product's previous sale."""
+"""Products bought together, recommendations, earlier prices and unusual ones."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -142,3 +144,34 @@ def price_changes(sold: DataFrame) -> DataFrame:
     return (sold.join(written(previous, "previous-sales"), keys, "left")
             .select("order_id", "line_no", *keys, "price", F.col("previous.purchased_at").alias("previous_at"),
                     F.col("previous.price").alias("previous_price")))
+
+
+def price_outliers(sold: DataFrame, least_sales: int = 5, spreads: float = 5.0,
+                   least_ratio: float = 2.0) -> DataFrame:
+    """Lines of ``sold`` priced far from their product's usual price, with a likely correction.
+
+    The usual price is the median over the product's lines.  A line is far from it if their
+    ratio, either way, is over ``least_ratio`` and over ``spreads`` times as large as that of the
+    product's middle line, on a log scale.  ``likely_price`` is the price with its decimal point
+    moved by one or two places, if that brings it within ``least_ratio`` of the usual price;
+    else null.  Products of fewer than ``least_sales`` lines are left out, and so are lines whose price is
+    null, zero or negative.
+
+    Lines are counted by price first, so a product with very many sales is a few rows.
+    """
+    counts = written(sold.where(F.col("price") > 0).groupBy("product_id", "price")
+                     .agg(F.count(F.lit(1)).alias("n")), "price-counts")
+    usual = written(counts.groupBy("product_id").agg(
+        F.percentile("price", F.lit(0.5), F.col("n")).alias("usual_price"), F.sum("n").alias("sales"))
+        .where(F.col("sales") >= least_sales), "usual-prices")
+    distance = F.abs(F.ln(F.col("price") / F.col("usual_price")))
+    far = counts.join(usual, "product_id").withColumn("distance", distance)
+    middle = far.groupBy("product_id").agg(F.percentile("distance", F.lit(0.5), F.col("n")).alias("middle"))
+    far = (far.join(middle, "product_id")
+           .where((F.col("distance") > math.log(least_ratio)) & (F.col("distance") > spreads * F.col("middle"))))
+    moved = [F.col("price") * factor for factor in (0.1, 10.0, 0.01, 100.0)]
+    near = [F.when(F.abs(F.ln(p / F.col("usual_price"))) <= math.log(least_ratio), F.round(p, 2)) for p in moved]
+    found = written(far.select("product_id", "price", "usual_price", "sales", F.coalesce(*near).alias("likely_price")),
+                    "far-prices")
+    return sold.join(found, ["product_id", "price"]).select(
+        "order_id", "line_no", "product_id", "price", "usual_price", "sales", "likely_price")

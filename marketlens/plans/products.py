@@ -1,4 +1,4 @@
-"""Products: what is bought together, what to recommend, and how prices change."""
+"""Products: what is bought together, what to recommend, how prices change, and which are unusual."""
 
 from __future__ import annotations
 
@@ -58,6 +58,13 @@ def price_changes(spark: SparkSession, source_dir: str, fmt: str = "parquet") ->
     return prod.price_changes(written(sold.drop("customer_id"), "sold-lines"))
 
 
+def price_outliers(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Sold lines priced far from the product's usual price, to find typing errors."""
+    p = Prepared.of(spark, source_dir, fmt)
+    sold = p.src.only("order_lines", "product_id", "price").join(p.order_places.select("order_id"), "order_id")
+    return prod.price_outliers(written(sold, "sold-lines"))
+
+
 PRODUCTS_BOUGHT_TOGETHER_SQL = PREPARED_VIEWS_SQL.replace("WITH", "WITH RECURSIVE", 1) + """,
 baskets AS (SELECT DISTINCT order_id, product_id FROM items_located),
 held AS (
@@ -80,3 +87,17 @@ moments AS (SELECT product_id, purchased_at, arg_max(price, (order_id, line_no))
 SELECT s.order_id, s.line_no, s.product_id, s.purchased_at, s.price, m.purchased_at AS previous_at,
        m.price AS previous_price
 FROM sold s ASOF LEFT JOIN moments m ON s.product_id = m.product_id AND s.purchased_at > m.purchased_at"""
+
+PRICE_OUTLIERS_SQL = PREPARED_VIEWS_SQL + """,
+sold AS (SELECT order_id, line_no, product_id, price FROM items_located WHERE price > 0),
+usual AS (SELECT product_id, median(price) AS usual_price, count(*) AS sales FROM sold
+          GROUP BY product_id HAVING count(*) >= 5),
+far AS (SELECT s.*, u.usual_price, u.sales, abs(ln(s.price / u.usual_price)) AS distance
+        FROM sold s JOIN usual u ON s.product_id = u.product_id),
+middle AS (SELECT product_id, median(distance) AS middle FROM far GROUP BY product_id)
+SELECT f.order_id, f.line_no, f.product_id, f.price, f.usual_price, f.sales,
+       (SELECT round(f.price * m.factor, 2)
+        FROM (VALUES (1, 0.1::DOUBLE), (2, 10), (3, 0.01), (4, 100)) m(place, factor)
+        WHERE abs(ln(f.price * m.factor / f.usual_price)) <= ln(2) ORDER BY m.place LIMIT 1) AS likely_price
+FROM far f JOIN middle d ON f.product_id = d.product_id
+WHERE f.distance > ln(2) AND f.distance > 5 * d.middle"""

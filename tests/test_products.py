@@ -80,3 +80,13 @@ def test_previous_sale_of_a_busy_product(spark):
         before = max(((r[3], r[0], r[1], r[4]) for r in rows if r[2] == row[2] and r[3] < row[3]), default=[None] * 4)
         expected.append((*row, before[0], before[3]))
     assert Counter(map(tuple, found.collect())) == Counter(expected)
+
+
+def test_unusual_prices_and_likely_corrections(spark):
+    usual = [("a", 20.0 + i % 3) for i in range(40)] + [("b", 5.0)] * 9 + [("c", p) for p in (1.0, 10.0, 100.0, 40.0)]
+    usual += [("d", 10.0 ** (i % 5)) for i in range(25)]  # no price is unusual here
+    odd = [("a", 210.0, 21.0), ("a", 2.1, 21.0), ("a", 2000.0, 20.0), ("a", 70.0, None), ("b", 0.05, 5.0), ("b", 0.05, 5.0)]
+    rows = [(f"o{i}", 1, *r[:2]) for i, r in enumerate([*usual, *odd, ("a", 0.0), ("b", None), ("b", -5.0)])]
+    found = prod.price_outliers(spark.createDataFrame(rows, "order_id string, line_no int, product_id string, price double"))
+    assert Counter((r.product_id, r.price, r.likely_price) for r in found.collect()) == Counter(odd)
+    assert {(r.product_id, r.usual_price, r.sales) for r in found.collect()} == {("a", 21.0, 44), ("b", 5.0, 11)}
