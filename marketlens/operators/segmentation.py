@@ -70,9 +70,8 @@ def cluster(df: DataFrame, key: str, features: tuple[str, ...] | list[str], k: i
             seed: int = 1, partitions: int | None = None, max_iter: int = 500) -> DataFrame:
     """k-means on ``features`` (already scaled), adding an int ``cluster`` label.
 
-    The input is hash-partitioned on ``key`` into ``partitions`` (the session's number of
-    shuffle partitions unless given) and
-    sorted within them (a checkpoint keeps that layout), so the seeded
+    The input is hash-partitioned on ``key`` into ``partitions`` (as many as its size needs
+    unless given) and sorted within them (a checkpoint keeps that layout), so the seeded
     initialisation sees the same layout on every run.  Labels are renumbered from
     0 in the order of each cluster's smallest key, so they do not depend on the
     order centres were found in; empty clusters get no label, so there are at most
@@ -89,11 +88,12 @@ def feature_vectors(df: DataFrame, key: str, features: tuple[str, ...] | list[st
     ``cluster`` describes.
 
     One row per key, fitted over several passes, then labelled and numbered: storing it
-    once keeps the upstream plan from running for each pass."""
-    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    once keeps the upstream plan from running for each pass.  Every pass runs a task per
+    partition, so unless ``partitions`` is given, adaptive execution merges small ones."""
     checkpoint_root(df.sparkSession)
+    layout = [partitions, key] if partitions else [key]
     return (assemble_features(df, features, "_features")
-            .repartition(partitions, key).sortWithinPartitions(key)
+            .repartition(*layout).sortWithinPartitions(key)
             .checkpoint(eager=True))
 
 

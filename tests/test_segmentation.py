@@ -111,3 +111,9 @@ def test_clustering_repeats_exactly(spark, sf0001):
 def test_k6_has_at_most_six_labels(spark, sf001):
     labels = {r.cluster for r in plans.cluster_categories_k6(spark, sf001).collect()}
     assert labels <= set(range(6))
+
+
+def test_small_profiles_take_one_task_a_pass(spark):
+    points = spark.createDataFrame([(f"c{i}", float(i)) for i in range(70)], "category string, x double")
+    assert seg.feature_vectors(points, "category", ["x"]).rdd.getNumPartitions() == 1
+    assert seg.feature_vectors(points, "category", ["x"], 3).rdd.getNumPartitions() == 3
