@@ -137,7 +137,8 @@ def start_overdue(orders: DataFrame, checkpoint: str, output: str, trigger: dict
     """
     def advance(batch: DataFrame, batch_id: int) -> None:
         spark, own = batch.sparkSession, f"batch={batch_id}"
-        batch = batch.persist()
+        # Without the customer: a join by shuffle sorts the stream by it, and Spark can't reread a batch stored so.
+        batch = batch.select("order_id", "state", "order_status", "purchased_at", "delivered_at", "estimated_at").persist()
         clock = spark.createDataFrame([], "clock timestamp_ntz")
         if batch_id:
             clock = spark.read.schema(clock.schema).parquet(f"{output}/clock/batch={batch_id - 1}")

@@ -32,6 +32,19 @@ def test_stream_equals_sql_across_restart(spark, sf0001, scratch, table, name):
     assert rows_close(stream(spark, scratch).collect(), found.collect())
 
 
+def test_overdue_orders_with_many_shoppers(spark, sf0001, scratch):
+    """A shopper table too large to broadcast is joined by a shuffle on the shopper."""
+    for i, part in enumerate(split_source(spark, sf0001, scratch, "shop_orders", 2)):
+        release(part, scratch, "shop_orders", i)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = orders.overdue_orders_stream(spark, scratch).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert found and rows_close(found, duck_on(sf0001).execute(orders.OVERDUE_ORDERS_STREAM_SQL).fetchall())
+
+
 def test_a_repeated_batch_reports_nothing_twice(spark, scratch):
     # Made-up orders: b falls due when c arrives.
     day = lambda n: datetime(2024, 1, n)
