@@ -12,6 +12,7 @@ import pytest
 from marketlens.operators import products as prod
 from marketlens.plans import products
 from marketlens.sources.reports import read_report
+from marketlens.sources.stored import written
 
 
 def sales(seed: int, orders: int = 150) -> list[tuple[str, str, str]]:
@@ -60,6 +61,15 @@ def test_recommendations_follow_the_formula(spark):
         assert [score[p] for p in found[person]] == best
 
 
+def test_people_with_equal_products_are_worked_out_once(spark, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(prod, "written", lambda df, name: stored.setdefault(name, written(df, name)))
+    sold = spark.createDataFrame([(f"u{i}", f"o{i}", f"p{i % 3}") for i in range(60)],
+                                 "customer_unique_id string, order_id string, product_id string")
+    assert prod.recommend(sold).count() == 120
+    assert stored["owned"].count() == 3
+
+
 def test_recommendation_quality_is_reported(spark, sf0001, scratch):
     found = products.product_recommendations(spark, sf0001, scratch).collect()
     assert len(found) == len({(r.customer_unique_id, r.product_id) for r in found})
