@@ -68,6 +68,15 @@ def test_scorecards_from_saved_reports_equal_raw(spark, sf001, scratch):
     assert saved["category_scorecard"] == segmentation.cluster_categories(spark, sf001).count()
 
 
+def test_indicator_reports_share_their_views(spark, sf0001, scratch):
+    saved = {r.report: r.row_count for r in reports.indicator_reports(spark, sf0001, scratch).collect()}
+    assert set(os.listdir(f"{scratch}/tables")) == {"indicator_reports"}
+    assert {r.report for r in reports.scorecard_reports(spark, sf0001, scratch).collect()} == set(reports.SCORECARD_REPORTS)
+    raw_city = scorecards.city_scorecard(spark, sf0001)
+    assert rows_close(read_report(spark, f"{scratch}/city_scorecard").collect(), raw_city.collect())
+    assert saved["orders_by_state"] == scorecards.state_scorecard(spark, sf0001).count()
+
+
 def test_scorecards_need_saved_inputs(spark, sf001, scratch):
     with pytest.raises(MissingReportError):
         reports.scorecard_reports(spark, sf001, os.path.join(scratch, "empty"))
