Supplementary reports: place orders and find sold lines once

Symptom: supplementary_reports shuffles over six times as much as it reads, 682 MB for 0.11 GB of tables.
Evidence: The plans join orders to shoppers four times and lines to orders, products and sellers three times, as each report starts from the source tables; these repeats write about half of the shuffled data.
Fix: Store the place of each order, and of the sold lines the four columns that the category reports use, once per run, and pass them to the four queries.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1005 -> 626 s, shuffle 6.91 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.37 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 189 -> 168 MB; at 6 GB of input CPU 2967 -> 1940 s, shuffle 42.14 -> 21.51 GB, spill 0.00 -> 0.00 GB, read 11.24 -> 8.27 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 949 -> 598 s, shuffle 6.75 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.38 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 202 MB.

@@ -48,10 +48,11 @@ def category_profile(spark: SparkSession, source_dir: str, fmt: str = "parquet")
     return ind.category_profile(Prepared.of(spark, source_dir, fmt).items_with_sellers)
 
 
-def categories_above_mean(spark: SparkSession, source_dir: str,
-                          fmt: str = "parquet") -> DataFrame:
+def categories_above_mean(spark: SparkSession, source_dir: str, fmt: str = "parquet",
+                          views: Prepared | None = None) -> DataFrame:
     """Categories with more lines than the mean category."""
-    sales = ind.category_sales(Prepared.of(spark, source_dir, fmt).items_with_sellers)
+    p = views or Prepared.of(spark, source_dir, fmt)
+    sales = ind.category_sales(p.items_with_sellers)
     return ind.categories_above_mean(sales).orderBy(F.desc("item_count"), "category")
 
 

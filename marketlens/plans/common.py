@@ -26,16 +26,20 @@ class Prepared:
            deduplicated: bool = False) -> "Prepared":
         return cls(Sources(spark, source_dir, fmt, deduplicated))
 
-    def stored(self, *names: str, folder: str | None = None) -> "Prepared":
+    def stored(self, *names: str, folder: str | None = None,
+               columns: dict[str, tuple[str, ...]] | None = None) -> "Prepared":
         """Prepared views that read the named ones from Parquet tables, so that a query
         with several branches computes them once.
 
         The tables are written in order, each from those before it, below ``folder`` or
-        as new tables in the shared folder.
+        as new tables in the shared folder.  Of a view in ``columns``, only the columns named
+        there are computed and kept, for queries that read no others.
         """
         kept = Prepared(self.src)
         for name in names:
             view = getattr(kept, name)
+            if columns and name in columns:
+                view = view.select(*columns[name])
             if folder:
                 view.write.mode("overwrite").parquet(f"{folder}/{name}")
                 view = self.src.spark.read.parquet(f"{folder}/{name}")

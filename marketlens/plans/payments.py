@@ -36,10 +36,11 @@ def installments_by_type(spark: SparkSession, source_dir: str,
                                "payment_type")
 
 
-def installments_by_state(spark: SparkSession, source_dir: str,
-                          fmt: str = "parquet") -> DataFrame:
+def installments_by_state(spark: SparkSession, source_dir: str, fmt: str = "parquet",
+                          views: Prepared | None = None) -> DataFrame:
     """Mean installments per customer state over payments of all types."""
-    return ind.installments_by(Prepared.of(spark, source_dir, fmt).order_payments, "state")
+    p = views or Prepared.of(spark, source_dir, fmt)
+    return ind.installments_by(p.order_payments, "state")
 
 
 def card_installments_by_state(spark: SparkSession, source_dir: str,

@@ -74,12 +74,13 @@ class ReportRun:
     def read(self, name: str) -> DataFrame:
         return read_report(self.spark, self.path(name))
 
-    def materialize(self, p: Prepared, names: tuple[str, ...]) -> Prepared:
+    def materialize(self, p: Prepared, names: tuple[str, ...],
+                    columns: dict[str, tuple[str, ...]] | None = None) -> Prepared:
         """Write the named views of ``p`` as Parquet tables, in order, and return
         prepared views that read them back.  Each view is built from the views
         already written (``items_located`` reads the stored located orders), so no
-        view is computed twice."""
-        return p.stored(*names, folder=f"{self.output_dir}/tables/{self.job}")
+        view is computed twice.  ``columns`` narrows views as in ``Prepared.stored``."""
+        return p.stored(*names, folder=f"{self.output_dir}/tables/{self.job}", columns=columns)
 
     def result(self) -> DataFrame:
         return self.spark.createDataFrame(self.written, REPORT_RESULT_SCHEMA)
@@ -270,13 +271,17 @@ def regression_reports(spark: SparkSession, source_dir: str, output_dir: str | N
 def supplementary_reports(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                    fmt: str = "parquet") -> DataFrame:
     """Finer cuts beside the standard reports: installments by state, categories above the
-    mean, categories in six clusters, and the city scorecard with one row per place."""
+    mean, categories in six clusters, and the city scorecard with one row per place.
+
+    All four need the place of each order, and the two on categories the same sold lines."""
     from marketlens.plans import categories, payments, scorecards
 
     run = ReportRun(spark, output_dir or default_output_dir(spark, source_dir), "supplementary_reports")
+    p = run.materialize(Prepared.of(spark, source_dir, fmt), ("order_places", "items_with_sellers"),
+                        {"items_with_sellers": ("category", "seller_id", "price", "freight")})
     for query in (payments.installments_by_state, categories.categories_above_mean,
                   segmentation.cluster_categories_k6, scorecards.city_scorecard_by_state):
-        run.write(query.__name__, query(spark, source_dir, fmt))
+        run.write(query.__name__, query(spark, source_dir, fmt, p))
     return run.result()
 
 

@@ -64,11 +64,11 @@ def city_scorecard(spark: SparkSession, source_dir: str, fmt: str = "parquet") -
     return city_scorecard_of(Prepared.of(spark, source_dir, fmt).stored("order_places"))
 
 
-def city_scorecard_by_state(spark: SparkSession, source_dir: str,
-                            fmt: str = "parquet") -> DataFrame:
+def city_scorecard_by_state(spark: SparkSession, source_dir: str, fmt: str = "parquet",
+                            views: Prepared | None = None) -> DataFrame:
     """Above-mean (state, city) pairs with the same measures, one row per pair."""
     return city_scorecard_by_state_of(
-        Prepared.of(spark, source_dir, fmt).stored("order_places"))
+        views or Prepared.of(spark, source_dir, fmt).stored("order_places"))
 
 
 def payment_scorecard(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:

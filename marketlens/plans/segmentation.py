@@ -49,10 +49,10 @@ def cluster_categories(spark: SparkSession, source_dir: str, fmt: str = "parquet
     return clustered_of(Prepared.of(spark, source_dir, fmt), CLUSTERS)
 
 
-def cluster_categories_k6(spark: SparkSession, source_dir: str,
-                          fmt: str = "parquet") -> DataFrame:
+def cluster_categories_k6(spark: SparkSession, source_dir: str, fmt: str = "parquet",
+                          views: Prepared | None = None) -> DataFrame:
     """Categories segmented into at most 6 k-means clusters."""
-    return clustered_of(Prepared.of(spark, source_dir, fmt), 6)
+    return clustered_of(views or Prepared.of(spark, source_dir, fmt), 6)
 
 
 def cluster_centres(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:

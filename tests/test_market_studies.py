@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from marketlens.operators import indicators as ind
 from marketlens.operators import lateness
 from marketlens.operators import segmentation as seg
+from marketlens.operators import views
 from marketlens.operators.places import place_name
-from marketlens.plans import audit, delivery, geography, reports
+from marketlens.plans import audit, categories, delivery, geography, payments, reports, scorecards, segmentation
 from marketlens.sources.reports import read_report
 from marketlens.sources.schemas import TABLE_NAMES
+from tests.conftest import rows_close
 from tests.hand_fixture import write_fixture
 
 
@@ -130,6 +132,20 @@ def test_supplementary_reports_read_back(spark, market, scratch):
         assert read_report(spark, f"{scratch}/{row.report}").count() == row.row_count
 
 
+@pytest.mark.parametrize("folder", ["market", "odd"])
+def test_supplementary_reports_share_their_views(spark, request, folder, scratch, monkeypatch):
+    source, built = request.getfixturevalue(folder), []
+    for name in ("orders_located", "items_with_sellers"):
+        view = getattr(views, name)
+        monkeypatch.setattr(views, name, lambda *a, name=name, view=view: built.append(name) or view(*a))
+    reports.supplementary_reports(spark, source, scratch)
+    assert sorted(built) == ["items_with_sellers", "orders_located"]
+    for query in (payments.installments_by_state, categories.categories_above_mean,
+                  segmentation.cluster_categories_k6, scorecards.city_scorecard_by_state):
+        saved = read_report(spark, f"{scratch}/{query.__name__}").collect()
+        assert rows_close(saved, query(spark, source).collect()), query.__name__
+
+
 def test_audit_of_empty_tables(spark, market, tmp_path, scratch):
     for name in TABLE_NAMES:
         spark.read.parquet(f"{market}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
