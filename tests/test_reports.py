@@ -7,9 +7,11 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from marketlens.plans import reports, scorecards, segmentation
+from marketlens.plans import reports, reviews, scorecards, segmentation
 from marketlens.sources.reports import MissingReportError, read_report, write_report
+from marketlens.sources.schemas import TABLE_NAMES
 from tests.conftest import rows_close
 
 AWKWARD = [
@@ -127,3 +129,22 @@ def test_value_and_review_reports_equal_their_queries(spark, request, folder, sc
         for name in names:
             saved = read_report(spark, f"{scratch}/{name}").collect()
             assert rows_close(saved, getattr(module, name)(spark, source).collect()), name
+
+
+def test_review_reports_store_only_columns_that_they_read(spark, sf0001, scratch):
+    # Reviews with repeated rows and null ids; copies and nulls are made up for the test.
+    source = f"{scratch}/source"
+    for name in TABLE_NAMES:
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        if name in ("reviews", "order_lines", "shop_orders"):
+            odd = table.limit(20).withColumn("order_id", F.lit(None).cast("string"))
+            table = table.union(table.limit(50)).union(odd)
+        table.write.parquet(f"{source}/{name}.parquet")
+    reports.review_reports(spark, source, f"{scratch}/out")
+    stored = lambda view: spark.read.parquet(f"{scratch}/out/tables/review_reports/{view}").columns
+    assert stored("reviews") == ["review_id", "order_id", "score"]
+    assert stored("review_places") == ["state", "city", "score"]
+    assert stored("items_categorized") == ["order_id", "category"]
+    for name in reports.REVIEW_REPORTS:
+        saved = read_report(spark, f"{scratch}/out/{name}").collect()
+        assert rows_close(saved, getattr(reviews, name)(spark, source).collect()), name
