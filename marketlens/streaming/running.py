@@ -63,7 +63,7 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "pa
 # Version of the streaming plans' state layout.  A checkpoint can only be resumed by
 # the plan that wrote it, so a change to a stateful plan takes a new version and
 # starts fresh checkpoints instead of failing on old ones.
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v4"
 
 
 def stream_paths(spark: SparkSession, query: str, source_dir: str) -> tuple[str, str]:
@@ -129,11 +129,14 @@ def orders_by_state_running(orders: DataFrame, shoppers: DataFrame,
 
 def measured_orders(lines: DataFrame) -> DataFrame:
     """(order_id, measure) once per order for each of goods and freight that any of its
-    lines states, over a stream of lines with copies."""
-    stated = F.array_compact(F.array(F.when(F.col("price").isNotNull(), "goods"),
-                                     F.when(F.col("freight").isNotNull(), "freight")))
-    return (lines.select("order_id", F.explode(stated).alias("measure"))
-            .dropDuplicates(["order_id", "measure"]))
+    lines states, over a stream of lines with copies.
+
+    Each measure drops its copies by order id alone, so the rows are already dealt as a
+    join by order needs them and are not shuffled again for it."""
+    goods, freight = (lines.where(F.col(column).isNotNull()).select("order_id").dropDuplicates(["order_id"])
+                      .withColumn("measure", F.lit(measure))
+                      for column, measure in (("price", "goods"), ("freight", "freight")))
+    return goods.unionByName(freight)
 
 
 def order_value_by_state_running(lines: DataFrame, measured: DataFrame, located: DataFrame
@@ -142,15 +145,13 @@ def order_value_by_state_running(lines: DataFrame, measured: DataFrame, located:
 
     A streaming query cannot aggregate twice (lines to orders, orders to states),
     so the per-state sums of line prices are divided by the number of orders with a
-    price, counted from a second reading of the same stream (``measured_orders``):
+    price, counted from further readings of the same stream (``measured_orders``):
     ``sum over orders of goods_total = sum over lines of price``.
     """
-    none = F.lit(None)
-    line_rows = lines.select("order_id", "price", "freight", none.cast("string").alias("measure"))
-    order_rows = measured.select("order_id", none.cast("double").alias("price"),
-                                 none.cast("double").alias("freight"), "measure")
-    placed = line_rows.unionByName(order_rows).join(located.select("order_id", "state"),
-                                                    "order_id")
+    places = located.select("order_id", "state")
+    # Placed apart: only the lines are shuffled for it, and both joins share the shuffled places.
+    placed = (lines.select("order_id", "price", "freight").join(places, "order_id")
+              .unionByName(measured.join(places, "order_id"), allowMissingColumns=True))
     # The two streams read the same files through two sources; until
     # both have caught up a state may count lines before its orders, so the ratio
     # is null-safe rather than an error.

@@ -4,6 +4,7 @@ with copies far apart and rows arriving late."""
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -99,3 +100,27 @@ def test_orders_without_a_price_do_not_count_in_the_mean(spark, tmp_path):
     # Alpha: goods of two orders, freight of three.
     assert found == {("Alpha", 30.0, 17.5 / 3), ("Bêta", 100.0, 20.0), ("Gamma", 60.0, 7.0)}
     assert found == {tuple(r) for r in geography.order_value_by_state(spark, str(tmp_path)).collect()}
+
+
+def test_orders_are_shuffled_once_to_count_and_place_them(spark, tmp_path, capsys):
+    # Made-up lines: one comes twice, some lack a price, a freight or an order id.
+    lines = spark.createDataFrame(
+        [("a", 1, 5.0, 1.0), ("a", 1, 5.0, 1.0), ("a", 2, None, 2.0), ("b", 1, None, 3.0), ("c", 1, 7.0, None),
+         (None, 1, 9.0, 9.0), ("elsewhere", 1, 9.0, 9.0)], "order_id string, line_no int, price double, freight double")
+    lines.selectExpr("*", "'p' product_id", "'s' seller_id", "timestamp_ntz'2024-01-01' shipping_limit_at").write.parquet(
+        f"{tmp_path}/order_lines.parquet")
+    located = spark.createDataFrame([(x, "Xis") for x in "abc"], "order_id string, state string")
+    table = lambda **keys: running.stream_table(spark, str(tmp_path), "order_lines", **keys)
+    result = running.order_value_by_state_running(table(), running.measured_orders(table(keys=())), located)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more orders than a broadcast holds
+    try:
+        query = running.start_snapshot(result, f"{tmp_path}/checkpoint", f"{tmp_path}/output")
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/output").collect()] == [("Xis", 6.0, 3.0)]
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan
+    assert not re.search(r"Exchange hashpartitioning\(order_id.*\n[\s:+-]*Union", plan)
